@@ -1 +1,27 @@
 """Turn folders of dirty CSV and spreadsheet exports into typed, audited tables, on Spark."""
+
+from peneira.functions.types import ColumnType
+from peneira.options import Thresholds
+from peneira.plans.database_load import DatabaseLoader
+from peneira.plans.folder_load import WarehouseLoader
+from peneira.plans.report_load import load_report
+from peneira.plans.sheet_typing import SheetTyping
+from peneira.session import build_session
+from peneira.sinks.database import Database
+from peneira.sinks.warehouse import Warehouse
+from peneira.sources.files import FileTable
+from peneira.sources.folder import Folder
+
+__all__ = [
+    "ColumnType",
+    "Database",
+    "DatabaseLoader",
+    "FileTable",
+    "Folder",
+    "SheetTyping",
+    "Thresholds",
+    "Warehouse",
+    "WarehouseLoader",
+    "build_session",
+    "load_report",
+]

@@ -1,6 +1,6 @@
 """Converting one cell to its column's type.
 
-A converter reads the cell's stripped `value` and its column's `COLUMN_RULES`. It gives the value
+A converter reads the cell's stripped `value` and its column's rules. It gives the value
 as canonical text (``-1200.5``, ``2026-01-31``, ``true``), which casts exactly to the column's Spark
 type, or null. A cell that has content and gives null has *failed*.
 """
@@ -13,20 +13,12 @@ from pyspark.sql import types as T
 
 from peneira.functions import booleans, dates, numbers
 from peneira.functions.fields import Field, Fields, Record
-from peneira.functions.identifiers import normalize_identifier
-from peneira.functions.text import first_match
+from peneira.functions.text import digits_of, first_match, without_punctuation
 from peneira.functions.types import INTEGER_BITS, NUMBER_TYPES, TEXT_TYPES, TIME_TYPES
 
-# The first five come from the column's type, the last two from the file that the cell is in.
-COLUMN_RULES = (
-    "type_name",
-    "num_precision",
-    "num_scale",
-    "varchar_len",
-    "is_identifier",
-    "convention",
-    "date_format",
-)
+TYPE_RULES = ("type_name", "num_precision", "num_scale", "varchar_len", "is_identifier")
+# These belong to the file that a cell is in, never to a lock.
+FILE_RULES = ("convention", "date_format")
 
 # Each kind of failure, as the anomaly log explains it.
 FAILURE_REASONS = {
@@ -64,9 +56,8 @@ def _is_decimal(cell: Record) -> Column:
 def _number(cell: Record) -> Column:
     fits_precision = cell.places.isNull() | (numbers.integer_digits(cell.decimal) <= cell.num_precision - cell.places)
     fits_bits = first_match((cell.type_name == name, fits_integer_type(cell.integer, name)) for name in INTEGER_BITS)
-    return F.when(
-        _is_decimal(cell) & fits_precision, numbers.signed(cell.decimal, numbers.is_negative(cell.value))
-    ).when(fits_bits, cell.integer.cast("string"))
+    decimal = F.when(fits_precision, numbers.signed(cell.decimal, cell.is_negative))
+    return F.when(_is_decimal(cell), decimal).when(fits_bits, cell.integer.cast("string"))
 
 
 def _number_failure(cell: Record) -> Column:
@@ -77,29 +68,38 @@ def _number_failure(cell: Record) -> Column:
 
 def _moment(cell: Record) -> Column:
     time = F.when(cell.type_name == "TIMESTAMP", dates.iso_time(cell.value))
-    return F.when(dates.format_index(cell.value) == cell.date_format, F.concat_ws(" ", dates.iso_day(cell.value), time))
+    return F.when(cell.format_index == cell.date_format, F.concat_ws(" ", dates.iso_day(cell.value), time))
 
 
 def _text(cell: Record) -> Column:
+    """An identifier keeps only its digits, if it has any, and never fails."""
     too_long = (cell.type_name == "VARCHAR") & (cell.varchar_len > 0) & (F.length(cell.value) > cell.varchar_len)
-    return F.when(cell.is_identifier, normalize_identifier(cell.value)).when(too_long, None).otherwise(cell.value)
+    return F.when(cell.digits != "", cell.digits).when(~cell.is_identifier & too_long, None).otherwise(cell.value)
 
 
 _NUMBER_FIELDS: Fields = {
     **numbers.MAGNITUDE_FIELDS,
     "figure": lambda cell: F.when(cell.type_name.isin(*NUMBER_TYPES), numbers.figure(cell.value)),
-    "integer": lambda cell: F.when(
-        ~_is_decimal(cell), numbers.to_bigint(cell.magnitude, numbers.is_negative(cell.value))
-    ),
+    "integer": lambda cell: F.when(~_is_decimal(cell), numbers.to_bigint(cell.magnitude, cell.is_negative)),
     "places": lambda cell: F.when(_is_decimal(cell) & (cell.num_precision > 0), F.coalesce(cell.num_scale, F.lit(0))),
     **numbers.ROUNDING_FIELDS,
     "decimal": lambda cell: F.when(_is_decimal(cell), numbers.shortest(cell.rounded)),
 }
 
+_TEXT_FIELDS: Fields = {
+    "unpunctuated": lambda cell: F.when(cell.is_identifier, without_punctuation(cell.value)),
+    "digits": lambda cell: digits_of(cell.unpunctuated),
+}
+
 CONVERTERS = (
     Converter(NUMBER_TYPES, _NUMBER_FIELDS, _number, _number_failure),
-    Converter(TEXT_TYPES, {}, _text, lambda cell: F.lit("too_long")),
-    Converter(TIME_TYPES, {}, _moment, lambda cell: F.lit("not_date")),
+    Converter(TEXT_TYPES, _TEXT_FIELDS, _text, lambda cell: F.lit("too_long")),
+    Converter(
+        TIME_TYPES,
+        {"format_index": lambda cell: F.when(cell.type_name.isin(*TIME_TYPES), dates.format_index(cell.value))},
+        _moment,
+        lambda cell: F.lit("not_date"),
+    ),
     Converter(
         ("BOOLEAN",),
         {"word": lambda cell: F.when(cell.type_name == "BOOLEAN", booleans.candidate_word(cell.value))},

@@ -6,11 +6,12 @@ are possessive throughout: matching is linear and does not recurse, however long
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peneira.functions.fields import Fields, Record, evaluate
+from peneira.functions.fields import Fields, Record
 from peneira.functions.text import WHITE_SPACE_CLASS, first_match, has_content
 
 # The candidates; of two that fit equally well, the earlier wins. The first is also the fallback.
@@ -38,43 +39,46 @@ def sniffed_lines(text: Column) -> Column:
     return F.filter(_lines(opening), has_content)
 
 
-def _field_count(line: Column, mark: str) -> Column:
-    quote_aware = F.regexp_count(F.concat(F.lit(mark), line), F.lit(_DELIMITER_AND_FIELD.format(re.escape(mark))))
-    plain = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(mark))) + 1
-    return F.when(~line.contains(mark), 1).when(line.contains('"'), quote_aware).otherwise(plain)
+def _field_counter(mark: str) -> Callable[[Column], Column]:
+    def count(line: Column) -> Column:
+        quote_aware = F.regexp_count(F.concat(F.lit(mark), line), F.lit(_DELIMITER_AND_FIELD.format(re.escape(mark))))
+        plain = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(mark))) + 1
+        return F.when(~line.contains(mark), 1).when(line.contains('"'), quote_aware).otherwise(plain)
 
+    return count
 
-def _candidate(lines: Column, mark: str) -> Column:
-    """How well a delimiter fits, in an order that can be compared; null if it splits nothing."""
 
-    def commonest(sample: Record) -> Column:
-        def vote(count: Column, line_no: Column) -> Column:
-            n_lines = F.size(lines) - F.size(F.array_remove(sample.counts, count))
-            return F.struct(n_lines.alias("n_lines"), (-line_no).alias("earliness"), count.alias("n_columns"))
+def _commonest(counts: Column) -> Column:
+    """struct(n_lines, n_columns) of the most frequent field count; of two, the one seen first."""
 
-        return F.array_max(F.transform(sample.counts, vote))
+    def vote(count: Column, order: Column) -> Column:
+        n_lines = F.size(counts) - F.size(F.array_remove(counts, count))
+        return F.struct(n_lines.alias("n_lines"), (-order).alias("earliness"), count.alias("n_columns"))
 
-    def fit(sample: Record) -> Column:
-        mode = sample.mode
-        return F.when(mode.n_columns > 1, _choice(mark, mode.n_lines / F.size(lines), mode.n_columns))
+    return F.array_max(F.transform(F.array_distinct(counts), vote))
 
-    steps = {"counts": lambda _: F.transform(lines, lambda line: _field_count(line, mark)), "mode": commonest}
-    return evaluate(fit, steps, {})
 
+def _field_counts(file: Record) -> Column:
+    return F.array(*(F.transform(file.sniffed, _field_counter(mark)) for mark in DELIMITERS))
 
-def _choice(mark: str, confidence: Column, n_columns: Column) -> Column:
-    return F.struct(
-        confidence.alias("confidence"),
-        n_columns.alias("n_columns"),
-        F.lit(-DELIMITERS.index(mark)).alias("preference"),
-        F.lit(mark).alias("delimiter"),
-    )
 
+def _best_delimiter(file: Record) -> Column:
+    """struct(delimiter, confidence, n_columns) of the candidate that splits most lines alike."""
 
-def choose_delimiter(lines: Column) -> Column:
-    """struct(delimiter, confidence, n_columns): the candidate that splits most lines alike."""
-    best = F.greatest(*(_candidate(lines, mark) for mark in DELIMITERS))
-    return F.coalesce(best, _choice(DELIMITERS[0], F.lit(0.0), F.least(F.size(lines), F.lit(1))))
+    def choice(confidence: Column, n_columns: Column, order: Column) -> Column:
+        return F.struct(
+            confidence.alias("confidence"),
+            n_columns.alias("n_columns"),
+            (-order).alias("earliness"),
+            F.get(F.lit(list(DELIMITERS)), order).alias("delimiter"),
+        )
+
+    def candidate(mode: Column, order: Column) -> Column:
+        return F.when(mode.n_columns > 1, choice(mode.n_lines / n_lines, mode.n_columns, order))
+
+    n_lines = F.size(file.sniffed)
+    best = F.array_max(F.transform(F.transform(file.field_counts, _commonest), candidate))
+    return F.coalesce(best, choice(F.lit(0.0), F.least(n_lines, F.lit(1)), F.lit(0)))
 
 
 def split_records(text: Column, delimiter: Column) -> Column:
@@ -118,7 +122,8 @@ def fit_width(cells: Column, width: Column) -> Column:
 # From `text`.
 DELIMITER_FIELDS: Fields = {
     "sniffed": lambda file: sniffed_lines(file.text),
-    "delimiter_choice": lambda file: choose_delimiter(file.sniffed),
+    "field_counts": _field_counts,
+    "delimiter_choice": _best_delimiter,
     "delimiter": lambda file: file.delimiter_choice.delimiter,
     "delimiter_confidence": lambda file: file.delimiter_choice.confidence,
 }

@@ -6,60 +6,76 @@ ordered dict of *fields*, each a function of the fields before it::
 
     {"value": lambda cell: strip(cell.raw), "figure": lambda cell: figure(cell.value)}
 
-`derive` adds such fields to a DataFrame as columns. `evaluate` turns the same fields into a single
-expression, for cells that stay inside an array.
+`derive` adds such fields to a DataFrame as columns. Spark drops those that nothing uses.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from types import SimpleNamespace
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-class Record(Protocol):
-    """Anything that hands out the fields known so far as attributes."""
+class Record:
+    """Hands out the columns with a common prefix as attributes, and notes which were asked for."""
 
-    def __getattr__(self, name: str) -> Column: ...
-
-
-Field = Callable[[Record], Column]
-Fields = dict[str, Field]
-
-
-class _PrefixedColumns:
     def __init__(self, prefix: str):
         self._prefix = prefix
+        self.names_read: set[str] = set()
 
     def __getattr__(self, name: str) -> Column:
+        self.names_read.add(self._prefix + name)
         return _named_column(self._prefix + name)
 
 
+Field = Callable[[Record], Column]
+Fields = dict[str, Field]
+
 _named_column = lru_cache(maxsize=4096)(F.col)
 
 
 @lru_cache(maxsize=4096)
-def as_column(field: Field, prefix: str = "") -> Column:
-    """The field's expression over the columns named `prefix` + field name.
-
-    Every node of an expression is a call into the JVM, so each field is built only once.
-    """
-    return field(_PrefixedColumns(prefix))
-
-
-def derive(frame: DataFrame, fields: Fields, prefixes: Sequence[str] = ("",)) -> DataFrame:
-    """Add `fields` as columns, once for each prefix."""
-    for name, field in fields.items():
-        frame = frame.withColumns({prefix + name: as_column(field, prefix) for prefix in prefixes})
+def _build(field: Field, prefix: str) -> tuple[Column, set[str]]:
+    """Every node of an expression is a call into the JVM, so each field is built only once."""
+    record = Record(prefix)
+    return field(record), record.names_read
+
+
+def as_column(field: Field) -> Column:
+    return _build(field, "")[0]
+
+
+def _levels(groups: Sequence[tuple[str, Fields]]) -> list[dict[str, Column]]:
+    """The fields in as few projections as their dependencies allow."""
+    levels: dict[int, dict[str, Column]] = defaultdict(dict)
+    written_at: dict[str, int] = {}
+    read_at: dict[str, int] = defaultdict(int)
+    for prefix, fields in groups:
+        for name, field in fields.items():
+            column, inputs = _build(field, prefix)
+            level = max([read_at[prefix + name], *(written_at.get(each, -1) + 1 for each in inputs)])
+            levels[level][prefix + name] = column
+            written_at[prefix + name] = level
+            read_at |= {each: max(read_at[each], level) for each in inputs}
+    return [levels[level] for level in sorted(levels)]
+
+
+def derive(frame: DataFrame, fields: Fields) -> DataFrame:
+    """Add `fields` as columns."""
+    for level in _levels([("", fields)]):
+        frame = frame.withColumns(level)
     return frame
 
 
-def evaluate(result: Field, fields: Fields, known: dict[str, Column]) -> Column:
-    """`result` as one expression over `known` inputs, in which each field is computed once."""
-    if not fields:
-        return result(SimpleNamespace(**known))
-    (name, field), *later = fields.items()
-    bound = F.array(field(SimpleNamespace(**known)))
-    return F.transform(bound, lambda value: evaluate(result, dict(later), known | {name: value}))[0]
+def derive_in_steps(frame: DataFrame, *groups: Fields | tuple[str, Fields]) -> DataFrame:
+    """`derive` for long rules on many rows. A group may come with a prefix for all its names.
+
+    Spark fuses a chain of projections into one generated method, and the JVM never compiles a method
+    of over 8,000 bytes, which makes it some five times slower. A generator starts a new method, so
+    one that yields each row once is put between the steps.
+    """
+    once = F.explode(F.array(F.lit(True))).alias("#step")
+    for level in _levels([group if isinstance(group, tuple) else ("", group) for group in groups]):
+        frame = frame.withColumns(level).withColumn("#step", once)
+    return frame.drop("#step")

@@ -11,8 +11,6 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peneira.functions.text import digits_of
-
 CPF_LENGTH = 11
 CNPJ_LENGTH = 14
 EAN_LENGTHS = (8, 12, 13, 14)
@@ -78,10 +76,5 @@ def is_ean(packed: Column) -> Column:
 CHECKS = {"CPF": is_cpf, "CNPJ": is_cnpj, "EAN": is_ean}
 
 
-def normalize_identifier(value: Column) -> Column:
-    """Only the digits of a stripped value, or the value itself if it has none."""
-    return F.when(value.rlike("[0-9]"), digits_of(value)).otherwise(value)
-
-
 def is_code_name(col_name: Column) -> Column:
     return F.arrays_overlap(F.split(col_name, "_"), F.lit(list(CODE_NAME_HINTS)))

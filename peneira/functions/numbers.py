@@ -19,6 +19,8 @@ SYMBOLS = f"R$€%{WHITE_SPACE_CLASS}"
 PLACEHOLDERS = ("", "nan", "none", "null", "-", "--")
 
 _FIGURE = r"^(?:\d++(?:[.,]\d++)?|\d{1,3}(?:\.\d{3})++(?:,\d++)?)\z"
+_WITH_SYMBOLS = rf"[\d.,{SYMBOLS}]++"
+_MARKED = rf"^(?:{_WITH_SYMBOLS}-?|-{_WITH_SYMBOLS}|\({_WITH_SYMBOLS}\))\z"
 _ALWAYS_FITS_BIGINT = 18
 
 
@@ -53,12 +55,10 @@ def core(value: Column) -> Column:
 
 
 def figure(value: Column) -> Column:
-    """The value's core if it is shaped like a number, else the empty string."""
-    return (
-        F.when(value.rlike(_FIGURE), value)
-        .when(value.rlike(rf"^[-(]?[\d.,{SYMBOLS}]++[-)]?\z"), F.regexp_extract(core(value), _FIGURE, 0))
-        .otherwise("")
-    )
+    """The value's core if it is shaped like a number, else null or the empty string."""
+    might_be_number = ((value < ":") | value.startswith("R") | value.startswith("€")) & ~value.contains("/")
+    unmarked = F.regexp_extract(F.regexp_replace(value, r"[^\d.,]+", ""), _FIGURE, 0)
+    return F.when(might_be_number, F.when(value.rlike(_FIGURE), value).when(value.rlike(_MARKED), unmarked))
 
 
 def figure_shape(text: Column) -> Column:
@@ -92,7 +92,10 @@ def shape_name(shape: Column) -> Column:
 def shortest(number: Column) -> Column:
     """An unsigned number without needless zeros: ``007.50`` gives ``7.5``."""
     has_spare_zeros = has_leading_zero(number) | (number.endswith("0") & number.contains("."))
-    trimmed = F.regexp_extract(number, r"^0*(\d+(?:\.\d*[1-9])?)", 1)
+    is_short_integer = ~number.contains(".") & (F.octet_length(number) <= _ALWAYS_FITS_BIGINT)
+    trimmed = F.when(is_short_integer, number.cast("bigint").cast("string")).otherwise(
+        F.regexp_extract(number, r"^0*(\d+(?:\.\d*[1-9])?)", 1)
+    )
     return F.when(has_spare_zeros, trimmed).otherwise(number)
 
 
@@ -164,13 +167,14 @@ def _rounded(cell: Record) -> Column:
     last_digit = F.char(F.ascii(F.substring(cell.head, -1, 1)) + _goes_up(cell).cast("int"))
     zeros = F.regexp_replace(F.substr(_padded(cell), length + 1), "[1-9]", "0")
     carried = F.concat(F.substring(cell.head, 1, length - 1), last_digit, zeros)
-    return F.when(cell.head.isNull(), cell.magnitude).otherwise(carried)
+    return F.when(cell.head.isNull(), cell.magnitude).when(length == 0, "0").otherwise(carried)
 
 
 # From `value`.
 SHAPE_FIELDS: Fields = {
     "figure": lambda cell: figure(cell.value),
     "shape": lambda cell: figure_shape(cell.figure),
+    "is_negative": lambda cell: (cell.figure != cell.value) & is_negative(cell.value),
 }
 
 # From `value` and `convention`.

@@ -4,6 +4,7 @@ Spark's ``trim`` removes only U+0020, while exports are padded with tabs and no-
 """
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,14 +53,19 @@ def is_digits(text: Column) -> Column:
     return text.rlike(r"^[0-9]++\z")
 
 
+def without_punctuation(text: Column) -> Column:
+    """`text` without the marks that are usual between digits. This is far quicker than a pattern."""
+    return reduce(lambda rest, mark: F.replace(rest, F.lit(mark)), ".,/-: ", text)
+
+
 def digits_of(text: Column) -> Column:
-    """The ASCII digits of `text`, in order."""
+    """The ASCII digits of `text`, in order. It is quickest after `without_punctuation`."""
     return F.when(is_digits(text), text).otherwise(F.regexp_replace(text, "[^0-9]+", ""))
 
 
 def has_letter(text: Column) -> Column:
     """Whether `text` holds an ASCII letter."""
-    return text.rlike("^[^A-Za-z]*+[A-Za-z]")
+    return text.between("A", "Z") | text.rlike("^[^A-Za-z]*+[A-Za-z]")
 
 
 def has_leading_zero(text: Column) -> Column:

@@ -45,13 +45,12 @@ def only_values(cells: DataFrame) -> DataFrame:
     return derive(cells.where(has_content(F.col("raw"))), _FILLED_VALUE)
 
 
-def listed_values(rows: DataFrame) -> DataFrame:
-    """The non-blank cells that each row's array `columns` lists by `pos`, with the entries' attributes."""
-    cells = rows.select("*", F.inline_outer("columns")).withColumn("raw", F.get("cells", "pos"))
-    return only_values(cells.drop("cells", "columns"))
+def listed_cells(rows: DataFrame) -> DataFrame:
+    """The cells that each row's array `columns` lists by `pos`, with the entries' attributes."""
+    return rows.select("*", F.inline_outer("columns")).withColumn("raw", F.get("cells", "pos")).drop("cells", "columns")
 
 
 def column_values(rows: DataFrame, columns: DataFrame, *attributes: str) -> DataFrame:
     """The non-blank cells of just the given columns (`sheet_id`, `pos`), with the named attributes."""
     wanted = columns.groupBy("sheet_id").agg(F.collect_list(F.struct("pos", *attributes)).alias("columns"))
-    return listed_values(attach(spread_rows(rows), wanted, ["sheet_id"], "row_no"))
+    return only_values(listed_cells(attach(rows, wanted, ["sheet_id"], "row_no")))

@@ -1,4 +1,4 @@
-"""Applying the converters to cells in long form, to arrays of cells and to wide tables."""
+"""Applying the converters to cells in long form, to rows of cells and to wide tables."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
@@ -6,117 +6,81 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peneira.functions.conversion import COLUMN_RULES, CONVERTERS, Converter
-from peneira.functions.fields import Fields, Record, derive, evaluate
+from peneira.functions.conversion import CONVERTERS, FILE_RULES, TYPE_RULES, Converter
+from peneira.functions.fields import Field, Fields, derive, derive_in_steps
 from peneira.functions.text import first_match, strip
 from peneira.functions.types import NUMBER_TYPES, TIME_TYPES, ColumnType
 from peneira.operators import findings, measures
-from peneira.operators.cells import only_values, table_cells
+from peneira.operators.cells import listed_cells, only_values, table_cells
+from peneira.operators.regrouping import regroup
 from peneira.operators.scaling import attach
 from peneira.options import DEFAULT_THRESHOLDS, Thresholds
 
 FAILURE_SUFFIX = "_failure"
 
+_ISSUE_SCHEMA = "col_name string, raw_value string, expected_type string, failure string"
 
-def _fields_of(converter: Converter) -> Fields:
-    """From `raw` to `typed_value` and `failure`, for cells whose type the converter handles."""
+
+def _outcome_fields(result: Field, failure: Field) -> Fields:
     return {
-        "value": lambda cell: strip(cell.raw),
-        **converter.fields,
-        "typed_value": converter.result,
-        "failure": lambda cell: F.when(cell.typed_value.isNull() & (cell.value != ""), converter.failure(cell)),
+        "typed_value": result,
+        "failure": lambda cell: F.when(cell.typed_value.isNull() & (cell.value != ""), failure(cell)),
     }
 
 
-_FIELDS = {converter: _fields_of(converter) for converter in CONVERTERS}
+def _by_type(part: str) -> Field:
+    return lambda cell: first_match((each.applies(cell), getattr(each, part)(cell)) for each in CONVERTERS)
+
+
+def _fields_of(converter: Converter) -> Fields:
+    return _STRIPPED | converter.fields | _outcome_fields(converter.result, converter.failure)
+
 
+_STRIPPED: Fields = {"value": lambda cell: strip(cell.raw)}
+_FIELDS_BY_TYPE = {name: _fields_of(converter) for converter in CONVERTERS for name in converter.type_names}
 _FIELDS_OF_ANY_TYPE: Fields = {
     **{name: field for converter in CONVERTERS for name, field in converter.fields.items()},
-    "typed_value": lambda cell: first_match((each.applies(cell), each.result(cell)) for each in CONVERTERS),
-    "failure": lambda cell: F.when(
-        cell.typed_value.isNull(), first_match((each.applies(cell), each.failure(cell)) for each in CONVERTERS)
-    ),
+    **_outcome_fields(_by_type("result"), _by_type("failure")),
 }
 
 
-def column_rules(column_type: str) -> list[Column]:
-    """The `COLUMN_RULES` of a column whose type is in the struct `column_type`."""
-    from_file = ("convention", "date_format")
-    return [F.col(name if name in from_file else f"{column_type}.{name}").alias(name) for name in COLUMN_RULES]
+def column_rules(column_type: str) -> list[str]:
+    """What the converters need to know of a column whose type is in the struct `column_type`."""
+    return [*(f"{column_type}.{name}" for name in TYPE_RULES), *FILE_RULES]
 
 
 def convert_cells(cells: DataFrame) -> DataFrame:
-    """Add `typed_value` and `failure` to non-blank cells that carry their `COLUMN_RULES`."""
-    return derive(cells, _FIELDS_OF_ANY_TYPE)
-
-
-def _convert_element(raw: Column, column: Column) -> Column:
-    known = {"raw": raw} | {name: column[name] for name in COLUMN_RULES}
-
-    def outcome(converter: Converter) -> Column:
-        *fields, (_, failure) = _FIELDS[converter].items()
-
-        def result(cell: Record) -> Column:
-            return F.struct(cell.typed_value.alias("typed_value"), failure(cell).alias("failure"))
-
-        return evaluate(result, dict(fields), known)
-
-    return F.when(raw.isNotNull(), first_match((each.applies(column), outcome(each)) for each in CONVERTERS))
-
-
-def _failures(row: Record) -> Column:
-    def issue(cell: Column, index: Column) -> Column:
-        column = row.columns[index]
-        return _issue(column.col_name, row.cells[index], column.type_name, cell.failure)
-
-    has_failure = F.array_max(row.converted.failure).isNotNull()
-    return F.when(has_failure, F.array_compact(F.transform(row.converted, issue)))
+    """Add `typed_value` and `failure` to cells that have a `value` and their `column_rules`."""
+    return derive_in_steps(cells, _FIELDS_OF_ANY_TYPE)
 
 
 def _issue(col_name: Column, raw: Column, type_name: Column, failure: Column) -> Column:
-    return F.when(
-        failure.isNotNull(),
-        F.struct(
-            col_name.alias("col_name"),
-            raw.alias("raw_value"),
-            type_name.alias("expected_type"),
-            failure.alias("failure"),
-        ),
-    )
+    parts = {"col_name": col_name, "raw_value": raw, "expected_type": type_name, "failure": failure}
+    return F.when(failure.isNotNull(), F.struct(*(part.alias(name) for name, part in parts.items())))
 
 
-_ROW_FIELDS: Fields = {
-    "converted": lambda row: F.zip_with(row.cells, row.columns, _convert_element),
-    "typed_values": lambda row: row.converted.typed_value,
-    "issues": _failures,
-}
-
-
-def convert_rows(rows: DataFrame) -> DataFrame:
-    """Convert the array `cells` by the parallel array `columns`, leaving each row in one piece.
+def convert_rows(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Convert the `cells` that each row's `columns` list, and keep the row in one piece.
 
-    Adds the array `typed_values` and the array `issues`, which is null for a row without failures.
+    An entry of `columns` has `pos`, `col_name`, the `column_rules` and a `slot`. The result has the
+    `carried` columns, the array `typed_values` with each value at its slot, and the array `issues`.
     """
-    return derive(rows, _ROW_FIELDS).drop("converted")
+    cells = convert_cells(derive(listed_cells(rows.withColumn("first_pos", F.col("columns")[0].pos)), _STRIPPED))
+    # Issues are rare, so they travel as one text rather than as four columns of nulls.
+    issue = F.to_json(_issue(F.col("col_name"), F.col("raw"), F.col("type_name"), F.col("failure")))
+    whole = regroup(cells, carried, F.col("pos") == F.col("first_pos"), F.col("slot"), F.col("typed_value"), issue)
+    issues = F.transform("notes", lambda note: F.from_json(note, _ISSUE_SCHEMA))
+    return whole.select(*carried, F.col("values").alias("typed_values"), issues.alias("issues"))
 
 
 def reading_rules(
-    table: DataFrame, schema: Mapping[str, ColumnType], file_key: Sequence[str], thresholds: Thresholds
-) -> DataFrame | None:
-    """Per file, a map `reading` from column name to its convention and date format, if any is needed."""
-    number_columns = [name for name, kind in schema.items() if kind.type_name in NUMBER_TYPES]
-    date_columns = [name for name, kind in schema.items() if kind.type_name in TIME_TYPES]
-    if not number_columns and not date_columns:
-        return None
-    cells = only_values(table_cells(table, file_key, number_columns + date_columns))
-    tallies = measures.tally(cells, [*file_key, "col_name"], measures.SHAPES | measures.DATES)
-    found = derive(tallies, findings.convention_fields(thresholds) | findings.DATE_FORMAT_FIELDS)
-    reading = F.struct(
-        (F.col("convention") if number_columns else F.lit("UNKNOWN")).alias("convention"),
-        (F.col("date_format") if date_columns else F.lit(0)).alias("date_format"),
-    )
-    by_name = F.map_from_entries(F.collect_list(F.struct("col_name", reading)))
-    return found.groupBy(*file_key).agg(by_name.alias("reading"))
+    table: DataFrame, columns: Sequence[str], file_key: Sequence[str], thresholds: Thresholds
+) -> DataFrame:
+    """Per file, the map `reading` from each of `columns` to its number convention and date format."""
+    cells = only_values(table_cells(table, file_key, columns))
+    tallies = measures.tally(cells, [*file_key, "col_name"], measures.READING)
+    by_name = F.map_from_entries(F.collect_list(F.struct("col_name", F.struct(*FILE_RULES))))
+    return derive(tallies, findings.reading_fields(thresholds)).groupBy(*file_key).agg(by_name.alias("reading"))
 
 
 def convert_table(
@@ -131,29 +95,26 @@ def convert_table(
     Number convention and date format are found per file, the lines equal in `file_key`. Each
     column gets a companion ``<name>_failure``, and each line the array `issues`.
     """
-    carried = [name for name in table.columns if name not in schema]
-    rules = reading_rules(table, schema, file_key, thresholds)
-    lines = table if rules is None else attach(table, rules, file_key, row_id, "left")
+    lines = table
+    read_by_file = [name for name, kind in schema.items() if kind.type_name in NUMBER_TYPES + TIME_TYPES]
+    if read_by_file:
+        lines = attach(table, reading_rules(table, read_by_file, file_key, thresholds), file_key, row_id, "left")
 
     prefixes = {name: f"#{index} " for index, name in enumerate(schema)}
     inputs = {}
-    for name, column_type in schema.items():
-        known = {"raw": F.col(name)} | {rule: F.lit(value) for rule, value in asdict(column_type).items()}
-        if column_type.type_name in NUMBER_TYPES + TIME_TYPES:
-            known |= {rule: F.col("reading")[name][rule] for rule in ("convention", "date_format")}
-        inputs |= {prefixes[name] + rule: value for rule, value in known.items()}
-    lines = lines.withColumns(inputs)
-
-    for converter, fields in _FIELDS.items():
-        served = [prefixes[name] for name, kind in schema.items() if kind.type_name in converter.type_names]
-        if served:
-            lines = derive(lines, fields, served)
+    for name, prefix in prefixes.items():
+        known = {"raw": F.col(name)} | {rule: F.lit(asdict(schema[name])[rule]) for rule in TYPE_RULES}
+        if name in read_by_file:
+            known |= {rule: F.col("reading")[name][rule] for rule in FILE_RULES}
+        inputs |= {prefix + rule: value for rule, value in known.items()}
+    rules = ((prefix, _FIELDS_BY_TYPE[schema[name].type_name]) for name, prefix in prefixes.items())
+    lines = derive_in_steps(lines.withColumns(inputs), *rules)
 
     failures = {name: F.col(prefix + "failure") for name, prefix in prefixes.items()}
     issues = (_issue(F.lit(name), F.col(name), F.lit(schema[name].type_name), failures[name]) for name in schema)
     return lines.select(
-        *carried,
+        *(name for name in table.columns if name not in schema),
         *(F.col(prefixes[name] + "typed_value").cast(kind.spark_type).alias(name) for name, kind in schema.items()),
         *(failure.alias(name + FAILURE_SUFFIX) for name, failure in failures.items()),
-        F.when(F.coalesce(*failures.values()).isNotNull(), F.array_compact(F.array(*issues))).alias("issues"),
+        F.when(F.coalesce(*failures.values()).isNotNull(), F.array(*issues)).alias("issues"),
     )

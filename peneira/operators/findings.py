@@ -96,7 +96,8 @@ def _usual_digits(column: Record) -> Column:
 def _identifier(column: Record) -> Column:
     def attempt(kind: str, length: int) -> tuple[Column, Column]:
         rate = getattr(column, f"n_valid_{kind}_{length}") / column.usual_digits.n_candidates
-        found = F.struct(F.lit(kind).alias("identifier_kind"), F.lit(length).alias("n_digits"), rate.alias("valid_rate"))
+        parts = {"identifier_kind": F.lit(kind), "n_digits": F.lit(length), "valid_rate": rate}
+        found = F.struct(*(part.alias(name) for name, part in parts.items()))
         return (column.usual_digits.n_digits == length) & (rate >= MIN_VALID_RATE[kind]), found
 
     return first_match(attempt(kind, length) for kind, length in IDENTIFIER_FORMATS)
@@ -132,6 +133,11 @@ DATE_FORMAT_FIELDS: Fields = {
 }
 
 
+def reading_fields(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Fields:
+    """From `READING`: the `convention` and `date_format` by which a column's cells are converted."""
+    return convention_fields(thresholds) | DATE_FORMAT_FIELDS
+
+
 @cache
 def date_type_fields(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Fields:
     """From `DATES`: DATE, TIMESTAMP, or null if too few values fit the best format."""
@@ -154,7 +160,8 @@ def number_fields(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Fields:
 
     def may_be_code(column: Record) -> Column:
         may_be_padded = column.has_padded_figure | column.has_stray_zero
-        return column.is_integer & may_be_padded & (column.min_figure_len != column.max_figure_len)
+        may_vary = (column.min_figure_len != column.max_figure_len) | (column.numeric_share < 1)
+        return column.is_integer & may_be_padded & may_vary
 
     return {
         **convention_fields(thresholds),

@@ -5,19 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peneira.functions.fields import Fields, Record, derive
+from peneira.functions.fields import Fields, Record, derive, derive_in_steps
 from peneira.functions.types import DEFAULT_VARCHAR_LENGTH, type_struct
 from peneira.operators import findings, measures
 from peneira.operators.cells import only_values, table_cells
+from peneira.operators.measures import TYPE_EVIDENCE
 from peneira.operators.scaling import attach
 from peneira.options import DEFAULT_THRESHOLDS, Thresholds
 from peneira.workspace import materialize
 
-# All that inference needs to have tallied.
-TYPE_EVIDENCE = (
-    measures.SIZES | measures.PADDING | measures.DATES | measures.CHECK_DIGITS | measures.WORDS | measures.LENGTHS
-)
-
 # Takes some rows of the tallies and returns the non-blank cells of just those columns.
 CellsOf = Callable[[DataFrame], DataFrame]
 
@@ -75,6 +71,11 @@ _FINAL: Fields = {
 CODE_INPUTS = ("is_integer", "may_be_code", "has_padded_figure")
 
 
+def _findings(thresholds: Thresholds) -> Fields:
+    by_share = findings.number_fields(thresholds) | findings.date_type_fields(thresholds)
+    return by_share | findings.IDENTIFIER_FIELDS | findings.BOOLEAN_FIELDS
+
+
 def with_code_evidence(columns: DataFrame, keys: Sequence[str], cells_of: CellsOf) -> DataFrame:
     """Add `code_evidence` to columns that have their `number_fields`.
 
@@ -97,18 +98,23 @@ def infer_types(
     """
     kept = [name for name in tallies.columns if name not in TYPE_EVIDENCE.tallies]
     kept += ["n_values", "convention", "date_format"]
-    found = derive(
-        tallies,
-        findings.number_fields(thresholds)
-        | findings.date_type_fields(thresholds)
-        | findings.IDENTIFIER_FIELDS
-        | findings.BOOLEAN_FIELDS,
-    )
-    provisional = derive(found, _PROVISIONAL).select(*kept, "decision", *CODE_INPUTS)
+    provisional = derive_in_steps(tallies, _findings(thresholds), _PROVISIONAL).select(*kept, "decision", *CODE_INPUTS)
     decided = derive(with_code_evidence(provisional, keys, cells_of), _FINAL)
     return decided.select(*kept, "inferred", "confidence", "reason")
 
 
+def infer_types_at_once(
+    cells: DataFrame, keys: Sequence[str], thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """The `inferred` type of each column in a single pass, which shuffles all its distinct values.
+
+    This suits a small part of the data. `keys` must include `col_name`.
+    """
+    tallies = measures.tally_distinct(cells, keys, TYPE_EVIDENCE | measures.CORES)
+    decided = derive_in_steps(tallies, _findings(thresholds), _PROVISIONAL, findings.CODE_FIELDS, _FINAL)
+    return decided.select(*keys, "inferred")
+
+
 def infer_table_types(
     table: DataFrame,
     columns: Sequence[str],

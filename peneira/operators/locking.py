@@ -4,6 +4,7 @@ A *lock* fixes the type of one table's column for good. The *registry* holds one
 name, wide enough for every table, and is the starting point for a column that has no lock yet.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -98,16 +99,13 @@ class Replay:
     of its first and last sheet, `n_sheets`, and the registry as its first sheet left it.
     """
 
+    columns: DataFrame
     steps: DataFrame
 
     def locks(self) -> DataFrame:
-        """The `lock` of every column that the sheets have, old or new."""
-        return self.steps.select(*LOCK_KEY, "lock")
-
-    def table_columns(self) -> DataFrame:
-        """Per table, `table_columns`: the `col_name` and `lock` of each, in order of appearance."""
-        in_order = F.sort_array(F.collect_list(F.struct("first_turn", "first_pos", "col_name", "lock")))
-        return self.steps.groupBy("target_table").agg(in_order.alias("table_columns"))
+        """The `lock` of every column that the sheets have. `slot` numbers a table's in order of appearance."""
+        slot = F.row_number().over(Window.partitionBy("target_table").orderBy("first_turn", "pos")) - 1
+        return self.steps.select(*LOCK_KEY, "lock", slot.alias("slot"))
 
     def new_locks(self) -> DataFrame:
         """Rows for the lock table, each with the sheet that set it as `locked_by`."""
@@ -131,7 +129,7 @@ class Replay:
             "n_sheets",
         )
 
-    def decision_log(self, columns: DataFrame) -> DataFrame:
+    def decision_log(self) -> DataFrame:
         """For each replayed column of each sheet, its lock and the registry just after that sheet."""
         widenings = (
             self.steps.groupBy("col_name", "shared")
@@ -150,7 +148,7 @@ class Replay:
         is_first = F.col("sheet_id") == F.col("first_turn.sheet_id")
         latest = F.array_max(F.filter("widenings", lambda widening: widening.since <= _turn()))
         return (
-            columns.where("n_values > 0")
+            self.columns.where("n_values > 0")
             .join(history, LOCK_KEY)
             .select(
                 "sheet_id",
@@ -163,14 +161,19 @@ class Replay:
         )
 
 
-def replay_in_order(columns: DataFrame, locks: DataFrame, registry: DataFrame) -> Replay:
-    """Lock inferred columns as if their sheets were loaded one by one, by time and then path.
+def replay_in_order(
+    columns: DataFrame, infer: Callable[[DataFrame], DataFrame], locks: DataFrame, registry: DataFrame
+) -> Replay:
+    """Lock the columns of sheets as if these were loaded one by one, by time and then path.
 
     A table's first sheet with a column locks it to the registry's entry widened by the inferred
     type, and every sheet widens the entry by its table's lock. That sounds sequential, but widening
     only takes maxima: a table's later sheets add nothing. So sheets are first reduced to one step
     per table and column, and the registry is a running maximum over each name's steps. A name's
     window is as long as the list of tables, however many files there are.
+
+    For the same reason few types need inferring. `infer` gets just the columns that set a lock,
+    and returns their `inferred` type by table and column.
     """
     firsts = (
         columns.where("n_values > 0")
@@ -178,12 +181,13 @@ def replay_in_order(columns: DataFrame, locks: DataFrame, registry: DataFrame) -
         .agg(
             F.min(_turn()).alias("first_turn"),
             F.max(_turn()).alias("last_turn"),
-            F.min_by("inferred", _turn()).alias("inferred"),
-            F.min_by("pos", _turn()).alias("first_pos"),
+            F.min_by(F.struct(*columns.columns), _turn()).alias("first"),
             F.count("*").alias("n_sheets"),
         )
         .join(lock_types(locks), LOCK_KEY, "left")
     )
-    steps = derive(firsts.unionByName(registry_types(registry), allowMissingColumns=True), _REPLAY)
-    kept = ["first_turn", "first_pos", "last_turn", "n_sheets", "sets_lock", "lock", "shared", "first_entry"]
-    return Replay(materialize(steps.where(F.isnotnull("first_turn")).select(*LOCK_KEY, *kept), "replay"))
+    firsts = materialize(firsts, "first-columns")
+    offers = firsts.join(infer(firsts.where(F.isnull("lock")).select("first.*")), LOCK_KEY, "left")
+    steps = derive(offers.unionByName(registry_types(registry), allowMissingColumns=True), _REPLAY)
+    kept = ["first_turn", "first.pos", "last_turn", "n_sheets", "sets_lock", "lock", "shared", "first_entry"]
+    return Replay(columns, materialize(steps.where(F.isnotnull("first_turn")).select(*LOCK_KEY, *kept), "replay"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peneira.functions import booleans, dates, identifiers, numbers, text
-from peneira.functions.fields import Field, Fields, Record, as_column, derive
+from peneira.functions.fields import Field, Fields, Record, as_column, derive_in_steps
 from peneira.functions.numbers import Shape
 
 
@@ -49,7 +49,7 @@ def tally(cells: DataFrame, keys: Sequence[str], measures: Measures) -> DataFram
     if "weight" not in cells.columns:
         cells = cells.withColumn("weight", F.lit(1))
     totals = (each.merge(as_column(each.of)).alias(name) for name, each in measures.tallies.items())
-    return derive(cells, measures.fields).groupBy(*keys).agg(*totals)
+    return derive_in_steps(cells, measures.fields).groupBy(*keys).agg(*totals)
 
 
 def tally_distinct(cells: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
@@ -77,19 +77,18 @@ def _has_digits(length: int) -> Tally:
 
 
 def _passes(kind: str, length: int) -> Tally:
-    return count(lambda cell: (cell.n_digits == length) & as_column(_CHECKED[kind]))
+    return count(lambda cell: (cell.n_digits == length) & getattr(cell, f"is_{kind}"))
 
 
 def _has_format(index: int) -> Tally:
     return count(lambda cell: cell.format_index == index)
 
 
-def _checked(check: Callable[[Column], Column]) -> Field:
-    return lambda cell: check(cell.packed)
+def _checked(kind: str) -> Field:
+    lengths = [length for each, length in identifiers.IDENTIFIER_FORMATS if each == kind]
+    return lambda cell: F.when(cell.n_digits.isin(*lengths), identifiers.CHECKS[kind](cell.packed))
 
 
-_CHECKED = {kind: _checked(check) for kind, check in identifiers.CHECKS.items()}
-
 _OF_DISTINCT_VALUES = Measures(
     {},
     {
@@ -142,7 +141,7 @@ SIZES = SHAPES | Measures(
     {
         "brazilian": lambda cell: numbers.magnitude(cell.figure, cell.shape, F.lit("BR")),
         "whole_digits": lambda cell: numbers.integer_digits(cell.brazilian),
-        "bigint": lambda cell: numbers.to_bigint(cell.brazilian, numbers.is_negative(cell.value)),
+        "bigint": lambda cell: numbers.to_bigint(cell.brazilian, cell.is_negative),
     },
     {
         "max_whole_digits": Tally(F.max, lambda cell: F.when(~_is_ambiguous(cell), cell.whole_digits)),
@@ -175,17 +174,21 @@ CORES = Measures(
 
 DIGIT_COUNTS = (VALUES | LETTERS) | Measures(
     {
-        "digits": lambda cell: F.when(
+        "unpunctuated": lambda cell: F.when(
             ~cell.has_letter & (F.octet_length(cell.value) >= min(identifiers.IDENTIFIER_LENGTHS)),
-            text.digits_of(cell.value),
+            text.without_punctuation(cell.value),
         ),
+        "digits": lambda cell: text.digits_of(cell.unpunctuated),
         "n_digits": lambda cell: F.octet_length(cell.digits),
     },
     {f"n_digits_{length}": _has_digits(length) for length in identifiers.IDENTIFIER_LENGTHS},
 )
 
 CHECK_DIGITS = DIGIT_COUNTS | Measures(
-    {"packed": lambda cell: identifiers.pack(cell.digits)},
+    {
+        "packed": lambda cell: identifiers.pack(cell.digits),
+        **{f"is_{kind}": _checked(kind) for kind in identifiers.CHECKS},
+    },
     {f"n_valid_{kind}_{length}": _passes(kind, length) for kind, length in identifiers.IDENTIFIER_FORMATS},
 )
 
@@ -210,3 +213,18 @@ DATES = VALUES | Measures(
         ),
     },
 )
+
+# Enough to convert a column whose type is known: only values with a dot or comma bear on its convention.
+READING = (SHAPES | DATES) | Measures(
+    {"figure": lambda cell: F.when(cell.value.contains(",") | cell.value.contains("."), numbers.figure(cell.value))}, {}
+)
+
+# All that inferring a type needs. Values known to be figures or dates are not searched for letters.
+TYPE_EVIDENCE = (SIZES | PADDING | DATES | CHECK_DIGITS | WORDS | LENGTHS) | Measures(
+    {
+        "has_letter": lambda cell: (
+            ~cell.figure.eqNullSafe(cell.value) & cell.format_index.isNull() & text.has_letter(cell.value)
+        )
+    },
+    {},
+)

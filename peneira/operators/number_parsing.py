@@ -23,7 +23,7 @@ CLASSIFYING_FIELDS: Fields = {
 
 
 def _number_text(cell: Record) -> Column:
-    return numbers.signed(cell.magnitude, numbers.is_negative(cell.value))
+    return numbers.signed(cell.magnitude, cell.is_negative)
 
 
 def _parse_state(cell: Record) -> Column:
@@ -53,7 +53,7 @@ def unusual_conventions(
 
     No other value depends on its column, so most files need no entry and the result stays small.
     """
-    dotted = only_values(cells.where(F.col("raw").contains(".") | F.col("raw").contains(",")))
+    dotted = only_values(cells.where(F.col("raw").contains(",") | F.col("raw").contains(".")))
     tallies = measures.tally(dotted, [*file_key, column_key], measures.SHAPES)
     return (
         derive(tallies, findings.convention_fields(thresholds))

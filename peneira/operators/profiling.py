@@ -10,8 +10,8 @@ from peneira.functions.fields import Fields, derive
 from peneira.functions.text import content, digits_of
 from peneira.functions.verdicts import share
 from peneira.operators import findings, measures
-from peneira.operators.cells import column_values, only_values, sheet_cells, spread_rows, with_values
-from peneira.operators.scaling import attach, first_rows, keep_computed
+from peneira.operators.cells import column_values, only_values, sheet_cells, spread_rows, table_cells, with_values
+from peneira.operators.scaling import first_rows, keep_computed
 
 SAMPLE_SIZE = 6
 MAX_CHECKED_VALUES = 5000
@@ -76,6 +76,13 @@ def profile_columns(cells: DataFrame, keys: Sequence[str], row_id: str) -> DataF
     )
 
 
+def profile_table(table: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
+    """`profile_columns` for the text columns of a wide table, each of which gets a row even without lines."""
+    names = table.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("col_name"))
+    found = names.join(profile_columns(table_cells(table, [row_id], columns), ["col_name"], row_id), "col_name", "left")
+    return found.fillna(0).fillna(False).withColumn("sample_values", F.coalesce("sample_values", F.array()))
+
+
 def estimate_distinct(table: DataFrame, columns: Sequence[str], period: str, overall: str = "all") -> DataFrame:
     """`n_values` and `approx_distinct` of each column, per value of `period` and `overall`.
 
@@ -111,7 +118,8 @@ def estimate_checksum_rates(rows: DataFrame, max_checked: int = MAX_CHECKED_VALU
     first rows it is unbiased in a sorted file, and most of a huge column is passed over unparsed.
     """
     key = ["sheet_id", "pos"]
-    tallies = measures.tally(only_values(sheet_cells(spread_rows(rows))), key, measures.DIGIT_COUNTS)
+    rows = spread_rows(rows)
+    tallies = measures.tally(only_values(sheet_cells(rows)), key, measures.DIGIT_COUNTS)
     likely = derive(tallies, findings.USUAL_DIGITS_FIELDS).where(F.isnotnull("usual_digits"))
 
     lottery = F.shiftrightunsigned(F.xxhash64("sheet_id", "row_no", "pos"), 1) / float(1 << 63)

@@ -39,7 +39,7 @@ def anomaly_entries(issues: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
 def anomalies_of_rows(rows: DataFrame) -> DataFrame:
     """The log entries of converted rows that have `file_path`, `row_no` and the array `issues`."""
-    issues = rows.select("file_path", "row_no", F.inline("issues"))
+    issues = rows.select("file_path", "row_no", F.inline("issues")).where(F.isnotnull("failure"))
     return anomaly_entries(issues, ["file_path"]).select(*ANOMALY_COLUMNS)
 
 

@@ -4,13 +4,15 @@
 `cells`, whose element i belongs to header i. Rows may be shorter or longer than their header.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peneira.functions.fields import Fields, Record, as_column, derive
 from peneira.functions.headers import column_names
 from peneira.functions.text import WHITE_SPACE_CLASS, has_content
-from peneira.operators.cells import listed_values, only_values, sheet_cells, spread_rows
+from peneira.operators.cells import listed_cells, only_values, sheet_cells, spread_rows
 from peneira.operators.measures import VALUES, Measures, count, tally
 from peneira.operators.scaling import attach
 
@@ -70,8 +72,8 @@ def empty_columns(sheets: DataFrame, rows: DataFrame) -> DataFrame:
 def kept_columns(sheets: DataFrame, rows: DataFrame, measures: Measures = VALUES) -> DataFrame:
     """Clean and tally all sheets in one scan, without shuffling a row.
 
-    Returns one row per non-empty column: `sheet_id`, `pos`, `col_name`, the tallies of its kept
-    cells and, alike for a whole sheet, `label_positions`, `n_kept_rows` and `n_summary_rows`.
+    Returns one row per non-empty column: `pos`, `col_name`, the tallies of its kept cells, and of its
+    sheet the given columns, `label_positions`, `n_kept_rows` and `n_summary_rows`.
 
     Whether a row is a summary row depends on which columns the whole sheet leaves empty. But the
     row alone tells where its first label stands. So cells are tallied apart by that position, and
@@ -81,7 +83,7 @@ def kept_columns(sheets: DataFrame, rows: DataFrame, measures: Measures = VALUES
     cells = only_values(sheet_cells(derive(spread_rows(rows), _ROW_MARKS)))
     parts = (
         tally(cells, ["sheet_id", "pos", "first_label"], measures | _ROWS)
-        .join(with_column_names(sheets).select("sheet_id", "col_names"), "sheet_id")
+        .join(with_column_names(sheets).drop("headers"), "sheet_id")
         .where(F.col("pos") < F.size("col_names"))
         .withColumn("col_name", F.get("col_names", "pos"))
         .drop("col_names")
@@ -98,20 +100,20 @@ def kept_columns(sheets: DataFrame, rows: DataFrame, measures: Measures = VALUES
         parts.withColumn("label_pos", F.when(is_label_column, F.col("pos")))
         .withColumn("label_positions", F.sort_array(F.collect_set("label_pos").over(sheet)))
         .withColumns({"is_kept": ~is_summary, "n_kept_rows": n_rows(~is_summary), "n_summary_rows": n_rows(is_summary)})
-        .groupBy("sheet_id", "pos", "col_name", "label_positions", "n_kept_rows", "n_summary_rows")
+        .groupBy(*sheets.drop("headers").columns, "pos", "col_name", "label_positions", "n_kept_rows", "n_summary_rows")
         .agg(*(each.merge(F.expr(f"if(is_kept, {name}, null)")).alias(name) for name, each in measures.tallies.items()))
         .fillna({"n_values": 0})
     )
 
 
-def sheet_layouts(columns: DataFrame, *attributes: Column | str) -> DataFrame:
-    """Fold rows of `kept_columns` into one per sheet, with an array `columns` of pos and attributes."""
+def sheet_layouts(columns: DataFrame, *attributes: str, of_sheet: Sequence[str] = ()) -> DataFrame:
+    """Fold rows of `kept_columns` into one per sheet, with an array `columns` of pos and `attributes`."""
     entries = F.sort_array(F.collect_list(F.struct("pos", *attributes)))
-    return columns.groupBy("sheet_id", "label_positions").agg(entries.alias("columns"))
+    return columns.groupBy("sheet_id", "label_positions", *of_sheet).agg(entries.alias("columns"))
 
 
 def _with_layout(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    return attach(spread_rows(rows), layouts, ["sheet_id"], "row_no")
+    return attach(rows, layouts, ["sheet_id"], "row_no")
 
 
 def summary_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -125,15 +127,21 @@ def _without_summary_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def kept_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The rows that cleaning keeps, with their sheet's layout and `cells` reduced to its columns."""
-    own_cells = F.transform(F.col("columns.pos"), lambda pos: F.get("cells", pos))
+    """The rows that cleaning keeps, with their sheet's layout."""
     is_filled = F.exists("columns", lambda column: has_content(F.get("cells", column.pos)))
-    return _without_summary_rows(rows, layouts).where(is_filled).withColumn("cells", own_cells)
+    return _without_summary_rows(rows, layouts).where(is_filled)
+
+
+def clean_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows that cleaning keeps, with `cells` reduced to the columns that it keeps."""
+    own_cells = F.transform(F.col("columns.pos"), lambda pos: F.get("cells", pos))
+    kept = kept_rows(rows, sheet_layouts(kept_columns(sheets, rows)))
+    return kept.select("sheet_id", "row_no", own_cells.alias("cells"))
 
 
 def kept_values(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """The non-blank cells of kept rows in the layouts' columns, with those columns' attributes."""
-    return listed_values(_without_summary_rows(rows, layouts))
+    return only_values(listed_cells(_without_summary_rows(rows, layouts)))
 
 
 def structure_counts(columns: DataFrame) -> DataFrame:

@@ -6,18 +6,24 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peneira.functions.types import ColumnType, type_struct
 from peneira.operators import quality, structure
-from peneira.operators.conversion import column_rules, convert_cells
-from peneira.operators.inference import TYPE_EVIDENCE, infer_types
-from peneira.operators.locking import Replay, replay_in_order, resolve_types
+from peneira.operators.cells import listed_cells, spread_rows
+from peneira.operators.conversion import column_rules, convert_cells, convert_rows
+from peneira.operators.inference import infer_types, infer_types_at_once
+from peneira.operators.locking import LOCK_KEY, Replay, replay_in_order, resolve_types
+from peneira.operators.measures import TYPE_EVIDENCE, VALUES, Measures
 from peneira.operators.profiling import profile_columns
 from peneira.operators.scaling import keep_computed
 from peneira.operators.schemas import with_target_table
 from peneira.options import DEFAULT_THRESHOLDS, Thresholds
 from peneira.sinks.stored_table import empty_frame
+from peneira.sinks.typed_tables import typed_column
 from peneira.sinks.warehouse import LOCK_SCHEMA, REGISTRY_SCHEMA
 from peneira.workspace import materialize
 
+_MAX_IDS_IN_FILTER = 2000
+
 
 @dataclass(frozen=True)
 class SheetTyping:
@@ -40,30 +46,54 @@ class SheetTyping:
     registry: DataFrame | None = None
     thresholds: Thresholds = DEFAULT_THRESHOLDS
 
+    @classmethod
+    def of_table(cls, table: DataFrame, row_no: str, file_path: str = "table.csv", **settings) -> "SheetTyping":
+        """Take a wide DataFrame as sheet 0, with its column names as headers.
+
+        The column `row_no` numbers the rows, and `file_path` decides which table's locks apply.
+        """
+        headers = [name for name in table.columns if name != row_no]
+        by_position = table.toDF(*("row_no" if name == row_no else f"c{i}" for i, name in enumerate(table.columns)))
+        cells = F.array(*(F.col(name).cast("string") for name in by_position.columns if name != "row_no"))
+        sheet_id = F.lit(0).cast("bigint").alias("sheet_id")
+        sheets = table.sparkSession.range(1, numPartitions=1).select(
+            sheet_id,
+            F.lit(file_path).alias("file_path"),
+            F.lit(None).cast("timestamp_ntz").alias("modified_at"),
+            F.lit(headers).cast("array<string>").alias("headers"),
+        )
+        rows = by_position.select(sheet_id, F.col("row_no").cast("bigint"), cells.cast("array<string>").alias("cells"))
+        return cls(sheets, rows, **settings)
+
     def structure_report(self) -> DataFrame:
         return structure.structure_report(self.sheets, self.rows, structure.kept_columns(self.sheets, self.rows))
 
     def profiles(self) -> DataFrame:
         """The full profile of each cleaned column."""
         layouts = structure.sheet_layouts(structure.kept_columns(self.sheets, self.rows), "col_name")
-        pairs = F.arrays_zip(F.col("columns.col_name").alias("col_name"), F.col("cells").alias("raw"))
-        cells = structure.kept_rows(self.rows, layouts).select("sheet_id", "row_no", F.inline(pairs))
+        cells = listed_cells(structure.kept_rows(spread_rows(self.rows), layouts))
         return profile_columns(cells, ["sheet_id", "col_name"], "row_no")
 
+    def tallies(self, measures: Measures) -> DataFrame:
+        """The kept columns of the sheets that have rows left, with their `target_table`."""
+        return structure.kept_columns(with_target_table(self.sheets), self.rows, measures).where("n_kept_rows > 0")
+
     @cached_property
     def inferred(self) -> DataFrame:
         """One row per kept column of each sheet with rows left, typed by its own values alone."""
-        tallies = structure.kept_columns(self.sheets, self.rows, TYPE_EVIDENCE).where("n_kept_rows > 0")
-        columns = infer_types(tallies, ["sheet_id", "pos"], self._cells_of, self.thresholds)
-        return columns.join(with_target_table(self.sheets.select("sheet_id", "file_path", "modified_at")), "sheet_id")
+        return infer_types(self.tallies(TYPE_EVIDENCE), ["sheet_id", "pos"], self._cells_of, self.thresholds)
 
     def decisions(self) -> DataFrame:
         """`inferred` with the type that each column is `loaded` as. Sheets do not affect each other."""
         return resolve_types(self.inferred, *self._stored_types())
 
-    def replay(self) -> Replay:
-        """The locks and registry that loading the sheets in time order leaves."""
-        return replay_in_order(self.inferred, *self._stored_types())
+    def replay(self, columns: DataFrame | None = None) -> Replay:
+        """The locks and registry that loading the sheets in time order leaves.
+
+        A caller that has already stored some `tallies` passes them as `columns`, to save a scan.
+        """
+        columns = materialize(self.tallies(VALUES), "columns") if columns is None else columns
+        return replay_in_order(columns, self._infer_locks, *self._stored_types())
 
     def values(self) -> DataFrame:
         """One row per kept non-blank cell, with its `typed_value` as text or the kind of `failure`."""
@@ -71,10 +101,19 @@ class SheetTyping:
             "sheet_id", "row_no", "col_name", "type_name", "typed_value", "failure"
         )
 
+    def typed_table(self, sheet_id: int = 0) -> DataFrame:
+        """The kept rows of one sheet as a wide, typed DataFrame with their `row_no`."""
+        is_wanted = F.col("sheet_id") == sheet_id
+        decisions = materialize(self.decisions().where(is_wanted).withColumn("slot", F.col("pos")), "decisions")
+        layouts = structure.sheet_layouts(decisions, "col_name", "slot", *column_rules("loaded"))
+        rows = convert_rows(structure.kept_rows(spread_rows(self.rows.where(is_wanted)), layouts), ["row_no"])
+        columns = sorted(decisions.select("slot", "col_name", "loaded").collect())
+        return rows.select("row_no", *(typed_column(slot, name, ColumnType(*kind)) for slot, name, kind in columns))
+
     def convert(self, decisions: DataFrame) -> DataFrame:
         """The converted cells of some rows of `decisions`, with all intermediate fields."""
         layouts = structure.sheet_layouts(decisions, "col_name", *column_rules("loaded"))
-        return convert_cells(structure.kept_values(self.rows, layouts))
+        return convert_cells(structure.kept_values(spread_rows(self.rows), layouts))
 
     def issues(self) -> DataFrame:
         """Every value that fails, as written and with its original row number."""
@@ -102,6 +141,17 @@ class SheetTyping:
     def _cells_of(self, columns: DataFrame) -> DataFrame:
         return structure.kept_values(self.rows, structure.sheet_layouts(columns))
 
+    def _infer_locks(self, columns: DataFrame) -> DataFrame:
+        sheet_ids = [row.sheet_id for row in columns.select("sheet_id").take(_MAX_IDS_IN_FILTER + 1)]
+        if not sheet_ids:
+            return columns.select(*LOCK_KEY, type_struct("TEXT").alias("inferred"))
+        # Naming the sheets lets the scan skip the row groups of all others.
+        rows = self.rows
+        if len(sheet_ids) <= _MAX_IDS_IN_FILTER:
+            rows = rows.where(F.col("sheet_id").isin(*set(sheet_ids)))
+        cells = structure.kept_values(rows, structure.sheet_layouts(columns, *LOCK_KEY))
+        return infer_types_at_once(cells, LOCK_KEY, self.thresholds)
+
     def _stored_types(self) -> tuple[DataFrame, DataFrame]:
         spark = self.sheets.sparkSession
         locks = empty_frame(spark, LOCK_SCHEMA) if self.locks is None else self.locks

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from peneira.functions.dates import format_name, month_of
 from peneira.functions.fields import derive
 from peneira.operators import findings, measures, profiling
-from peneira.operators.cells import only_values, table_cells, with_values
+from peneira.operators.cells import only_values, with_values
 from peneira.operators.structure import header_columns
-from peneira.queries.common import COLUMN_KEY, INVOICE_FIELDS, invoice_lines, raw_cells
+from peneira.queries.common import COLUMN_KEY, INVOICE_FIELDS, invoice_lines, raw_cells, sheet_typing
 from peneira.sources.tables import read_table
 
 
@@ -65,8 +65,12 @@ def sample_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full, exact profile of each field of the invoice report."""
-    cells = table_cells(invoice_lines(spark, data_dir), ["line_id"], INVOICE_FIELDS)
-    return profiling.profile_columns(cells, ["col_name"], "line_id").drop("n_values")
+    return profiling.profile_table(invoice_lines(spark, data_dir), INVOICE_FIELDS, "line_id").drop("n_values")
+
+
+def profile_cleaned_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full, exact profile of each named column of each sheet, as inference sees it after cleaning."""
+    return sheet_typing(spark, data_dir).profiles()
 
 
 def estimate_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def watch_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = folder_loader(spark, data_dir)
     events = stream_table(spark, data_dir, "file_events")
     watch_events(loader, events, new_folder(spark, "checkpoint")).awaitTermination()
-    return loader.warehouse.control.read().select(*CONTROL_COLUMNS)
+    return loader.control().select(*CONTROL_COLUMNS)
 
 
 def stream_file_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:

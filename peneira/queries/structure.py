@@ -47,9 +47,7 @@ def find_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet without empty columns, summary rows and blank rows; row numbers stay."""
-    sheets, rows = sheets_and_rows(spark, data_dir)
-    kept = structure.kept_rows(rows, structure.sheet_layouts(structure.kept_columns(sheets, rows)))
-    return kept.select("sheet_id", "row_no", "cells")
+    return structure.clean_rows(*sheets_and_rows(spark, data_dir))
 
 
 def structure_report(spark: SparkSession, data_dir: str) -> DataFrame:

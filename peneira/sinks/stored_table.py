@@ -100,7 +100,7 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, with their own schema."""
-        blank = replace(self._last_commit(), schema=self._initial.schema, rows=[], replacing=[])
+        blank = replace(self._last_commit(), schema=StructType().jsonValue(), rows=[], replacing=[])
         self._publish(self._with_rows(blank, rows))
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructType
 
@@ -24,20 +24,22 @@ def stored_name(col_name: str) -> str:
     return col_name + _CLASH_MARK if col_name in ORIGIN_COLUMNS else col_name
 
 
+def typed_column(slot: int, col_name: str, column_type: ColumnType) -> Column:
+    """One slot of a converted row's `typed_values`, as the column that a table stores."""
+    return F.expr(f"CAST(get(typed_values, {slot}) AS {column_type.spark_type}) AS `{stored_name(col_name)}`")
+
+
 def spark_schema(schema: Mapping[str, ColumnType]) -> StructType:
     return StructType.fromDDL(", ".join(f"`{stored_name(name)}` {kind.spark_type}" for name, kind in schema.items()))
 
 
 def _must_change(stored: DataType, locked: DataType) -> bool:
+    """A decimal that already holds all values of the locked one stays as it is."""
     if isinstance(stored, DecimalType) and isinstance(locked, DecimalType):
-        return locked.precision > stored.precision or locked.scale > stored.scale or not _holds(stored, locked)
+        return locked.scale > stored.scale or locked.precision - locked.scale > stored.precision - stored.scale
     return stored != locked
 
 
-def _holds(stored: DecimalType, locked: DecimalType) -> bool:
-    return stored.precision - stored.scale >= locked.precision - locked.scale
-
-
 def follow_locks(table: StoredTable, schema: Mapping[str, ColumnType]) -> list[str]:
     """Convert the stored columns whose lock has been corrected, and return their names.
 

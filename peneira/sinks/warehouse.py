@@ -63,9 +63,9 @@ class Warehouse:
         locks: DataFrame | None = None,
         registry: DataFrame | None = None,
     ) -> "Warehouse":
-        """Start from copies of state that was kept elsewhere."""
+        """Take over copies of state that was kept elsewhere."""
         given = {self.control: control, self.anomalies: anomalies, self.locks: locks, self.registry: registry}
-        run_together(self.spark, [partial(table.overwrite, rows) for table, rows in given.items() if rows is not None])
+        run_together(self.spark, [partial(table.upsert, rows) for table, rows in given.items() if rows is not None])
         return self
 
     def purge(self, paths: DataFrame) -> None:

@@ -83,7 +83,7 @@ def read_large_csv(
         return frame.join(formats, "source")
 
     def lines_of(sources: Sequence[str]) -> DataFrame:
-        return _decoded(with_format(_scan(spark, sources)))
+        return _decoded(with_format(_scan(spark, sources))).select(*_BLOCK, "delimiter", "text")
 
     records = _with_serial(_split(lines_of(paths)))
     blocks = _count_blocks(records)
@@ -99,7 +99,7 @@ def read_large_csv(
 
 
 def _decoded(lines: DataFrame) -> DataFrame:
-    return lines.select(*_BLOCK, "delimiter", encodings.decode(F.col("data"), F.col("encoding")).alias("text"))
+    return lines.withColumn("text", encodings.decode(F.col("data"), F.col("encoding")))
 
 
 def _with_serial(frame: DataFrame) -> DataFrame:

@@ -152,7 +152,9 @@ def _result_rows(data: bytes, sheet_name: str | None) -> Iterator[tuple]:
 def _read_batch(files: pa.RecordBatch, sheet_name: str | None) -> Iterator[pa.RecordBatch]:
     carried = files.drop_columns("file_bytes")
     results = (
-        (index, *row) for index, data in enumerate(files["file_bytes"]) for row in _result_rows(data.as_py(), sheet_name)
+        (index, *row)
+        for index, data in enumerate(files["file_bytes"])
+        for row in _result_rows(data.as_py(), sheet_name)
     )
     while chunk := list(islice(results, _ROWS_PER_BATCH)):
         indexes, *columns = zip(*chunk)

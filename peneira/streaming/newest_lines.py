@@ -25,6 +25,8 @@ def apply_lines(batch: DataFrame, batch_id: BatchId, table: StoredTable) -> None
     held.upsert(newer.select("file_path", F.col("modified_at").alias("held_at")), batch_id)
 
 
-def keep_newest_lines(lines: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def keep_newest_lines(
+    lines: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep `table`, which is keyed by `file_path`, at the newest version of each path in the stream."""
     return for_each_batch(lines, lambda batch, batch_id: apply_lines(batch, batch_id, table), checkpoint, every)

@@ -33,7 +33,7 @@ def track_types(
         own_rows = attach(rows, batch.select("sheet_id"), ["sheet_id"], "row_no")
         typing = SheetTyping(batch, own_rows, warehouse.locks.read(), warehouse.registry.read(), thresholds)
         replay = typing.replay()
-        decision_log.append(replay.decision_log(typing.inferred), batch_id)
+        decision_log.append(replay.decision_log(), batch_id)
         warehouse.save_types(replay)
         warehouse.compact_state()
 

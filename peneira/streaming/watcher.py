@@ -4,23 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from peneira.operators.versions import VERSION_KEY, newest_versions, not_superseded, not_yet_loaded
-from peneira.plans.folder_load import FolderLoader
+from peneira.plans.folder_load import Loader
 from peneira.streaming.batches import for_each_batch
 from peneira.streaming.work_queue import announcements
 
 
-def load_announced(loader: FolderLoader, events: DataFrame) -> None:
+def load_announced(loader: Loader, events: DataFrame) -> None:
     """Load the newest version that `events` announce for each path.
 
     The control table decides what is still to do, so repeated, late and replayed events are harmless.
     """
-    control = loader.warehouse.control.read()
+    control = loader.control()
     announced = loader.source.listing().join(announcements(events), VERSION_KEY, "left_semi")
     loader.load(not_superseded(not_yet_loaded(newest_versions(announced), control), control), tried_by="watch")
 
 
 def watch_events(
-    loader: FolderLoader, events: DataFrame, checkpoint: str, every: str | None = None, scan_first: bool = False
+    loader: Loader, events: DataFrame, checkpoint: str, every: str | None = None, scan_first: bool = False
 ) -> StreamingQuery:
     """Load files as a stream of file `events` announces them.
 
@@ -32,10 +32,10 @@ def watch_events(
     return for_each_batch(events, lambda batch, _: load_announced(loader, batch), checkpoint, every)
 
 
-def watch_by_polling(loader: FolderLoader, checkpoint: str, every: str) -> StreamingQuery:
+def watch_by_polling(loader: Loader, checkpoint: str, every: str) -> StreamingQuery:
     """Scan the source again and again, for stores that send no events.
 
     Spark's own file stream would not do: it never reports a path a second time when it is modified.
     """
-    ticks = loader.warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    ticks = loader.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return for_each_batch(ticks, lambda *_: loader.scan(), checkpoint, every)
