@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peneira.functions.text import first_match
+from peneira.functions.text import first_match, lower_case
 
 # Lower-case words that convert to true and to false.
 TRUE_WORDS = ("s", "sim", "true", "verdadeiro", "y", "1")
@@ -24,8 +24,9 @@ _LONGEST_WORD = max(len(word.encode()) for word in TRUE_WORDS + FALSE_WORDS)
 
 
 def candidate_word(value: Column) -> Column:
-    """The value in lower case, or null if it is too long to be a yes/no word."""
-    return F.when(F.octet_length(value) <= _LONGEST_WORD, F.lower(value))
+    """The value in lower case, or null if it plainly is no yes/no word."""
+    is_short_word = (value >= "A") & (F.octet_length(value) <= _LONGEST_WORD)
+    return F.when(is_short_word, lower_case(value)).when(F.octet_length(value) == 1, value)
 
 
 def to_boolean(word: Column) -> Column:

@@ -109,6 +109,12 @@ CONVERTERS = (
 )
 
 
+def can_fail(column_type: Column) -> Column:
+    """Whether a type refuses any value at all."""
+    name = column_type.type_name
+    return (name != "TEXT") & ~((name == "VARCHAR") & column_type.is_identifier)
+
+
 def failure_reason(failure: Column) -> Column:
     return first_match((failure == kind, reason) for kind, reason in FAILURE_REASONS.items())
 

@@ -11,15 +11,20 @@ UTF8_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 MAX_CP1252_NOISE = 0.02
 
 # Control characters other than tab, LF and CR, and the bytes that cp1252 leaves undefined.
-_CONTROLS = r"\x00-\x08\x0B\x0C\x0E-\x1F"
-_UNDEFINED_IN_CP1252 = r"\x81\x8D\x8F\x90\x9D"
+_CONTROLS = "".join(chr(code) for code in range(32) if chr(code) not in "\t\n\r")
+_UNDEFINED_IN_CP1252 = "\x81\x8d\x8f\x90\x9d"
 # cp1252 differs from Latin-1 in these bytes alone.
 _WINDOWS_RANGE = bytes(range(0x80, 0xA0))
 
 
+def _any_of(characters: str) -> str:
+    """A class that lists each character. Java looks those up in a table, but tries ranges one by one."""
+    return "[" + "".join(f"\\x{{{ord(character):X}}}" for character in characters) + "]"
+
+
 def _count(text: Column, characters: str) -> Column:
-    holds_none = text.rlike(rf"^[^{characters}]*+\z")
-    return F.when(holds_none, 0).otherwise(F.length(text) - F.length(F.regexp_replace(text, f"[{characters}]+", "")))
+    n_removed = F.length(text) - F.length(F.regexp_replace(text, f"{_any_of(characters)}+", ""))
+    return F.when(text.rlike(_any_of(characters)), n_removed).otherwise(0)
 
 
 def _latin1(data: Column) -> Column:
@@ -73,19 +78,19 @@ def decode(data: Column, encoding: Column) -> Column:
 
     Spark decodes cp1252 only behind a legacy setting, so it is mapped from Latin-1.
     """
-    latin1 = _latin1(data)
-    windows = F.translate(latin1, _WINDOWS_RANGE.decode("latin1"), _WINDOWS_RANGE.decode("cp1252", "replace"))
+    latin1, differing = _latin1(data), _WINDOWS_RANGE.decode("latin1")
+    windows = F.translate(latin1, differing, _WINDOWS_RANGE.decode("cp1252", "replace"))
     return (
         F.when(encoding.startswith("utf-8"), F.make_valid_utf8(data.cast("string")))
         .when(is_utf8(data) & is_single_byte(data), data.cast("string"))
-        .when((encoding == "latin1") | latin1.rlike(r"^[^\x80-\x9F]*+\z"), latin1)
+        .when((encoding == "latin1") | ~latin1.rlike(_any_of(differing)), latin1)
         .otherwise(windows)
     )
 
 
 def noise_count(text: Column) -> Column:
     """How many characters of decoded text are replacement or control characters."""
-    return _count(text, _CONTROLS + r"\x{FFFD}")
+    return _count(text, _CONTROLS + "\N{REPLACEMENT CHARACTER}")
 
 
 # From `file_bytes`.

@@ -12,10 +12,14 @@ ordered dict of *fields*, each a function of the fields before it::
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Generated methods of about this many function calls are small enough to be compiled quickly.
+_CALLS_PER_STEP = 40
+
 
 class Record:
     """Hands out the columns with a common prefix as attributes, and notes which were asked for."""
@@ -35,47 +39,65 @@ Fields = dict[str, Field]
 _named_column = lru_cache(maxsize=4096)(F.col)
 
 
+class _Built(NamedTuple):
+    column: Column
+    inputs: set[str]
+    n_calls: int
+
+
 @lru_cache(maxsize=4096)
-def _build(field: Field, prefix: str) -> tuple[Column, set[str]]:
+def _build(field: Field, prefix: str) -> _Built:
     """Every node of an expression is a call into the JVM, so each field is built only once."""
     record = Record(prefix)
-    return field(record), record.names_read
+    column = field(record)
+    return _Built(column, record.names_read, str(column).count("("))
 
 
 def as_column(field: Field) -> Column:
-    return _build(field, "")[0]
+    return _build(field, "").column
 
 
-def _levels(groups: Sequence[tuple[str, Fields]]) -> list[dict[str, Column]]:
+def _levels(groups: Sequence[Fields | tuple[str, Fields]]) -> list[dict[str, _Built]]:
     """The fields in as few projections as their dependencies allow."""
-    levels: dict[int, dict[str, Column]] = defaultdict(dict)
+    levels: dict[int, dict[str, _Built]] = defaultdict(dict)
     written_at: dict[str, int] = {}
     read_at: dict[str, int] = defaultdict(int)
-    for prefix, fields in groups:
+    for prefix, fields in (group if isinstance(group, tuple) else ("", group) for group in groups):
         for name, field in fields.items():
-            column, inputs = _build(field, prefix)
-            level = max([read_at[prefix + name], *(written_at.get(each, -1) + 1 for each in inputs)])
-            levels[level][prefix + name] = column
+            built = _build(field, prefix)
+            level = max([read_at[prefix + name], *(written_at.get(each, -1) + 1 for each in built.inputs)])
+            levels[level][prefix + name] = built
             written_at[prefix + name] = level
-            read_at |= {each: max(read_at[each], level) for each in inputs}
+            read_at |= {each: max(read_at[each], level) for each in built.inputs}
     return [levels[level] for level in sorted(levels)]
 
 
-def derive(frame: DataFrame, fields: Fields) -> DataFrame:
-    """Add `fields` as columns."""
-    for level in _levels([("", fields)]):
-        frame = frame.withColumns(level)
+def derive(frame: DataFrame, *groups: Fields) -> DataFrame:
+    """Add the fields of `groups` as columns."""
+    for level in _levels(groups):
+        frame = frame.withColumns({name: built.column for name, built in level.items()})
     return frame
 
 
-def derive_in_steps(frame: DataFrame, *groups: Fields | tuple[str, Fields]) -> DataFrame:
-    """`derive` for long rules on many rows. A group may come with a prefix for all its names.
+def next_step(frame: DataFrame) -> DataFrame:
+    """The same rows and a dummy column, with all that follows in a new generated method.
 
-    Spark fuses a chain of projections into one generated method, and the JVM never compiles a method
-    of over 8,000 bytes, which makes it some five times slower. A generator starts a new method, so
-    one that yields each row once is put between the steps.
+    Spark fuses a chain of projections into one method, and the JVM never compiles a method of over
+    8,000 bytes, which makes it several times slower. A generator starts a new one.
     """
-    once = F.explode(F.array(F.lit(True))).alias("#step")
-    for level in _levels([group if isinstance(group, tuple) else ("", group) for group in groups]):
-        frame = frame.withColumns(level).withColumn("#step", once)
+    return frame.withColumn("#step", F.explode(F.array(F.lit(True))))
+
+
+def derive_in_steps(frame: DataFrame, *groups: Fields | tuple[str, Fields]) -> DataFrame:
+    """`derive` for long rules on many rows. A group may come with a prefix for all its names."""
+    n_calls = _CALLS_PER_STEP // 2
+    for level in _levels(groups):
+        columns: dict[str, Column] = {}
+        for name, built in level.items():
+            if n_calls + built.n_calls > _CALLS_PER_STEP:
+                frame = next_step(frame.withColumns(columns) if columns else frame)
+                columns, n_calls = {}, 0
+            columns[name] = built.column
+            n_calls += built.n_calls
+        frame = frame.withColumns(columns)
     return frame.drop("#step")

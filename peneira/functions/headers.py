@@ -3,15 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peneira.functions.text import WHITE_SPACE_CLASS, strip
+from peneira.functions.text import WHITE_SPACE_CLASS, lower_case, strip
 
 # Followed by its position, the name of a column whose header says nothing.
 NAMELESS_PREFIX = "coluna_sem_nome_"
 
 
-def clean_name(header: Column) -> Column:
-    """Lower-case letters, numbers and underscores: ``" Cód. Cliente"`` gives ``cód_cliente``."""
-    lowered = F.coalesce(F.lower(strip(header)), F.lit(""))
+def _clean_name(header: Column) -> Column:
+    """A stripped header as letters, numbers and underscores: ``Cód. Cliente`` gives ``cód_cliente``."""
+    lowered = F.coalesce(lower_case(header), F.lit(""))
     words = F.regexp_replace(lowered, rf"^nan\z|[^\p{{L}}\p{{N}}_{WHITE_SPACE_CLASS}]", "")
     return F.regexp_replace(words, f"{WHITE_SPACE_CLASS}+", "_")
 
@@ -30,5 +30,5 @@ def _append_unique(taken: Column, name: Column) -> Column:
 
 def column_names(headers: Column) -> Column:
     """The cleaned names of an array of headers. A repeat gets the first free suffix _2, _3, ..."""
-    names = F.transform(F.transform(headers, clean_name), _or_nameless)
+    names = F.transform(F.transform(F.transform(headers, strip), _clean_name), _or_nameless)
     return F.aggregate(names, F.array().cast("array<string>"), _append_unique)

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from peneira.functions.fields import Fields
+from peneira.functions.text import first_match, lower_case
+
 CSV_EXTENSIONS = ("csv",)
 WORKBOOK_EXTENSIONS = ("xlsx", "xlsm")
 # These are picked up and reported as failed, so that someone can save them again as .xlsx.
@@ -25,14 +28,18 @@ def file_stem(path: Column) -> Column:
 
 
 def extension(path: Column) -> Column:
-    return F.lower(F.regexp_extract(path, r"\.([^./]*)\z", 1))
+    """The supported extension that the path ends in, in lower case, or null."""
+    return first_match((has_extension(path, (name,)), name) for name in SUPPORTED_EXTENSIONS)
+
 
+def _table_name(report: Column) -> Column:
+    return F.concat(F.lit("t_"), F.regexp_replace(lower_case(report), r"[^\p{L}\p{N}]", "_"))
 
-def target_table(path: Column) -> Column:
-    """``t_`` and the name of the folder holding the file, so that one report's exports land together.
 
-    A file outside any folder gets a table named after itself.
-    """
-    folder = F.try_element_at(F.split(path, "/"), F.lit(-2))
-    name = F.when(folder != "", folder).otherwise(file_stem(path))
-    return F.concat(F.lit("t_"), F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", "_"))
+# From `file_path`: the table is named after the folder that holds the file, so that one report's
+# exports land together. A file outside any folder gets a table named after itself.
+ROUTING_FIELDS: Fields = {
+    "folder": lambda file: F.try_element_at(F.split(file.file_path, "/"), F.lit(-2)),
+    "report": lambda file: F.when(file.folder != "", file.folder).otherwise(file_stem(file.file_path)),
+    "target_table": lambda file: _table_name(file.report),
+}

@@ -5,6 +5,7 @@ Spark's ``trim`` removes only U+0020, while exports are padded with tabs and no-
 
 from collections.abc import Iterable
 from functools import reduce
+from string import ascii_letters
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ WHITE_SPACE = (
 )
 WHITE_SPACE_CLASS = r"\p{IsWhite_Space}"
 
+_LATIN1_CAPITALS = "".join(filter(str.isupper, map(chr, range(256))))
+
 
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     """A CASE over (condition, result) pairs; the caller may still add ``when`` or ``otherwise``."""
@@ -49,8 +52,14 @@ def content(text: Column) -> Column:
     return F.when(has_content(text), strip(text))
 
 
+def lower_case(text: Column) -> Column:
+    """Like ``lower``, but Latin-1 text is mapped directly: each JVM takes seconds to load ICU's tables."""
+    mapped = F.translate(text, _LATIN1_CAPITALS, _LATIN1_CAPITALS.lower())
+    return F.when(text.rlike(r"^[\x00-\xFF]*\z"), mapped).otherwise(F.lower(text))
+
+
 def is_digits(text: Column) -> Column:
-    return text.rlike(r"^[0-9]++\z")
+    return text.rlike(r"^\d+\z")
 
 
 def without_punctuation(text: Column) -> Column:
@@ -60,12 +69,12 @@ def without_punctuation(text: Column) -> Column:
 
 def digits_of(text: Column) -> Column:
     """The ASCII digits of `text`, in order. It is quickest after `without_punctuation`."""
-    return F.when(is_digits(text), text).otherwise(F.regexp_replace(text, "[^0-9]+", ""))
+    return F.when(is_digits(text), text).otherwise(F.regexp_replace(text, r"\D+", ""))
 
 
 def has_letter(text: Column) -> Column:
     """Whether `text` holds an ASCII letter."""
-    return text.between("A", "Z") | text.rlike("^[^A-Za-z]*+[A-Za-z]")
+    return text.between("A", "Z") | text.rlike(f"[{ascii_letters}]")
 
 
 def has_leading_zero(text: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peneira.functions.fields import Fields, Record, derive, derive_in_steps
+from peneira.functions.fields import Fields, Record, derive, next_step
 from peneira.functions.types import DEFAULT_VARCHAR_LENGTH, type_struct
 from peneira.operators import findings, measures
 from peneira.operators.cells import only_values, table_cells
@@ -71,9 +71,11 @@ _FINAL: Fields = {
 CODE_INPUTS = ("is_integer", "may_be_code", "has_padded_figure")
 
 
-def _findings(thresholds: Thresholds) -> Fields:
-    by_share = findings.number_fields(thresholds) | findings.date_type_fields(thresholds)
-    return by_share | findings.IDENTIFIER_FIELDS | findings.BOOLEAN_FIELDS
+def _decide_provisionally(tallies: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Add the `decision` that holds unless the column turns out to be a code."""
+    numbers = derive(next_step(tallies), findings.number_fields(thresholds))
+    others = (findings.date_type_fields(thresholds), findings.IDENTIFIER_FIELDS, findings.BOOLEAN_FIELDS)
+    return derive(next_step(numbers), *others, _PROVISIONAL)
 
 
 def with_code_evidence(columns: DataFrame, keys: Sequence[str], cells_of: CellsOf) -> DataFrame:
@@ -98,7 +100,7 @@ def infer_types(
     """
     kept = [name for name in tallies.columns if name not in TYPE_EVIDENCE.tallies]
     kept += ["n_values", "convention", "date_format"]
-    provisional = derive_in_steps(tallies, _findings(thresholds), _PROVISIONAL).select(*kept, "decision", *CODE_INPUTS)
+    provisional = _decide_provisionally(tallies, thresholds).select(*kept, "decision", *CODE_INPUTS)
     decided = derive(with_code_evidence(provisional, keys, cells_of), _FINAL)
     return decided.select(*kept, "inferred", "confidence", "reason")
 
@@ -111,8 +113,7 @@ def infer_types_at_once(
     This suits a small part of the data. `keys` must include `col_name`.
     """
     tallies = measures.tally_distinct(cells, keys, TYPE_EVIDENCE | measures.CORES)
-    decided = derive_in_steps(tallies, _findings(thresholds), _PROVISIONAL, findings.CODE_FIELDS, _FINAL)
-    return decided.select(*keys, "inferred")
+    return derive(_decide_provisionally(tallies, thresholds), findings.CODE_FIELDS, _FINAL).select(*keys, "inferred")
 
 
 def infer_table_types(

@@ -100,6 +100,7 @@ class Replay:
     """
 
     columns: DataFrame
+    earlier_locks: DataFrame
     steps: DataFrame
 
     def locks(self) -> DataFrame:
@@ -190,4 +191,5 @@ def replay_in_order(
     offers = firsts.join(infer(firsts.where(F.isnull("lock")).select("first.*")), LOCK_KEY, "left")
     steps = derive(offers.unionByName(registry_types(registry), allowMissingColumns=True), _REPLAY)
     kept = ["first_turn", "first.pos", "last_turn", "n_sheets", "sets_lock", "lock", "shared", "first_entry"]
-    return Replay(columns, materialize(steps.where(F.isnotnull("first_turn")).select(*LOCK_KEY, *kept), "replay"))
+    steps = steps.where(F.isnotnull("first_turn")).select(*LOCK_KEY, *kept)
+    return Replay(columns, locks, materialize(steps, "replay"))

@@ -70,16 +70,16 @@ def sliced_join(
     keys = list(keys)
     hot = (
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("n_slices"))
-        .where(F.col("n_slices") > 1)
-        .orderBy(F.desc("n_slices"), *keys)
+        .agg(F.ceil(F.count("*") / rows_per_slice).alias("#slices"))
+        .where(F.col("#slices") > 1)
+        .orderBy(F.desc("#slices"), *keys)
         .limit(MAX_HOT_KEYS)
     )
     hot = F.broadcast(materialize(hot, "hot-keys"))
-    n_slices = F.coalesce("n_slices", F.lit(1))
-    rows = rows.join(hot, keys, "left").withColumn("join_slice", F.pmod(F.xxhash64(row_id), n_slices))
-    facts = facts.join(hot, keys, "left").withColumn("join_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    return rows.drop("n_slices").join(facts.drop("n_slices"), [*keys, "join_slice"], how).drop("join_slice")
+    n_slices = F.coalesce("#slices", F.lit(1))
+    rows = rows.join(hot, keys, "left").withColumn("#slice", F.pmod(F.xxhash64(row_id), n_slices))
+    facts = facts.join(hot, keys, "left").withColumn("#slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    return rows.drop("#slices").join(facts.drop("#slices"), [*keys, "#slice"], how).drop("#slice")
 
 
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

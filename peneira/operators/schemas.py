@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peneira.functions import types
-from peneira.functions.fields import Fields, derive
-from peneira.functions.paths import target_table
+from peneira.functions.fields import derive
+from peneira.functions.paths import ROUTING_FIELDS
 from peneira.operators.locking import LOCK_KEY, lock_types
 from peneira.operators.structure import header_columns
 
-_ROUTE: Fields = {"target_table": lambda file: target_table(file.file_path)}
-
 
 def with_target_table(files: DataFrame) -> DataFrame:
     """Add `target_table` to rows with a `file_path`."""
-    return derive(files, _ROUTE)
+    return derive(files, ROUTING_FIELDS).drop("folder", "report")
 
 
 def header_drift(sheets: DataFrame) -> DataFrame:

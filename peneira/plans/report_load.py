@@ -15,7 +15,7 @@ from peneira.operators.versions import LOADED, VERSION_KEY, lines_of, newest_tim
 from peneira.options import DEFAULT_THRESHOLDS, Thresholds
 from peneira.sinks.typed_tables import follow_locks
 from peneira.sinks.warehouse import Warehouse
-from peneira.workspace import materialize, run_together, scratch_space
+from peneira.workspace import scratch_space
 
 
 def load_report(
@@ -38,15 +38,9 @@ def load_report(
         follow_locks(table, schema)
         newest = lines_of(lines, with_lineage(newest_times(lines), unit_codes))
         typed = convert_table(newest, schema, thresholds=thresholds).drop(*(name + FAILURE_SUFFIX for name in schema))
-        typed = materialize(typed, "converted")
-        files = typed.groupBy(*VERSION_KEY).agg(F.count("*").alias("rows_loaded"))
-        run_together(
-            warehouse.spark,
-            [
-                lambda: table.upsert(typed.drop("modified_at", "issues")),
-                lambda: warehouse.anomalies.delete_and_append(files, anomalies_of_rows(typed)),
-            ],
-        )
+        written = table.upsert(typed, unlisted=["modified_at", "issues"])
+        files = written.groupBy(*VERSION_KEY).agg(F.count("*").alias("rows_loaded"))
+        warehouse.anomalies.delete_and_append(files, anomalies_of_rows(written))
         recorded = {
             "file_name": file_name(F.col("file_path")),
             "target_table": F.lit(table_name),

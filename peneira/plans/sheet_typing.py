@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peneira.functions.conversion import can_fail
 from peneira.functions.types import ColumnType, type_struct
 from peneira.operators import quality, structure
 from peneira.operators.cells import listed_cells, spread_rows
@@ -108,7 +109,7 @@ class SheetTyping:
         layouts = structure.sheet_layouts(decisions, "col_name", "slot", *column_rules("loaded"))
         rows = convert_rows(structure.kept_rows(spread_rows(self.rows.where(is_wanted)), layouts), ["row_no"])
         columns = sorted(decisions.select("slot", "col_name", "loaded").collect())
-        return rows.select("row_no", *(typed_column(slot, name, ColumnType(*kind)) for slot, name, kind in columns))
+        return rows.selectExpr("row_no", *(typed_column(slot, name, ColumnType(*kind)) for slot, name, kind in columns))
 
     def convert(self, decisions: DataFrame) -> DataFrame:
         """The converted cells of some rows of `decisions`, with all intermediate fields."""
@@ -129,7 +130,8 @@ class SheetTyping:
         return quality.grade_sheets(self.sheets.select("sheet_id"), self.column_verdicts)
 
     def _issues_of(self, decisions: DataFrame) -> DataFrame:
-        return keep_computed(self.convert(decisions), F.isnotnull("failure")).select(
+        fallible = keep_computed(decisions, can_fail(F.col("loaded")))
+        return keep_computed(self.convert(fallible), F.isnotnull("failure")).select(
             "sheet_id",
             "row_no",
             "col_name",

@@ -21,6 +21,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from peneira import filesystem
 from peneira.operators.scaling import attach
 
+MAX_FOLDERS = 32
+
 # No cleaned header contains "#", so these never clash with a data column.
 _WRITTEN_IN = "#written_in"
 _REPLACED_IN = "#replaced_in"
@@ -45,15 +47,12 @@ class _Commit:
     last_batches: dict[str, int] = field(default_factory=dict)
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """`rows` with exactly the columns and types of `schema`; columns that they lack are null."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({f'`{column.name}`' if column.name in present else 'NULL'} AS {column.dataType.simpleString()})"
-            for column in schema
-        )
-    ).toDF(*schema.names)
+def conform(rows: DataFrame, schema: StructType, *others: str) -> DataFrame:
+    """The columns of `schema` in its types, null where `rows` lack them, and the SQL expressions `others`."""
+    present = {name: f"`{name}`" for name in rows.columns}
+    types = {column.name: column.dataType.simpleString() for column in schema}
+    casts = (f"CAST({present.get(name, 'NULL')} AS {data_type}) AS `{name}`" for name, data_type in types.items())
+    return rows.selectExpr(*casts, *others)
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -96,7 +95,7 @@ class StoredTable:
             rows = rows.withColumn(_ROW_INDEX, rows.metadataColumn("_metadata").row_index)
             rows = attach(rows, replaced, self.key, _ROW_INDEX, "left")
             rows = rows.where(F.col(_WRITTEN_IN) >= F.coalesce(_REPLACED_IN, F.lit(0)))
-        return conform(rows, schema)
+        return rows.drop(_WRITTEN_IN, _REPLACED_IN, _ROW_INDEX)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, with their own schema."""
@@ -108,11 +107,17 @@ class StoredTable:
         if commit := self._begin(batch):
             self._publish(self._with_rows(commit, rows))
 
-    def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Add rows in place of all stored rows with the same keys."""
-        if commit := self._begin(batch):
-            written = self._with_rows(commit, rows)
-            self._publish(replace(written, replacing=[*commit.replacing, written.rows[-1]]) if commit.rows else written)
+    def upsert(self, rows: DataFrame, unlisted: Sequence[str] = ()) -> DataFrame:
+        """Add rows in place of all stored rows with the same keys, and return them as written.
+
+        The `unlisted` columns are in that result, but do not become columns of the table.
+        """
+        commit = self._last_commit()
+        changed = self._with_rows(commit, rows, unlisted)
+        written = changed.rows[-1:]
+        self._publish(replace(changed, replacing=commit.replacing + written) if commit.rows else changed)
+        columns = [*StructType.fromJson(changed.schema), *(rows.schema[name] for name in unlisted)]
+        return self._scan(written, columns).drop(_WRITTEN_IN)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove all rows with these keys."""
@@ -130,6 +135,11 @@ class StoredTable:
         if self.n_folders > 1:
             self.overwrite(self.read())
 
+    def compact_if_fragmented(self) -> None:
+        """For tables that are small next to the data, but are written and read by every batch."""
+        if self.n_folders >= MAX_FOLDERS:
+            self.compact()
+
     def _last_commit(self) -> _Commit:
         number = filesystem.count_files(self.spark, f"{self.path}/commits/*.json")
         if number == 0:
@@ -151,20 +161,23 @@ class StoredTable:
         commit = replace(changed, number=changed.number + 1)
         filesystem.publish_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
 
-    def _with_rows(self, commit: _Commit, rows: DataFrame) -> _Commit:
+    def _with_rows(self, commit: _Commit, rows: DataFrame, unlisted: Sequence[str] = ()) -> _Commit:
         schema = StructType.fromJson(commit.schema)
         for column in rows.schema:
-            if column.name not in schema.names:
+            if column.name not in schema.names and column.name not in unlisted:
                 schema.add(column.name, column.dataType)
-        folder = self._write(commit, conform(rows, schema), "rows")
+        folder = self._write(commit, "rows", rows, schema, *unlisted)
         return replace(commit, schema=schema.jsonValue(), rows=[*commit.rows, folder])
 
     def _without_keys(self, commit: _Commit, keys: DataFrame) -> _Commit:
-        return replace(commit, replacing=[*commit.replacing, self._write(commit, keys.select(*self.key), "keys")])
+        schema = StructType.fromJson(commit.schema)
+        folder = self._write(commit, "keys", keys, StructType([schema[name] for name in self.key]))
+        return replace(commit, replacing=[*commit.replacing, folder])
 
-    def _write(self, commit: _Commit, frame: DataFrame, label: str) -> str:
+    def _write(self, commit: _Commit, label: str, frame: DataFrame, schema: StructType, *others: str) -> str:
         folder = f"{label}-{uuid.uuid4().hex}"
-        frame.withColumn(_WRITTEN_IN, F.lit(commit.number + 1)).write.parquet(f"{self.path}/{folder}")
+        stamped = conform(frame, schema, *others, f"{commit.number + 1} AS `{_WRITTEN_IN}`")
+        stamped.write.parquet(f"{self.path}/{folder}")
         return folder
 
     def _scan(self, folders: list[str], columns: list[StructField]) -> DataFrame:

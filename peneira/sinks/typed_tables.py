@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructType
 
@@ -24,9 +24,9 @@ def stored_name(col_name: str) -> str:
     return col_name + _CLASH_MARK if col_name in ORIGIN_COLUMNS else col_name
 
 
-def typed_column(slot: int, col_name: str, column_type: ColumnType) -> Column:
-    """One slot of a converted row's `typed_values`, as the column that a table stores."""
-    return F.expr(f"CAST(get(typed_values, {slot}) AS {column_type.spark_type}) AS `{stored_name(col_name)}`")
+def typed_column(slot: int, col_name: str, column_type: ColumnType) -> str:
+    """SQL for one slot of a converted row's `typed_values`, as the column that a table stores."""
+    return f"CAST(get(typed_values, {slot}) AS {column_type.spark_type}) AS `{stored_name(col_name)}`"
 
 
 def spark_schema(schema: Mapping[str, ColumnType]) -> StructType:

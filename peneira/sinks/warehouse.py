@@ -19,9 +19,6 @@ ANOMALY_SCHEMA = """file_path string, line_no bigint, col_name string, bad_value
 LOCK_SCHEMA = f"target_table string, col_name string, {TYPE_SCHEMA}, locked_by bigint"
 REGISTRY_SCHEMA = f"col_name string, {TYPE_SCHEMA}, last_table string, updated_at timestamp_ntz"
 
-# The state tables are read by every load, so they are compacted once they have this many folders.
-MAX_STATE_FOLDERS = 32
-
 
 def folder_name(table_name: str) -> str:
     """A short ASCII folder name that no other table has, since not every store takes accents."""
@@ -83,5 +80,4 @@ class Warehouse:
 
     def compact_state(self) -> None:
         for table in (self.control, self.anomalies, self.locks, self.registry):
-            if table.n_folders >= MAX_STATE_FOLDERS:
-                table.compact()
+            table.compact_if_fragmented()

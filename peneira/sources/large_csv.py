@@ -1,9 +1,9 @@
 """CSV files too large for one task, read in blocks with each record's true position.
 
-Spark divides a text file into blocks. Within a block, records are numbered as they are read; a first
-scan counts each block's records, and the running total is the block's offset in its file. So the
-records themselves are neither sorted nor shuffled. Only in files that have line breaks inside
-quotes, lines are shuffled to be put together again.
+Spark divides a text file into blocks. Within a block, records are numbered as they are read, and the
+running total of the blocks' counts is each block's offset in its file. So the records themselves are
+neither sorted nor shuffled. Only in files that have line breaks inside quotes, lines are shuffled
+to be put together again.
 
 The rules are those of `peneira.sources.csv_files`, but lines must end in LF or CRLF to be divisible.
 """
@@ -85,14 +85,11 @@ def read_large_csv(
     def lines_of(sources: Sequence[str]) -> DataFrame:
         return _decoded(with_format(_scan(spark, sources))).select(*_BLOCK, "delimiter", "text")
 
-    records = _with_serial(_split(lines_of(paths)))
-    blocks = _count_blocks(records)
-    numbered = _number(records, blocks)
+    numbered, blocks = _number(_with_serial(_split(lines_of(paths))))
     unreadable = blocks.where("is_broken").select("source").distinct()
     if sources := [literal_path(unquote(row.source)) for row in unreadable.collect()]:
-        records = materialize(_stitch(lines_of(sources)), "stitched")
-        blocks = _count_blocks(records)
-        numbered = numbered.unionByName(_number(records, blocks))
+        stitched, blocks = _number(_stitch(lines_of(sources)))
+        numbered = numbered.unionByName(stitched)
         unreadable = unreadable.join(blocks.where(~F.col("is_broken")), "source", "left_anti")
     problems = unreadable.withColumn("problem", F.lit(BROKEN_QUOTE))
     return with_format(numbered.unionByName(problems, allowMissingColumns=True))
@@ -117,12 +114,16 @@ def _split(texts: DataFrame) -> DataFrame:
     return texts.select("*", F.posexplode(pieces).alias("piece", "record")).drop("text")
 
 
-def _count_blocks(records: DataFrame) -> DataFrame:
-    """Per block, what turns a `serial` into a row number, and whether its file `is_broken`."""
+def _number(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numbered records of all sound files, and for every block whether its file `is_broken`.
+
+    The records are stored first. A second scan might divide the files differently, since block
+    sizes depend on how many executors are alive.
+    """
+    is_sound = delimited.is_well_formed(F.col("record"), F.col("delimiter"))
+    records = materialize(records.select(*_BLOCK, "serial", "record", "delimiter", is_sound.alias("sound")), "records")
     counted = records.groupBy(*_BLOCK).agg(
-        F.min("serial").alias("first_serial"),
-        F.count("*").alias("n_records"),
-        F.bool_and(delimited.is_well_formed(F.col("record"), F.col("delimiter"))).alias("is_sound"),
+        F.min("serial").alias("first_serial"), F.count("*").alias("n_records"), F.bool_and("sound").alias("sound")
     )
     file = Window.partitionBy("source")
     before = F.sum("n_records").over(file.orderBy("block")) - F.col("n_records")
@@ -130,13 +131,10 @@ def _count_blocks(records: DataFrame) -> DataFrame:
         *_BLOCK,
         (before - F.col("first_serial") + HEADER_ROW).alias("shift"),
         (F.sum("n_records").over(file) - 1).alias("n_rows"),
-        (~F.bool_and("is_sound").over(file)).alias("is_broken"),
+        (~F.bool_and("sound").over(file)).alias("is_broken"),
     )
-    return materialize(blocks, "blocks")
-
-
-def _number(records: DataFrame, blocks: DataFrame) -> DataFrame:
-    return (
+    blocks = materialize(blocks, "blocks")
+    numbered = (
         attach(records, blocks.where(~F.col("is_broken")), _BLOCK, "serial")
         .withColumn("fields", delimited.split_fields(F.col("record"), F.col("delimiter")))
         .select(
@@ -147,6 +145,7 @@ def _number(records: DataFrame, blocks: DataFrame) -> DataFrame:
             F.size("fields").alias("n_columns"),
         )
     )
+    return numbered, blocks
 
 
 def _follow_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:

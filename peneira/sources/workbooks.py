@@ -9,7 +9,6 @@ import posixpath
 import re
 import sys
 import zipfile
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from itertools import islice
@@ -41,8 +40,6 @@ _RESULT_FIELDS = [
     pa.field("n_columns", pa.int32()),
     pa.field("problem", pa.string()),
 ]
-# What a damaged, encrypted or foreign file raises while it is unpacked and parsed.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
@@ -138,7 +135,8 @@ def read_worksheet(data: bytes, sheet_name: str | None = None) -> list[dict[int,
 def _result_rows(data: bytes, sheet_name: str | None) -> Iterator[tuple]:
     try:
         rows = read_worksheet(data, sheet_name)
-    except _DAMAGE as error:
+    except Exception as error:
+        # Damaged bytes surface as almost any exception of the zip, compression and XML libraries.
         yield None, None, None, None, f"not a readable workbook: {error!r}"
         return
     if not rows:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from peneira.sinks.stored_table import BatchId
+from peneira.sinks.stored_table import BatchId, StoredTable
 from peneira.workspace import scratch_space
 
 
@@ -31,3 +31,13 @@ def for_each_batch(
             handle(batch, BatchId(query_id or checkpoint, number))
 
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(run), checkpoint, every)
+
+
+def upsert_changes(totals: DataFrame, table: StoredTable, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Keep `table` equal to a streaming aggregate. A replayed batch upserts the same totals again."""
+
+    def store(changed: DataFrame, _: BatchId) -> None:
+        table.upsert(changed)
+        table.compact_if_fragmented()
+
+    return for_each_batch(totals, store, checkpoint, every, "update")

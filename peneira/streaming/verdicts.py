@@ -14,7 +14,7 @@ from peneira.operators.conversion import FAILURE_SUFFIX, convert_table
 from peneira.operators.versions import VERSION_KEY
 from peneira.options import DEFAULT_THRESHOLDS, Thresholds
 from peneira.sinks.stored_table import StoredTable
-from peneira.streaming.batches import for_each_batch
+from peneira.streaming.batches import upsert_changes
 
 VERDICT_SCHEMA = """file_path string, modified_at timestamp_ntz, col_name string, n_values bigint, n_bad bigint,
     verdict string"""
@@ -67,5 +67,4 @@ def keep_verdicts(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> StreamingQuery:
     """After each batch, store the `running_verdicts` that it changed in a table keyed by version."""
-    graded = running_verdicts(lines, schema, thresholds)
-    return for_each_batch(graded, lambda changed, _: verdicts.upsert(changed), checkpoint, every, "update")
+    return upsert_changes(running_verdicts(lines, schema, thresholds), verdicts, checkpoint, every)

@@ -15,7 +15,8 @@ def load_announced(loader: Loader, events: DataFrame) -> None:
     The control table decides what is still to do, so repeated, late and replayed events are harmless.
     """
     control = loader.control()
-    announced = loader.source.listing().join(announcements(events), VERSION_KEY, "left_semi")
+    saves = announcements(events).select(*VERSION_KEY).distinct()
+    announced = loader.source.listing().join(saves, VERSION_KEY, "left_semi")
     loader.load(not_superseded(not_yet_loaded(newest_versions(announced), control), control), tried_by="watch")
 
 

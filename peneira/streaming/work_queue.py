@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from peneira.operators.versions import VERSION_KEY, supported
 from peneira.sinks.stored_table import StoredTable
-from peneira.streaming.batches import for_each_batch
+from peneira.streaming.batches import upsert_changes
 
 QUEUE_SCHEMA = """file_path string, modified_at timestamp_ntz, n_events bigint, first_observed timestamp_ntz,
     last_observed timestamp_ntz, was_created boolean"""
@@ -35,4 +35,4 @@ def keep_work_queue(events: DataFrame, queue: StoredTable, checkpoint: str, ever
             F.bool_or(F.col("event_kind") == "created").alias("was_created"),
         )
     )
-    return for_each_batch(work, lambda changed, _: queue.upsert(changed), checkpoint, every, "update")
+    return upsert_changes(work, queue, checkpoint, every)

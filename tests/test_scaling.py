@@ -52,7 +52,7 @@ def test_facts_are_broadcast_only_within_the_limit(spark):
 
 def test_typing_gives_the_same_when_nothing_fits_a_broadcast(without_broadcast, awkward_dir):
     typed = conversions.type_sheets(without_broadcast, awkward_dir)
-    assert "join_slice" in plan_of(typed)
+    assert "#slice" in plan_of(typed)
     assert_same_rows(typed, sheet_queries.type_sheets(DataFolder(awkward_dir)))
 
 

@@ -7,10 +7,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from peneira.functions import dates, identifiers, numbers, paths, text
+from peneira.functions import dates, identifiers, numbers, text
 from peneira.functions.fields import derive
 from peneira.functions.headers import column_names
 from peneira.operators.number_parsing import CLASSIFYING_FIELDS, PARSING_FIELDS
+from peneira.operators.schemas import with_target_table
 from tests.brute_force import values
 from tests.comparison import assert_same_rows, rows_of
 from tests.frames import apply, frame
@@ -21,6 +22,11 @@ def test_strip_removes_exactly_unicode_white_space(spark):
     assert apply(spark, text.strip, texts) == {each: values.strip(each) for each in texts}
 
 
+def test_lower_case_follows_unicode(spark):
+    texts = [*map(chr, range(0x250)), "AÇÃO", "ΟΔΟΣ Á"]
+    assert apply(spark, text.lower_case, texts) == {each: each.lower() for each in texts}
+
+
 def test_placeholders_and_zero_width_spaces_are_content(spark):
     expected = {None: False, "": False, " \t\xa0": False, "-": True, "nan": True, "\N{ZERO WIDTH SPACE}": True}
     assert apply(spark, text.has_content, expected) == expected
@@ -109,4 +115,5 @@ def test_the_table_is_named_after_the_folder(spark):
         "Solto 1.5.csv": "t_solto_1_5",
         "a//sem-ponto": "t_sem_ponto",
     }
-    assert apply(spark, paths.target_table, expected) == expected
+    files = frame(spark, "file_path string", [(path,) for path in expected])
+    assert dict(rows_of(with_target_table(files))) == expected
