@@ -3,6 +3,7 @@
 import argparse
 import logging
 import os
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +61,13 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """load a folder, and go on loading whatever changes in it"""
-    every = f"{options.every} seconds"
-    watch_by_polling(_loader(spark, options), new_folder(spark, "ticks"), every).awaitTermination()
+    query = watch_by_polling(_loader(spark, options), new_folder(spark, "ticks"), f"{options.every} seconds")
+    try:
+        # Sleeping here rather than waiting in the JVM lets Ctrl-C end the watch cleanly.
+        while not query.awaitTermination(0.001):
+            time.sleep(1)
+    except KeyboardInterrupt:
+        query.stop()
 
 
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -130,4 +136,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("peneira").setLevel(logging.INFO)
-    options.run(build_session(), options)
+    try:
+        options.run(build_session(), options)
+    except NotADirectoryError as error:
+        raise SystemExit(str(error)) from error

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 # Generated methods of about this many function calls are small enough to be compiled quickly.
 _CALLS_PER_STEP = 40
+STEP_COLUMN = "#step"
 
 
 class Record:
@@ -80,12 +81,12 @@ def derive(frame: DataFrame, *groups: Fields) -> DataFrame:
 
 
 def next_step(frame: DataFrame) -> DataFrame:
-    """The same rows and a dummy column, with all that follows in a new generated method.
+    """The same rows and the dummy `STEP_COLUMN`, with all that follows in a new generated method.
 
     Spark fuses a chain of projections into one method, and the JVM never compiles a method of over
     8,000 bytes, which makes it several times slower. A generator starts a new one.
     """
-    return frame.withColumn("#step", F.explode(F.array(F.lit(True))))
+    return frame.withColumn(STEP_COLUMN, F.explode(F.array(F.lit(True))))
 
 
 def derive_in_steps(frame: DataFrame, *groups: Fields | tuple[str, Fields]) -> DataFrame:
@@ -100,4 +101,4 @@ def derive_in_steps(frame: DataFrame, *groups: Fields | tuple[str, Fields]) -> D
             columns[name] = built.column
             n_calls += built.n_calls
         frame = frame.withColumns(columns)
-    return frame.drop("#step")
+    return frame.drop(STEP_COLUMN)

@@ -109,8 +109,8 @@ def magnitude(text: Column, shape: Column, convention: Column) -> Column:
     return (
         F.when(shape == Shape.INTEGER_PLAIN, shortest(text))
         .when(shape == Shape.DECIMAL_COMMA, F.replace(ungrouped, F.lit(","), F.lit(".")))
-        .when((shape == Shape.MULTI_DOT_GROUPED) | (is_ambiguous & (convention == "BR")), ungrouped)
-        .when((shape == Shape.SINGLE_DOT_OTHER_DIGITS) | (is_ambiguous & (convention == "ISO")), text)
+        .when((shape == Shape.MULTI_DOT_GROUPED) | (is_ambiguous & convention.isin("BR")), ungrouped)
+        .when((shape == Shape.SINGLE_DOT_OTHER_DIGITS) | (is_ambiguous & convention.isin("ISO")), text)
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peneira.functions import types
-from peneira.functions.fields import Fields, Record, as_column, derive
+from peneira.functions.fields import STEP_COLUMN, Fields, Record, as_column, derive, next_step
 from peneira.workspace import materialize
 
 LOCK_KEY = ["target_table", "col_name"]
@@ -42,7 +42,7 @@ _WIDENING: Fields = {
 def widen_by_registry(columns: DataFrame, offered: str, registry: DataFrame) -> DataFrame:
     """Add `registered`, the shared type of `col_name`, and `widened`, which holds `offered` too."""
     paired = columns.withColumn("offered", F.col(offered)).join(registry_types(registry), "col_name", "left")
-    return derive(paired, _WIDENING).drop("offered", "extent")
+    return derive(next_step(paired), _WIDENING).drop("offered", "extent", STEP_COLUMN)
 
 
 def widest_types(frame: DataFrame, keys: list[str], member: str, *others: Column) -> DataFrame:

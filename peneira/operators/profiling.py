@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peneira.functions import identifiers
-from peneira.functions.fields import Fields, derive
+from peneira.functions.fields import Fields, derive, next_step
 from peneira.functions.text import content, digits_of
 from peneira.functions.verdicts import share
 from peneira.operators import findings, measures
@@ -88,7 +88,9 @@ def estimate_distinct(table: DataFrame, columns: Sequence[str], period: str, ove
 
     Only HyperLogLog sketches are shuffled, and the overall one is the union of the periods'.
     """
-    values = table.select(period, *(content(table[name]).alias(name) for name in columns))
+    values = table.select(period, *columns)
+    for name in columns:
+        values = next_step(values).withColumn(name, content(F.col(name)))
     summaries = (
         F.struct(
             F.lit(name).alias("col_name"),

@@ -66,15 +66,15 @@ def grade_sheets(sheets: DataFrame, graded_columns: DataFrame) -> DataFrame:
 
 
 def outgrown_types(converted: DataFrame) -> DataFrame:
-    """Per sheet and column, the well-formed values that failed only for their size, and that size."""
-    too_long = F.col("failure") == "too_long"
-    lost = keep_computed(converted, too_long | (F.isnotnull("failure") & F.isnotnull("magnitude")))
-    number = F.col("number")
+    """Per table and column, the well-formed values that failed only for their size, and that size."""
+    too_long, number = F.col("failure") == "too_long", F.col("number")
     return (
-        lost.withColumn("number", numbers.shortest(F.col("magnitude")))
-        .groupBy("sheet_id", "col_name", "type_name")
+        keep_computed(converted, too_long | (F.isnotnull("failure") & F.isnotnull("magnitude")))
+        .withColumn("number", numbers.shortest(F.col("magnitude")))
+        .groupBy("target_table", "col_name", "type_name")
         .agg(
             F.count("*").alias("n_lost"),
+            F.count_distinct("sheet_id").alias("n_sheets"),
             F.max(numbers.integer_digits(number)).alias("max_integer_digits"),
             F.max(numbers.fraction_digits(number)).alias("max_scale"),
             F.max(F.when(too_long, F.length("value"))).alias("max_length"),

@@ -33,7 +33,7 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
         return frame
     cores, size = frame.sparkSession.sparkContext.defaultParallelism, planned_bytes(frame)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or 2 * (size // _SMALLEST_SCAN_SPLIT) >= tasks or len(frame.inputFiles()) >= tasks:
+    if tasks < 2 or 2 * (size // _SMALLEST_SCAN_SPLIT) >= tasks:
         return frame
     return frame.repartition(tasks, *keys)
 

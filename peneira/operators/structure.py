@@ -4,14 +4,16 @@
 `cells`, whose element i belongs to header i. Rows may be shorter or longer than their header.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peneira.functions.fields import Fields, Record, as_column, derive
 from peneira.functions.headers import column_names
-from peneira.functions.text import WHITE_SPACE_CLASS, has_content
+from peneira.functions.text import WHITE_SPACE_CLASS, first_match, has_content
 from peneira.operators.cells import listed_cells, only_values, sheet_cells, spread_rows
 from peneira.operators.measures import VALUES, Measures, count, tally
 from peneira.operators.scaling import attach
@@ -26,15 +28,19 @@ def is_summary_label(cell: Column) -> Column:
     return ~starts_with_figure & cell.rlike(f"^{WHITE_SPACE_CLASS}*+(?i:{'|'.join(SUMMARY_LABELS)})")
 
 
-def _first_position(cells: Column, test) -> Column:
-    """The 0-based position of the first cell that passes, or -1."""
-    return F.array_position(F.transform(cells, test), True).cast("int") - 1
+def _first_position(cells: Column, test: Callable[[Column], Column], stop_early: Column) -> Column:
+    """The 0-based position of the first cell that passes, or -1.
+
+    Searching an array is slow, so the first cells are tried one by one, and they settle most rows.
+    """
+    opening = first_match((test(F.get(cells, pos)), pos) for pos in range(LABEL_COLUMNS))
+    return opening.when(stop_early, -1).otherwise(F.array_position(F.transform(cells, test), True).cast("int") - 1)
 
 
-def _opening_cells(row: Record) -> Column:
-    """The cells in which a label could count: the first three if these are filled, else all."""
-    opening = F.slice(row.cells, 1, LABEL_COLUMNS)
-    return F.when(F.forall(opening, has_content), opening).otherwise(row.cells)
+def _first_label(row: Record) -> Column:
+    """A label behind three filled cells can never count."""
+    opens_filled = reduce(and_, (has_content(F.get(row.cells, pos)) for pos in range(LABEL_COLUMNS)))
+    return _first_position(row.cells, is_summary_label, opens_filled)
 
 
 def _label_position(row: Record) -> Column:
@@ -44,9 +50,8 @@ def _label_position(row: Record) -> Column:
 
 _NAMES: Fields = {"col_names": lambda sheet: column_names(sheet.headers)}
 _ROW_MARKS: Fields = {
-    "opening": _opening_cells,
-    "first_filled": lambda row: _first_position(row.opening, has_content),
-    "first_label": lambda row: _first_position(row.opening, is_summary_label),
+    "first_filled": lambda row: _first_position(row.cells, has_content, F.lit(False)),
+    "first_label": _first_label,
 }
 # Counts each row that has content once, at its first filled cell.
 _ROWS = Measures({}, {"n_row_starts": count(lambda cell: cell.pos == cell.first_filled)})

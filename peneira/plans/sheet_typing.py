@@ -6,14 +6,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peneira.functions.conversion import can_fail
-from peneira.functions.types import ColumnType, type_struct
+from peneira.functions.conversion import FILE_RULES, can_fail
+from peneira.functions.fields import derive
+from peneira.functions.types import NUMBER_TYPES, ColumnType, type_struct
 from peneira.operators import quality, structure
 from peneira.operators.cells import listed_cells, spread_rows
 from peneira.operators.conversion import column_rules, convert_cells, convert_rows
+from peneira.operators.findings import reading_fields
 from peneira.operators.inference import infer_types, infer_types_at_once
-from peneira.operators.locking import LOCK_KEY, Replay, replay_in_order, resolve_types
-from peneira.operators.measures import TYPE_EVIDENCE, VALUES, Measures
+from peneira.operators.locking import LOCK_KEY, Replay, lock_types, replay_in_order, resolve_types
+from peneira.operators.measures import READING, TYPE_EVIDENCE, VALUES, Measures
 from peneira.operators.profiling import profile_columns
 from peneira.operators.scaling import keep_computed
 from peneira.operators.schemas import with_target_table
@@ -75,14 +77,16 @@ class SheetTyping:
         cells = listed_cells(structure.kept_rows(spread_rows(self.rows), layouts))
         return profile_columns(cells, ["sheet_id", "col_name"], "row_no")
 
-    def tallies(self, measures: Measures) -> DataFrame:
-        """The kept columns of the sheets that have rows left, with their `target_table`."""
-        return structure.kept_columns(with_target_table(self.sheets), self.rows, measures).where("n_kept_rows > 0")
+    def readings(self) -> DataFrame:
+        """The kept columns with just enough to convert them to known types; far cheaper than `inferred`."""
+        tallies = self._tallies(READING)
+        described = [name for name in tallies.columns if name not in READING.tallies]
+        return derive(tallies, reading_fields(self.thresholds)).select(*described, "n_values", *FILE_RULES)
 
     @cached_property
     def inferred(self) -> DataFrame:
         """One row per kept column of each sheet with rows left, typed by its own values alone."""
-        return infer_types(self.tallies(TYPE_EVIDENCE), ["sheet_id", "pos"], self._cells_of, self.thresholds)
+        return infer_types(self._tallies(TYPE_EVIDENCE), ["sheet_id", "pos"], self._cells_of, self.thresholds)
 
     def decisions(self) -> DataFrame:
         """`inferred` with the type that each column is `loaded` as. Sheets do not affect each other."""
@@ -91,14 +95,14 @@ class SheetTyping:
     def replay(self, columns: DataFrame | None = None) -> Replay:
         """The locks and registry that loading the sheets in time order leaves.
 
-        A caller that has already stored some `tallies` passes them as `columns`, to save a scan.
+        A caller that has already stored the `readings` passes them as `columns`, to save a scan.
         """
-        columns = materialize(self.tallies(VALUES), "columns") if columns is None else columns
+        columns = materialize(self._tallies(VALUES), "columns") if columns is None else columns
         return replay_in_order(columns, self._infer_locks, *self._stored_types())
 
     def values(self) -> DataFrame:
         """One row per kept non-blank cell, with its `typed_value` as text or the kind of `failure`."""
-        return self.convert(self.decisions()).select(
+        return self._convert(self.decisions()).select(
             "sheet_id", "row_no", "col_name", "type_name", "typed_value", "failure"
         )
 
@@ -111,11 +115,6 @@ class SheetTyping:
         columns = sorted(decisions.select("slot", "col_name", "loaded").collect())
         return rows.selectExpr("row_no", *(typed_column(slot, name, ColumnType(*kind)) for slot, name, kind in columns))
 
-    def convert(self, decisions: DataFrame) -> DataFrame:
-        """The converted cells of some rows of `decisions`, with all intermediate fields."""
-        layouts = structure.sheet_layouts(decisions, "col_name", *column_rules("loaded"))
-        return convert_cells(structure.kept_values(spread_rows(self.rows), layouts))
-
     def issues(self) -> DataFrame:
         """Every value that fails, as written and with its original row number."""
         return self._issues_of(self.decisions())
@@ -129,9 +128,23 @@ class SheetTyping:
     def sheet_verdicts(self) -> DataFrame:
         return quality.grade_sheets(self.sheets.select("sheet_id"), self.column_verdicts)
 
+    def outgrown_locks(self) -> DataFrame:
+        """The locks that are too narrow for well-formed values, and the sizes of the values lost."""
+        locks = lock_types(self._stored_types()[0]).withColumnRenamed("lock", "loaded")
+        sized = self.readings().join(locks.where(F.col("loaded.type_name").isin(*NUMBER_TYPES, "VARCHAR")), LOCK_KEY)
+        return quality.outgrown_types(self._convert(sized, "target_table"))
+
+    def _tallies(self, measures: Measures) -> DataFrame:
+        """The kept columns of the sheets that have rows left, with their `target_table`."""
+        return structure.kept_columns(with_target_table(self.sheets), self.rows, measures).where("n_kept_rows > 0")
+
+    def _convert(self, decisions: DataFrame, *of_sheet: str) -> DataFrame:
+        layouts = structure.sheet_layouts(decisions, "col_name", *column_rules("loaded"), of_sheet=of_sheet)
+        return convert_cells(structure.kept_values(spread_rows(self.rows), layouts))
+
     def _issues_of(self, decisions: DataFrame) -> DataFrame:
         fallible = keep_computed(decisions, can_fail(F.col("loaded")))
-        return keep_computed(self.convert(fallible), F.isnotnull("failure")).select(
+        return keep_computed(self._convert(fallible), F.isnotnull("failure")).select(
             "sheet_id",
             "row_no",
             "col_name",

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peneira.functions.types import NUMBER_TYPES, ddl_type
+from peneira.functions.types import ddl_type
 from peneira.operators import quality
 from peneira.operators.conversion import FAILURE_SUFFIX, convert_table
-from peneira.operators.scaling import keep_computed
-from peneira.operators.schemas import with_target_table
 from peneira.queries.common import invoice_types, new_table, published, sheet_typing
 from peneira.sources.tables import read_table
 
@@ -98,16 +96,4 @@ def column_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_outgrown_locks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locks that are too narrow for well-formed values, and the sizes that would hold them."""
-    typing = sheet_typing(spark, data_dir)
-    has_size = F.col("loaded.type_name").isin(*NUMBER_TYPES, "VARCHAR")
-    sized_locks = keep_computed(typing.decisions(), (F.col("type_source") == "lock") & has_size)
-    return (
-        quality.outgrown_types(typing.convert(sized_locks))
-        .join(with_target_table(typing.sheets), "sheet_id")
-        .groupBy("target_table", "col_name", "type_name")
-        .agg(
-            F.sum("n_lost").alias("n_lost"),
-            F.count("*").alias("n_sheets"),
-            *(F.max(size).alias(size) for size in ("max_integer_digits", "max_scale", "max_length")),
-        )
-    )
+    return sheet_typing(spark, data_dir).outgrown_locks()

@@ -79,6 +79,11 @@ class Folder:
     large_file_bytes: int = 32 << 20
     settle_seconds: float = 1.0
 
+    def __post_init__(self) -> None:
+        store, base = fs.FileSystem.from_uri(self.root)
+        if store.get_file_info(base).type != fs.FileType.Directory:
+            raise NotADirectoryError(f"{self.root} is not a folder")
+
     def listing(self) -> DataFrame:
         """Every settled file with its `size_bytes`. The tree is listed level by level, in parallel."""
         list_folders = partial(_list_folders, self.root)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from peneira.operators.versions import VERSION_KEY, newest_versions, not_superseded, not_yet_loaded
+from peneira.operators.versions import VERSION_KEY, newest_versions, not_superseded, not_yet_loaded, supported
 from peneira.plans.folder_load import Loader
 from peneira.streaming.batches import for_each_batch
 from peneira.streaming.work_queue import announcements
@@ -33,10 +33,17 @@ def watch_events(
     return for_each_batch(events, lambda batch, _: load_announced(loader, batch), checkpoint, every)
 
 
+def load_untried(loader: Loader) -> None:
+    """Load the files that are new or changed, leaving those alone that have failed as they are."""
+    newest = newest_versions(supported(loader.source.listing()))
+    loader.load(newest.join(loader.control(), VERSION_KEY, "left_anti"), tried_by="watch")
+
+
 def watch_by_polling(loader: Loader, checkpoint: str, every: str) -> StreamingQuery:
-    """Scan the source again and again, for stores that send no events.
+    """Scan once, then look for changes again and again. This is for stores that send no events.
 
     Spark's own file stream would not do: it never reports a path a second time when it is modified.
     """
+    loader.scan()
     ticks = loader.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return for_each_batch(ticks, lambda *_: loader.scan(), checkpoint, every)
+    return for_each_batch(ticks, lambda *_: load_untried(loader), checkpoint, every)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from peneira.filesystem import OwnedFolder
 
 MAX_CONCURRENT_JOBS = 16
+# Small row groups let later scans divide what a single task has written.
+ROW_GROUP_BYTES = 4 << 20
 
 _open_scratch: ContextVar[str | None] = ContextVar("open_scratch", default=None)
 
@@ -58,7 +60,7 @@ def materialize(frame: DataFrame, label: str, partition_by: str | None = None) -
     """Write `frame` as Parquet and read it back: it is computed once, and its size becomes known."""
     spark = frame.sparkSession
     path = new_folder(spark, label)
-    frame.write.parquet(path, partitionBy=partition_by)
+    frame.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -1,7 +1,8 @@
 """The streaming jobs over several batches, with restarts and a replay of the last batch."""
 
 from functools import partial
-from threading import Semaphore
+from queue import Queue
+from types import SimpleNamespace
 
 import pytest
 
@@ -15,7 +16,7 @@ from peneira.streaming.type_registry import track_types
 from peneira.streaming.verdicts import keep_verdicts
 from peneira.streaming.watcher import watch_by_polling, watch_events
 from peneira.streaming.work_queue import keep_work_queue
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.frames import day, file_table, frame, sheets_and_rows
 
 
@@ -122,13 +123,17 @@ def test_watcher_catches_up_and_never_goes_back(spark, tmp_path):
     assert_same_rows(control, [("T/a.csv", day(2), "watch"), ("T/moved.csv", day(1), "scan")])
 
 
-def test_polling_scans_again_and_again(spark, tmp_path, monkeypatch):
-    scans = Semaphore(0)
-    loader = WarehouseLoader(FileTable(file_table(spark)), Warehouse(spark, str(tmp_path / "warehouse")))
-    monkeypatch.setattr(loader, "scan", scans.release)
+def test_polling_finds_changes_but_retries_a_failure_only_at_the_start(spark, tmp_path, monkeypatch):
+    source, tried = SimpleNamespace(listing=lambda: file_table(spark, *listed)), Queue()
+    listed = [("broken.csv", 1, None)]
+    control = frame(spark, "load_control", [(1, "broken.csv", None, None, day(1), None, "ERRO")])
+    loader = WarehouseLoader(source, Warehouse(spark, str(tmp_path / "warehouse")).adopt(control=control))
+    monkeypatch.setattr(loader, "write", lambda versions, _: tried.put(rows_of(versions.select("file_path"))))
     query = watch_by_polling(loader, str(tmp_path / "checkpoint"), "100 milliseconds")
     try:
-        assert all(scans.acquire(timeout=60) for _ in range(3))
+        assert tried.get(timeout=120) == [("broken.csv",)]
+        listed.append(("new.csv", 2, None))
+        assert tried.get(timeout=120) == [("new.csv",)]
     finally:
         query.stop()
 
