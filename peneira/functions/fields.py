@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Generated methods of about this many function calls are small enough to be compiled quickly.
-_CALLS_PER_STEP = 40
+CALLS_PER_STEP = 40
 STEP_COLUMN = "#step"
 
 
@@ -36,6 +36,8 @@ class Record:
 
 Field = Callable[[Record], Column]
 Fields = dict[str, Field]
+# Fields, or fields with a prefix for all the names that they read and write.
+Group = Fields | tuple[str, Fields]
 
 _named_column = lru_cache(maxsize=4096)(F.col)
 
@@ -58,7 +60,7 @@ def as_column(field: Field) -> Column:
     return _build(field, "").column
 
 
-def _levels(groups: Sequence[Fields | tuple[str, Fields]]) -> list[dict[str, _Built]]:
+def _levels(groups: Sequence[Group]) -> list[dict[str, _Built]]:
     """The fields in as few projections as their dependencies allow."""
     levels: dict[int, dict[str, _Built]] = defaultdict(dict)
     written_at: dict[str, int] = {}
@@ -73,7 +75,7 @@ def _levels(groups: Sequence[Fields | tuple[str, Fields]]) -> list[dict[str, _Bu
     return [levels[level] for level in sorted(levels)]
 
 
-def derive(frame: DataFrame, *groups: Fields) -> DataFrame:
+def derive(frame: DataFrame, *groups: Group) -> DataFrame:
     """Add the fields of `groups` as columns."""
     for level in _levels(groups):
         frame = frame.withColumns({name: built.column for name, built in level.items()})
@@ -89,13 +91,13 @@ def next_step(frame: DataFrame) -> DataFrame:
     return frame.withColumn(STEP_COLUMN, F.explode(F.array(F.lit(True))))
 
 
-def derive_in_steps(frame: DataFrame, *groups: Fields | tuple[str, Fields]) -> DataFrame:
-    """`derive` for long rules on many rows. A group may come with a prefix for all its names."""
-    n_calls = _CALLS_PER_STEP // 2
+def derive_in_steps(frame: DataFrame, *groups: Group, calls_per_step: int = CALLS_PER_STEP) -> DataFrame:
+    """`derive` for long rules on many rows."""
+    n_calls = calls_per_step // 2
     for level in _levels(groups):
         columns: dict[str, Column] = {}
         for name, built in level.items():
-            if n_calls + built.n_calls > _CALLS_PER_STEP:
+            if n_calls + built.n_calls > calls_per_step:
                 frame = next_step(frame.withColumns(columns) if columns else frame)
                 columns, n_calls = {}, 0
             columns[name] = built.column

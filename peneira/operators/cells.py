@@ -32,7 +32,7 @@ def sheet_cells(rows: DataFrame) -> DataFrame:
 def table_cells(table: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per line and named column of a wide table, as `raw` under `col_name`."""
     pairs = (F.struct(F.lit(name).alias("col_name"), table[name].alias("raw")) for name in columns)
-    return table.select(*ids, F.inline(F.array(*pairs)))
+    return table.select(*ids, F.inline(F.array(*pairs).cast("array<struct<col_name: string, raw: string>>")))
 
 
 def with_values(cells: DataFrame) -> DataFrame:

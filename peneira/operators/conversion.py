@@ -7,17 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peneira.functions.conversion import CONVERTERS, FILE_RULES, TYPE_RULES, Converter
-from peneira.functions.fields import Field, Fields, derive, derive_in_steps
+from peneira.functions.fields import CALLS_PER_STEP, Field, Fields, derive, derive_in_steps
 from peneira.functions.text import first_match, strip
 from peneira.functions.types import NUMBER_TYPES, TIME_TYPES, ColumnType
 from peneira.operators import findings, measures
 from peneira.operators.cells import listed_cells, only_values, table_cells
 from peneira.operators.regrouping import regroup
 from peneira.operators.scaling import attach
+from peneira.operators.versions import VERSION_KEY
 from peneira.options import DEFAULT_THRESHOLDS, Thresholds
 
 FAILURE_SUFFIX = "_failure"
 
+# With more columns, projections pass the hundred fields above which Spark splits their code by itself.
+_MOST_FUSED_COLUMNS = 25
 _ISSUE_SCHEMA = "col_name string, raw_value string, expected_type string, failure string"
 
 
@@ -73,32 +76,32 @@ def convert_rows(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
     return whole.select(*carried, F.col("values").alias("typed_values"), issues.alias("issues"))
 
 
+def _read_by_file(schema: Mapping[str, ColumnType]) -> list[str]:
+    return [name for name, kind in schema.items() if kind.type_name in NUMBER_TYPES + TIME_TYPES]
+
+
 def reading_rules(
-    table: DataFrame, columns: Sequence[str], file_key: Sequence[str], thresholds: Thresholds
+    table: DataFrame, schema: Mapping[str, ColumnType], thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Per file, the map `reading` from each of `columns` to its number convention and date format."""
-    cells = only_values(table_cells(table, file_key, columns))
-    tallies = measures.tally(cells, [*file_key, "col_name"], measures.READING)
+    """Per file version, the map `reading` from each number or date column to its convention and format."""
+    cells = only_values(table_cells(table, VERSION_KEY, _read_by_file(schema)))
+    tallies = measures.tally(cells, [*VERSION_KEY, "col_name"], measures.READING)
     by_name = F.map_from_entries(F.collect_list(F.struct("col_name", F.struct(*FILE_RULES))))
-    return derive(tallies, findings.reading_fields(thresholds)).groupBy(*file_key).agg(by_name.alias("reading"))
+    return derive(tallies, findings.reading_fields(thresholds)).groupBy(*VERSION_KEY).agg(by_name.alias("reading"))
 
 
 def convert_table(
-    table: DataFrame,
-    schema: Mapping[str, ColumnType],
-    file_key: Sequence[str] = ("file_path", "modified_at"),
-    row_id: str = "row_no",
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    table: DataFrame, schema: Mapping[str, ColumnType], thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Give the text columns named in `schema` their types. No bad value drops a line.
 
-    Number convention and date format are found per file, the lines equal in `file_key`. Each
-    column gets a companion ``<name>_failure``, and each line the array `issues`.
+    Numbers and dates are read by the `reading_rules` of each line's file version, which are worked
+    out here unless the lines already carry them. Each column gets a companion ``<name>_failure``, and
+    each line the array `issues`.
     """
-    lines = table
-    read_by_file = [name for name, kind in schema.items() if kind.type_name in NUMBER_TYPES + TIME_TYPES]
-    if read_by_file:
-        lines = attach(table, reading_rules(table, read_by_file, file_key, thresholds), file_key, row_id, "left")
+    lines, read_by_file = table, _read_by_file(schema)
+    if read_by_file and "reading" not in table.columns:
+        lines = attach(table, reading_rules(table, schema, thresholds), VERSION_KEY, "row_no", "left")
 
     prefixes = {name: f"#{index} " for index, name in enumerate(schema)}
     inputs = {}
@@ -108,12 +111,16 @@ def convert_table(
             known |= {rule: F.col("reading")[name][rule] for rule in FILE_RULES}
         inputs |= {prefix + rule: value for rule, value in known.items()}
     rules = ((prefix, _FIELDS_BY_TYPE[schema[name].type_name]) for name, prefix in prefixes.items())
-    lines = derive_in_steps(lines.withColumns(inputs), *rules)
+    if len(schema) > _MOST_FUSED_COLUMNS:
+        lines = derive(lines.withColumns(inputs), *rules)
+    else:
+        # With the types known, about half of each rule folds away.
+        lines = derive_in_steps(lines.withColumns(inputs), *rules, calls_per_step=2 * CALLS_PER_STEP)
 
     failures = {name: F.col(prefix + "failure") for name, prefix in prefixes.items()}
     issues = (_issue(F.lit(name), F.col(name), F.lit(schema[name].type_name), failures[name]) for name in schema)
     return lines.select(
-        *(name for name in table.columns if name not in schema),
+        *(name for name in table.columns if name not in (*schema, "reading")),
         *(F.col(prefixes[name] + "typed_value").cast(kind.spark_type).alias(name) for name, kind in schema.items()),
         *(failure.alias(name + FAILURE_SUFFIX) for name, failure in failures.items()),
         F.when(F.coalesce(*failures.values()).isNotNull(), F.array(*issues)).alias("issues"),

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peneira.workspace import materialize
 
-# A key with more rows than this is joined in several slices.
-ROWS_PER_SLICE = 500_000
-# Bounds the broadcast list of sliced keys. A key beyond it has under 0.01% of the rows.
-MAX_HOT_KEYS = 10_000
+# Spark's broadcast threshold is meant for compressed files; uncompressed facts may be this much larger.
+_USUAL_COMPRESSION = 4
+# An estimate also stems from compressed files, and repetitive data can unpack to this many times that.
+_WORST_COMPRESSION = 32
+# Hot keys are cut into slices of which this many fill an average shuffle partition.
+_SLICES_PER_PARTITION = 16
 
 _SMALLEST_SCAN_SPLIT = 4 << 20
 _BYTES_WORTH_A_TASK = 128 << 10
@@ -21,10 +23,9 @@ def planned_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether `frame` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return planned_bytes(frame) <= limit
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most uncompressed bytes to broadcast, going by ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _USUAL_COMPRESSION * spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
@@ -43,39 +44,35 @@ def attach(
 ) -> DataFrame:
     """Join to each row what is known about its file.
 
-    `facts` has one row per key, so it grows with the data. It is broadcast only if its size allows;
-    where the estimate is too high to tell, it is written out and measured. Beyond that size the
-    rows are shuffled, with the keys that have many rows sliced by `row_id`.
+    `facts` has one row per key, so it grows with the data. Unless it is plainly tiny, it is written
+    out uncompressed and measured. Within `broadcast_limit` it is broadcast; beyond, the rows are
+    shuffled, with the keys that have many rows sliced by `row_id`.
     """
-    if not fits_broadcast(facts):
-        facts = materialize(facts, "facts")
-        if not fits_broadcast(facts):
-            return sliced_join(rows, facts, keys, row_id, how)
-    return rows.join(F.broadcast(facts), list(keys), how)
+    limit = broadcast_limit(rows.sparkSession)
+    size = _WORST_COMPRESSION * planned_bytes(facts)
+    if size > limit > 0:
+        facts = materialize(facts, "facts", uncompressed=True)
+        size = planned_bytes(facts)
+    if size <= limit:
+        return rows.join(F.broadcast(facts), list(keys), how)
+    return sliced_join(rows, facts, keys, row_id, how)
 
 
 def sliced_join(
-    rows: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    row_id: Column | str,
-    how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], row_id: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left shuffle join in which no key sends much over `rows_per_slice` rows to a task.
+    """An inner or left shuffle join that spreads the rows of hot keys over all tasks.
 
-    Only the facts of hot keys are repeated, once per slice. The slice is a hash of `row_id` and not
-    random, so a task that is run again sends each row to the same place.
+    A key is hot if it has more rows than a slice, which is a fixed share of all rows. So the number of
+    hot keys, whose list is broadcast, is bounded by the number of slices. Only their facts are repeated.
+    A row's slice is a hash of `row_id` and not random, so a retried task sends it to the same place.
     """
-    keys = list(keys)
-    hot = (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("#slices"))
-        .where(F.col("#slices") > 1)
-        .orderBy(F.desc("#slices"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    spark, keys = rows.sparkSession, list(keys)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    slice_rows = rows.count() // (partitions * _SLICES_PER_PARTITION) + 1
+    hot = rows.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("#slices")).where(F.col("#slices") > 1)
     hot = F.broadcast(materialize(hot, "hot-keys"))
+
     n_slices = F.coalesce("#slices", F.lit(1))
     rows = rows.join(hot, keys, "left").withColumn("#slice", F.pmod(F.xxhash64(row_id), n_slices))
     facts = facts.join(hot, keys, "left").withColumn("#slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))

@@ -86,8 +86,10 @@ def kept_columns(sheets: DataFrame, rows: DataFrame, measures: Measures = VALUES
     """
     measures = VALUES | measures
     cells = only_values(sheet_cells(derive(spread_rows(rows), _ROW_MARKS)))
+    part = ["sheet_id", "pos", "first_label"]
     parts = (
-        tally(cells, ["sheet_id", "pos", "first_label"], measures | _ROWS)
+        tally(cells, part, measures | _ROWS)
+        .select(*part, "n_row_starts", F.struct(*measures.tallies).alias("tallies"))
         .join(with_column_names(sheets).drop("headers"), "sheet_id")
         .where(F.col("pos") < F.size("col_names"))
         .withColumn("col_name", F.get("col_names", "pos"))
@@ -101,12 +103,15 @@ def kept_columns(sheets: DataFrame, rows: DataFrame, measures: Measures = VALUES
     def n_rows(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n_row_starts")).otherwise(0)).over(sheet)
 
+    def merged(name: str) -> Column:
+        return measures.tallies[name].merge(F.expr(f"if(is_kept, tallies.{name}, null)")).alias(name)
+
     return (
         parts.withColumn("label_pos", F.when(is_label_column, F.col("pos")))
         .withColumn("label_positions", F.sort_array(F.collect_set("label_pos").over(sheet)))
         .withColumns({"is_kept": ~is_summary, "n_kept_rows": n_rows(~is_summary), "n_summary_rows": n_rows(is_summary)})
         .groupBy(*sheets.drop("headers").columns, "pos", "col_name", "label_positions", "n_kept_rows", "n_summary_rows")
-        .agg(*(each.merge(F.expr(f"if(is_kept, {name}, null)")).alias(name) for name, each in measures.tallies.items()))
+        .agg(*map(merged, measures.tallies))
         .fillna({"n_values": 0})
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from peneira.functions.paths import file_name
 from peneira.functions.types import ColumnType
-from peneira.operators.conversion import FAILURE_SUFFIX, convert_table
+from peneira.operators.conversion import FAILURE_SUFFIX, convert_table, reading_rules
 from peneira.operators.lineage import with_lineage
 from peneira.operators.quality import anomalies_of_rows
 from peneira.operators.versions import LOADED, VERSION_KEY, lines_of, newest_times
@@ -36,8 +36,9 @@ def load_report(
     table = warehouse.table(table_name)
     with scratch_space(warehouse.spark):
         follow_locks(table, schema)
-        newest = lines_of(lines, with_lineage(newest_times(lines), unit_codes))
-        typed = convert_table(newest, schema, thresholds=thresholds).drop(*(name + FAILURE_SUFFIX for name in schema))
+        versions = with_lineage(newest_times(lines), unit_codes)
+        versions = versions.join(reading_rules(lines, schema, thresholds), VERSION_KEY, "left")
+        typed = convert_table(lines_of(lines, versions), schema).drop(*(name + FAILURE_SUFFIX for name in schema))
         written = table.upsert(typed, unlisted=["modified_at", "issues"])
         files = written.groupBy(*VERSION_KEY).agg(F.count("*").alias("rows_loaded"))
         warehouse.anomalies.delete_and_append(files, anomalies_of_rows(written))

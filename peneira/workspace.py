@@ -56,11 +56,14 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(frame: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, label: str, partition_by: str | None = None, uncompressed: bool = False) -> DataFrame:
     """Write `frame` as Parquet and read it back: it is computed once, and its size becomes known."""
     spark = frame.sparkSession
     path = new_folder(spark, label)
-    frame.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
+    writer = frame.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    if uncompressed:
+        writer = writer.option("compression", "none").option("parquet.enable.dictionary", False)
+    writer.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -37,7 +37,7 @@ def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(without_broadcast):
     key = F.when(F.col("id") >= 15_000, F.col("id") % 500).otherwise(0)
     rows = without_broadcast.range(30_000).withColumn("key", key)
     facts = without_broadcast.range(400).select(F.col("id").alias("key"), (F.col("id") * 2).alias("fact"))
-    joined = sliced_join(rows, facts, ["key"], "id", "left", rows_per_slice=100)
+    joined = sliced_join(rows, facts, ["key"], "id", "left")
     assert_same_rows(joined, [(key, n, key * 2 if key < 400 else None) for n, key in rows_of(rows)])
     assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 30_000 / 8
 
@@ -50,6 +50,12 @@ def test_facts_are_broadcast_only_within_the_limit(spark):
     assert "SortMergeJoin" in plan_of(attach(rows, facts, ["id"], "n", "left"))
 
 
+def test_facts_that_compress_well_are_judged_by_their_real_size(spark):
+    facts = spark.range(5000).withColumn("fact", F.repeat((F.col("id") % 2).cast("string"), 20_000))
+    facts = facts.join(spark.range(5000), "id")
+    assert "SortMergeJoin" in plan_of(attach(spark.range(10).withColumn("n", F.col("id")), facts, ["id"], "n", "left"))
+
+
 def test_typing_gives_the_same_when_nothing_fits_a_broadcast(without_broadcast, awkward_dir):
     typed = conversions.type_sheets(without_broadcast, awkward_dir)
     assert "#slice" in plan_of(typed)
