@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from peneira.functions.fields import Fields, Record
 from peneira.functions.text import WHITE_SPACE_CLASS, lower_case, strip
 
 # Followed by its position, the name of a column whose header says nothing.
@@ -28,7 +29,16 @@ def _append_unique(taken: Column, name: Column) -> Column:
     return F.concat(taken, F.array(unique))
 
 
-def column_names(headers: Column) -> Column:
-    """The cleaned names of an array of headers. A repeat gets the first free suffix _2, _3, ..."""
-    names = F.transform(F.transform(F.transform(headers, strip), _clean_name), _or_nameless)
-    return F.aggregate(names, F.array().cast("array<string>"), _append_unique)
+def _unique_names(sheet: Record) -> Column:
+    """From left to right, a name that is already taken gets the first free suffix _2, _3 and so on."""
+    names = sheet.cleaned_headers
+    suffixed = F.aggregate(names, F.array().cast("array<string>"), _append_unique)
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), names).otherwise(suffixed)
+
+
+# From the array `headers`.
+NAMING_FIELDS: Fields = {
+    "stripped_headers": lambda sheet: F.transform(sheet.headers, strip),
+    "cleaned_headers": lambda sheet: F.transform(F.transform(sheet.stripped_headers, _clean_name), _or_nameless),
+    "col_names": _unique_names,
+}

@@ -14,8 +14,10 @@ _WORST_COMPRESSION = 32
 # Hot keys are cut into slices of which this many fill an average shuffle partition.
 _SLICES_PER_PARTITION = 16
 
+MAX_IDS_IN_FILTER = 1000
+
 _SMALLEST_SCAN_SPLIT = 4 << 20
-_BYTES_WORTH_A_TASK = 128 << 10
+_BYTES_WORTH_A_TASK = 320 << 10
 
 
 def planned_bytes(frame: DataFrame) -> int:
@@ -34,9 +36,8 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
         return frame
     cores, size = frame.sparkSession.sparkContext.defaultParallelism, planned_bytes(frame)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or 2 * (size // _SMALLEST_SCAN_SPLIT) >= tasks:
-        return frame
-    return frame.repartition(tasks, *keys)
+    scan_tasks = max(1, size // _SMALLEST_SCAN_SPLIT)
+    return frame.repartition(tasks, *keys) if tasks > 2 * scan_tasks else frame
 
 
 def attach(
@@ -79,6 +80,17 @@ def sliced_join(
     return rows.drop("#slices").join(facts.drop("#slices"), [*keys, "#slice"], how).drop("#slice")
 
 
+def narrow_scan(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A part of `frame` that has all rows whose integer `key` is in `wanted`, for a join to follow.
+
+    A join cannot skip Parquet row groups, but a filter can: it names a few ids, or the range of many.
+    """
+    ids = [str(row[0]) for row in wanted.select(key).take(MAX_IDS_IN_FILTER + 1)]
+    if len(ids) <= MAX_IDS_IN_FILTER:
+        return frame.where(f"{key} IN ({', '.join(set(ids)) or 'NULL'})")
+    return frame.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+
+
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 in `rank`.
 
@@ -95,4 +107,4 @@ def keep_computed(frame: DataFrame, condition: Column) -> DataFrame:
     Spark pushes a filter below projections by copying their expressions into it, so the whole
     derivation would run again at every use. It leaves a generator where it is.
     """
-    return frame.withColumn("is_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("is_kept")
+    return frame.withColumn("#kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("#kept")

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peneira.functions.fields import Fields, Record, as_column, derive
-from peneira.functions.headers import column_names
+from peneira.functions.headers import NAMING_FIELDS
 from peneira.functions.text import WHITE_SPACE_CLASS, first_match, has_content
 from peneira.operators.cells import listed_cells, only_values, sheet_cells, spread_rows
 from peneira.operators.measures import VALUES, Measures, count, tally
-from peneira.operators.scaling import attach
+from peneira.operators.scaling import attach, spread
 
 # A row is a summary row if one of the sheet's first non-empty columns starts with one of these.
 SUMMARY_LABELS = ("TOTAL", "SUBTOTAL", "RESUMO")
@@ -48,7 +48,6 @@ def _label_position(row: Record) -> Column:
     return F.coalesce(*(F.when(is_summary_label(F.get(row.cells, pos)), pos) for pos in positions))
 
 
-_NAMES: Fields = {"col_names": lambda sheet: column_names(sheet.headers)}
 _ROW_MARKS: Fields = {
     "first_filled": lambda row: _first_position(row.cells, has_content, F.lit(False)),
     "first_label": _first_label,
@@ -58,13 +57,22 @@ _ROWS = Measures({}, {"n_row_starts": count(lambda cell: cell.pos == cell.first_
 
 
 def with_column_names(sheets: DataFrame) -> DataFrame:
-    """Add the array `col_names`."""
-    return derive(sheets, _NAMES)
+    """Replace the array `headers` by the array `col_names`."""
+    return derive(sheets, NAMING_FIELDS).select(*sheets.drop("headers").columns, "col_names")
 
 
 def header_columns(sheets: DataFrame) -> DataFrame:
     """One row per header cell, with its `pos` and its unique `col_name`."""
-    return sheets.select("*", F.posexplode(as_column(_NAMES["col_names"])).alias("pos", "col_name")).drop("headers")
+    # A plain explode would make Spark work out all names once more, to filter out empty arrays first.
+    columns = with_column_names(sheets).select("*", F.posexplode_outer("col_names").alias("pos", "col_name"))
+    return columns.where(F.isnotnull("pos")).drop("col_names")
+
+
+def name_columns(columns: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Add `col_name` and the sheet's attributes to rows with `sheet_id` and `pos` within the header."""
+    named = with_column_names(spread(sheets, "sheet_id").withColumn("width", F.size("headers")))
+    within_header = columns.join(named, "sheet_id").where("pos < width")
+    return within_header.withColumn("col_name", F.get("col_names", "pos")).drop("col_names", "width")
 
 
 def empty_columns(sheets: DataFrame, rows: DataFrame) -> DataFrame:
@@ -87,14 +95,8 @@ def kept_columns(sheets: DataFrame, rows: DataFrame, measures: Measures = VALUES
     measures = VALUES | measures
     cells = only_values(sheet_cells(derive(spread_rows(rows), _ROW_MARKS)))
     part = ["sheet_id", "pos", "first_label"]
-    parts = (
-        tally(cells, part, measures | _ROWS)
-        .select(*part, "n_row_starts", F.struct(*measures.tallies).alias("tallies"))
-        .join(with_column_names(sheets).drop("headers"), "sheet_id")
-        .where(F.col("pos") < F.size("col_names"))
-        .withColumn("col_name", F.get("col_names", "pos"))
-        .drop("col_names")
-    )
+    tallies = F.struct(*measures.tallies).alias("tallies")
+    parts = name_columns(tally(cells, part, measures | _ROWS).select(*part, "n_row_starts", tallies), sheets)
 
     sheet = Window.partitionBy("sheet_id")
     is_label_column = F.dense_rank().over(sheet.orderBy("pos")) <= LABEL_COLUMNS
@@ -173,7 +175,7 @@ def structure_report(sheets: DataFrame, rows: DataFrame, columns: DataFrame) ->
     return counts.select(
         "sheet_id",
         "n_rows_raw",
-        F.size("headers").alias("n_cols_raw"),
+        F.size("col_names").alias("n_cols_raw"),
         F.col("n_kept_rows").alias("n_rows_final"),
         F.size("kept_names").alias("n_cols_final"),
         F.col("n_summary_rows").alias("summary_rows"),

@@ -17,7 +17,7 @@ from peneira.operators.inference import infer_types, infer_types_at_once
 from peneira.operators.locking import LOCK_KEY, Replay, lock_types, replay_in_order, resolve_types
 from peneira.operators.measures import READING, TYPE_EVIDENCE, VALUES, Measures
 from peneira.operators.profiling import profile_columns
-from peneira.operators.scaling import keep_computed
+from peneira.operators.scaling import keep_computed, narrow_scan
 from peneira.operators.schemas import with_target_table
 from peneira.options import DEFAULT_THRESHOLDS, Thresholds
 from peneira.sinks.stored_table import empty_frame
@@ -25,8 +25,6 @@ from peneira.sinks.typed_tables import typed_column
 from peneira.sinks.warehouse import LOCK_SCHEMA, REGISTRY_SCHEMA
 from peneira.workspace import materialize
 
-_MAX_IDS_IN_FILTER = 2000
-
 
 @dataclass(frozen=True)
 class SheetTyping:
@@ -157,13 +155,9 @@ class SheetTyping:
         return structure.kept_values(self.rows, structure.sheet_layouts(columns))
 
     def _infer_locks(self, columns: DataFrame) -> DataFrame:
-        sheet_ids = [row.sheet_id for row in columns.select("sheet_id").take(_MAX_IDS_IN_FILTER + 1)]
-        if not sheet_ids:
+        if columns.isEmpty():
             return columns.select(*LOCK_KEY, type_struct("TEXT").alias("inferred"))
-        # Naming the sheets lets the scan skip the row groups of all others.
-        rows = self.rows
-        if len(sheet_ids) <= _MAX_IDS_IN_FILTER:
-            rows = rows.where(F.col("sheet_id").isin(*set(sheet_ids)))
+        rows = narrow_scan(self.rows, columns, "sheet_id")
         cells = structure.kept_values(rows, structure.sheet_layouts(columns, *LOCK_KEY))
         return infer_types_at_once(cells, LOCK_KEY, self.thresholds)
 

@@ -88,7 +88,7 @@ def detect_code_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets, rows = sheets_and_rows(spark, data_dir)
     tallies = measures.tally(only_values(raw_cells(spark, data_dir)), COLUMN_KEY, measures.SIZES | measures.PADDING)
     integers = keep_computed(derive(tallies, findings.number_fields()), F.col("is_integer"))
-    named = integers.join(structure.header_columns(sheets.select("sheet_id", "headers")), COLUMN_KEY)
+    named = structure.name_columns(integers, sheets)
     examined = with_code_evidence(
         named.select(*COLUMN_KEY, "col_name", "n_values", *CODE_INPUTS), COLUMN_KEY, partial(column_values, rows)
     )

@@ -7,7 +7,7 @@ from peneira.functions.dates import format_name, month_of
 from peneira.functions.fields import derive
 from peneira.operators import findings, measures, profiling
 from peneira.operators.cells import only_values, with_values
-from peneira.operators.structure import header_columns
+from peneira.operators.structure import name_columns
 from peneira.queries.common import COLUMN_KEY, INVOICE_FIELDS, invoice_lines, raw_cells, sheet_typing
 from peneira.sources.tables import read_table
 
@@ -33,9 +33,8 @@ def profile_number_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_boolean_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yes/no columns, told by their vocabulary, and the 0/1 flags, told by their name."""
-    names = header_columns(read_table(spark, data_dir, "raw_sheets").select("sheet_id", "headers"))
     tallies = measures.tally(only_values(raw_cells(spark, data_dir)), COLUMN_KEY, measures.WORDS)
-    found = derive(tallies.join(names, COLUMN_KEY), findings.BOOLEAN_FIELDS)
+    found = derive(name_columns(tallies, read_table(spark, data_dir, "raw_sheets")), findings.BOOLEAN_FIELDS)
     return found.where(F.isnotnull("boolean_evidence")).select(
         *COLUMN_KEY,
         "col_name",

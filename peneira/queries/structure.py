@@ -7,7 +7,7 @@ from peneira.functions.text import strip
 from peneira.operators import structure
 from peneira.operators.cells import only_values, table_cells
 from peneira.operators.lineage import LINEAGE_COLUMNS, with_lineage
-from peneira.operators.scaling import attach
+from peneira.operators.scaling import attach, spread
 from peneira.operators.schemas import header_drift, with_target_table
 from peneira.plans.sheet_typing import SheetTyping
 from peneira.queries.common import INVOICE_FIELDS, sheets_and_rows, unit_codes
@@ -30,7 +30,8 @@ def add_lineage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A unique column name for every header cell."""
-    return structure.header_columns(read_table(spark, data_dir, "raw_sheets")).select("sheet_id", "pos", "col_name")
+    sheets = spread(read_table(spark, data_dir, "raw_sheets"), "sheet_id")
+    return structure.header_columns(sheets).select("sheet_id", "pos", "col_name")
 
 
 def find_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:

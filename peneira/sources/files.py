@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peneira.functions.paths import BINARY_WORKBOOK_EXTENSIONS, CSV_EXTENSIONS, WORKBOOK_EXTENSIONS, has_extension
-from peneira.operators.scaling import keep_computed
+from peneira.operators.scaling import keep_computed, narrow_scan
 from peneira.sources.csv_files import HEADER_ROW, csv_records, split_files
 from peneira.sources.workbooks import workbook_records
 from peneira.workspace import materialize
@@ -38,7 +38,8 @@ class FileTable:
         return self.files.select(*LISTING_COLUMNS)
 
     def records(self, versions: DataFrame) -> DataFrame:
-        return read_records(self.files.join(versions.select("file_id"), "file_id", "left_semi"))
+        files = narrow_scan(self.files, versions, "file_id")
+        return read_records(files.join(versions.select("file_id"), "file_id", "left_semi"))
 
 
 def read_records(

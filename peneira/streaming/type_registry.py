@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from peneira.operators.scaling import attach
+from peneira.operators.scaling import attach, narrow_scan
 from peneira.options import DEFAULT_THRESHOLDS, Thresholds
 from peneira.plans.sheet_typing import SheetTyping
 from peneira.sinks.stored_table import BatchId, StoredTable
 from peneira.sinks.warehouse import Warehouse
 from peneira.streaming.batches import for_each_batch
+from peneira.workspace import materialize
 
 DECISION_LOG_SCHEMA = """sheet_id bigint, col_name string, target_table string, loaded_type string,
     registry_type string, set_lock boolean"""
@@ -30,7 +31,8 @@ def track_types(
     """
 
     def lock_batch(batch: DataFrame, batch_id: BatchId) -> None:
-        own_rows = attach(rows, batch.select("sheet_id"), ["sheet_id"], "row_no")
+        batch = materialize(batch, "sheets")
+        own_rows = attach(narrow_scan(rows, batch, "sheet_id"), batch.select("sheet_id"), ["sheet_id"], "row_no")
         typing = SheetTyping(batch, own_rows, warehouse.locks.read(), warehouse.registry.read(), thresholds)
         replay = typing.replay()
         decision_log.append(replay.decision_log(), batch_id)

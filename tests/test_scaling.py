@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from peneira import workspace
 from peneira.operators import structure
 from peneira.operators.regrouping import regroup
-from peneira.operators.scaling import attach, first_rows, sliced_join
+from peneira.operators.scaling import attach, first_rows, narrow_scan, sliced_join
 from peneira.queries import bookkeeping, conversions
 from tests.brute_force import sheet_queries
 from tests.brute_force.data_folder import DataFolder
@@ -83,6 +83,13 @@ def test_groups_are_cut_before_the_shuffle(spark):
     assert "Partial" in plan[plan.index("Exchange") :]
 
 
+@pytest.mark.parametrize(("n_wanted", "n_left"), [(0, 0), (3, 3), (2000, 3999)])
+def test_a_narrowed_scan_keeps_every_wanted_row(spark, n_wanted, n_left):
+    wanted = spark.range(0, 2 * n_wanted, 2)
+    narrowed = narrow_scan(spark.range(-5, 10_000), wanted, "id")
+    assert (narrowed.count(), narrowed.join(wanted, "id").count()) == (n_left, n_wanted)
+
+
 def test_finding_changes_reads_no_file_content(spark, awkward_dir):
     assert "file_bytes" not in plan_of(bookkeeping.find_changed_files(spark, awkward_dir))
 

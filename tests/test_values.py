@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from peneira.functions import dates, identifiers, numbers, text
 from peneira.functions.fields import derive
-from peneira.functions.headers import column_names
+from peneira.functions.headers import NAMING_FIELDS
 from peneira.operators.number_parsing import CLASSIFYING_FIELDS, PARSING_FIELDS
 from peneira.operators.schemas import with_target_table
 from tests.brute_force import values
@@ -105,7 +105,7 @@ def test_headers_become_unique_names(spark):
         ([], []),
     ]
     headers = frame(spark, "headers array<string>", [case[:1] for case in cases])
-    assert_same_rows(headers.select("headers", column_names(F.col("headers"))), cases)
+    assert_same_rows(derive(headers, NAMING_FIELDS).select("headers", "col_names"), cases)
 
 
 def test_the_table_is_named_after_the_folder(spark):
