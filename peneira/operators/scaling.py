@@ -17,7 +17,7 @@ _SLICES_PER_PARTITION = 16
 MAX_IDS_IN_FILTER = 1000
 
 _SMALLEST_SCAN_SPLIT = 4 << 20
-_BYTES_WORTH_A_TASK = 320 << 10
+_BYTES_WORTH_A_TASK = 448 << 10
 
 
 def planned_bytes(frame: DataFrame) -> int:
