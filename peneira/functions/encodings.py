@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from peneira.functions.fields import Fields, Record
 from peneira.functions.verdicts import share
 
+ENCODINGS = ("utf-8-sig", "utf-8", "cp1252", "latin1")
 UTF8_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # A file that is not UTF-8 is cp1252 unless more than this share of its bytes speaks against it.
 MAX_CP1252_NOISE = 0.02

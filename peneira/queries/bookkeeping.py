@@ -9,6 +9,7 @@ from peneira.queries.common import INVOICE_TABLE, new_warehouse
 from peneira.sinks.stored_table import StoredTable
 from peneira.sources.files import FileTable
 from peneira.sources.tables import read_table
+from peneira.workspace import run_together
 
 
 def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +28,10 @@ def find_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_before_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clear the control rows and anomalies of all pending files, and return the rows that remain."""
+    """Rewrite the control table and anomaly log without the pending files, and return what remains."""
     warehouse = new_warehouse(spark, data_dir, "control", "anomalies")
     warehouse.purge(pending_files(_listing(spark, data_dir), warehouse.control.read()))
+    run_together(spark, [warehouse.control.compact, warehouse.anomalies.compact])
 
     def remaining(table: StoredTable, name: str, row_id: str) -> DataFrame:
         return table.read().select(F.lit(name).alias("kept_in"), F.col(row_id).alias("row_id"), "file_path")

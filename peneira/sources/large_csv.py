@@ -74,7 +74,9 @@ def read_large_csv(
     Give both `encoding` and `delimiter` to skip their detection. Rows keep their own number of cells.
     Each also has its file's format and `n_rows`; an unreadable file gives one row with a `problem`.
     """
-    is_known = encoding is not None and delimiter is not None
+    is_known = encoding is not None or delimiter is not None
+    if is_known and (encoding not in encodings.ENCODINGS or delimiter not in delimited.DELIMITERS):
+        raise ValueError(f"give neither, or one each of {encodings.ENCODINGS} and {delimited.DELIMITERS}")
     formats = None if is_known else F.broadcast(detect_formats(spark, paths))
 
     def with_format(frame: DataFrame) -> DataFrame:
