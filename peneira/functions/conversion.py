@@ -1,8 +1,8 @@
 """Converting one cell to its column's type.
 
-A converter reads the cell's stripped `value` and its column's rules. It gives the value
-as canonical text (``-1200.5``, ``2026-01-31``, ``true``), which casts exactly to the column's Spark
-type, or null. A cell that has content and gives null has *failed*.
+A converter reads the cell's stripped `value` and its column's rules. It gives the value as canonical
+text (``-1200.5``, ``2026-01-31``, ``true``), which casts exactly to the column's Spark type, or null.
+A cell that has content and gives null has *failed*.
 """
 
 from dataclasses import dataclass

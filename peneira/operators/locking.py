@@ -7,7 +7,7 @@ name, wide enough for every table, and is the starting point for a column that h
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from peneira.functions import types
@@ -70,7 +70,7 @@ def _turn() -> Column:
     return F.struct("modified_at", "file_path", "sheet_id")
 
 
-def _in_turn():
+def _in_turn() -> WindowSpec:
     return Window.partitionBy("col_name").orderBy(F.asc_nulls_first("first_turn"))
 
 
@@ -95,8 +95,11 @@ _REPLAY: Fields = {
 class Replay:
     """The outcome of taking sheets one by one, oldest first; see `replay_in_order`.
 
-    `steps` has one row per table and column: its `lock`, whether this replay `sets_lock`, the turns
-    of its first and last sheet, `n_sheets`, and the registry as its first sheet left it.
+    Attributes:
+        columns: The columns of all replayed sheets.
+        earlier_locks: The lock table as it was before.
+        steps: One row per table and column: its `lock`, whether this replay `sets_lock`, the turns
+            of its first and last sheet, `n_sheets`, and the registry as its first sheet left it.
     """
 
     columns: DataFrame

@@ -89,6 +89,7 @@ def _checked(kind: str) -> Field:
     return lambda cell: F.when(cell.n_digits.isin(*lengths), identifiers.CHECKS[kind](cell.packed))
 
 
+# Here a cell stands for all equal cells of its column.
 _OF_DISTINCT_VALUES = Measures(
     {},
     {
@@ -153,6 +154,7 @@ SIZES = SHAPES | Measures(
     },
 )
 
+# Signs of zero-padded codes. A value that is no number may have a padded core too, if it holds a zero.
 PADDING = SHAPES | Measures(
     {},
     {
@@ -163,6 +165,7 @@ PADDING = SHAPES | Measures(
     },
 )
 
+# The exact form of `PADDING`, which costs too much to take of every column.
 CORES = Measures(
     {"core": lambda cell: numbers.core(cell.value)},
     {
@@ -172,6 +175,7 @@ CORES = Measures(
     },
 )
 
+# How many values have each identifier's digit count. One letter rules a column out, so such values are skipped.
 DIGIT_COUNTS = (VALUES | LETTERS) | Measures(
     {
         "unpunctuated": lambda cell: F.when(
@@ -192,6 +196,7 @@ CHECK_DIGITS = DIGIT_COUNTS | Measures(
     {f"n_valid_{kind}_{length}": _passes(kind, length) for kind, length in identifiers.IDENTIFIER_FORMATS},
 )
 
+# `vocabularies` keeps a bit for each yes/no vocabulary that holds all values.
 WORDS = VALUES | Measures(
     {"word": lambda cell: booleans.candidate_word(cell.value)},
     {
@@ -203,6 +208,7 @@ WORDS = VALUES | Measures(
     },
 )
 
+# `formats_with_time` has a bit for each format in which some value lies after midnight.
 DATES = VALUES | Measures(
     {"format_index": lambda cell: dates.format_index(cell.value)},
     {

@@ -24,6 +24,7 @@ LABEL_COLUMNS = 3
 
 
 def is_summary_label(cell: Column) -> Column:
+    """Whether a cell starts with a label. Most cells start with a digit or sign, and skip the pattern."""
     starts_with_figure = cell.between("!", "@")
     return ~starts_with_figure & cell.rlike(f"^{WHITE_SPACE_CLASS}*+(?i:{'|'.join(SUMMARY_LABELS)})")
 
