@@ -51,11 +51,14 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
     rows = turns.select("conv_id", part, F.struct("turn", role, text).alias("turn"))
     chats = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    escaped = F.transform("turns", lambda turn: F.struct(*(template.escape(turn[n]).alias(n) for n in ("role", "text"))))
-    chats = with_fields(chats, F.struct(_merge_adjacent(escaped).alias("messages")))
-    messages = F.col("messages")
-    formatted = F.array_join(F.transform(messages, lambda message: _render(message, template)), "")
-    return chats.select("conv_id", "part", formatted.alias("formatted"), _loss_spans(messages, template).alias("loss_spans"))
+
+    def escaped(turn: Column) -> Column:
+        return F.struct(*(template.escape(turn[name]).alias(name) for name in ("role", "text")))
+
+    chats = with_fields(chats, F.struct(_merge_adjacent(F.transform("turns", escaped)).alias("messages")))
+    formatted = F.array_join(F.transform("messages", lambda message: _render(message, template)), "")
+    loss_spans = _loss_spans(F.col("messages"), template)
+    return chats.select("conv_id", "part", formatted.alias("formatted"), loss_spans.alias("loss_spans"))
 
 
 def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:

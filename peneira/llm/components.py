@@ -36,7 +36,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least one."""
-    return _with_least_neighbour(edges).selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()
+    smaller = _with_least_neighbour(edges)
+    return smaller.selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

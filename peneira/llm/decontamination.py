@@ -66,7 +66,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The result of `find_contamination`, with all hit words cut out of `text`."""
-    return with_fields(find_contamination(docs, benchmark, **options), block_udf(_cut, "text string")("text", "hit_spans"))
+    found = find_contamination(docs, benchmark, **options)
+    return with_fields(found, block_udf(_cut, "text string")("text", "hit_spans"))
 
 
 def _parts(benchmark: DataFrame, max_chars: int) -> Iterator[list[tuple[str, str]]]:

@@ -46,7 +46,8 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     checked = F.transform(_agreed(F.col(votes)), lambda vote: _verify(F.col(words), vote, facts[vote["template"]]))
     matches = F.filter(checked, lambda match: match["score"] >= min_coverage)
     found = with_fields(found, F.struct(F.size(words).cast("long").alias("n_words"), matches.alias("matches")))
-    labels, score = F.array_sort(F.array_distinct("matches.label")), F.coalesce(F.array_max("matches.score"), F.lit(0.0))
+    labels = F.array_sort(F.array_distinct("matches.label"))
+    score = F.coalesce(F.array_max("matches.score"), F.lit(0.0))
     return found.drop(words, votes).withColumns({"labels": labels, "score": score})
 
 

@@ -50,7 +50,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = tokenize_into_pieces(_texts(spark, data_dir))
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +128,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and verdict, and whether its label was held out from fitting."""
     model = toxicity_model(spark, read_table(spark, data_dir, "documents"), data_dir)
     predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted")
-    return score_toxicity(_texts(spark, data_dir), model).select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+    scored = score_toxicity(_texts(spark, data_dir), model)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +151,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     return find_secrets(_texts(spark, data_dir)).select(
         "doc_id",

@@ -140,7 +140,8 @@ def _add_distances(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Ite
     for batch in batches:
         vectors = _matrix(batch["vector"], pivots.shape[1])
         distances = np.column_stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots]).ravel()
-        yield batch.append_column("distances", pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(pivots), distances))
+        offsets = np.arange(len(batch) + 1) * len(pivots)
+        yield batch.append_column("distances", pa.ListArray.from_arrays(offsets, distances))
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, n_pivots: int, width: int) -> pa.Table:
