@@ -1,9 +1,11 @@
 """Turn folders of dirty CSV and spreadsheet exports into typed, audited tables, on Spark."""
 
 from peneira.functions.types import ColumnType
+from peneira.operators.corrections import assess_corrections
 from peneira.options import Thresholds
 from peneira.plans.database_load import DatabaseLoader
 from peneira.plans.folder_load import WarehouseLoader
+from peneira.plans.recovery import repair_narrow_locks
 from peneira.plans.report_load import load_report
 from peneira.plans.sheet_typing import SheetTyping
 from peneira.session import build_session
@@ -22,6 +24,8 @@ __all__ = [
     "Thresholds",
     "Warehouse",
     "WarehouseLoader",
+    "assess_corrections",
     "build_session",
     "load_report",
+    "repair_narrow_locks",
 ]

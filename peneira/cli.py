@@ -5,6 +5,7 @@ import logging
 import os
 import time
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from peneira.operators.audit import status_by_table
 from peneira.options import DEFAULT_THRESHOLDS, Thresholds
 from peneira.plans.database_load import DatabaseLoader
 from peneira.plans.folder_load import Loader, WarehouseLoader
+from peneira.plans.recovery import repair_narrow_locks
 from peneira.plans.screening import file_quality, rejected_files
 from peneira.session import build_session
 from peneira.sinks.database import Database
@@ -24,7 +26,7 @@ from peneira.workspace import new_folder, scratch_space
 
 # Credentials come from the environment, so that they do not show in the list of processes.
 CREDENTIAL_VARIABLES = {"user": "PENEIRA_DB_USER", "password": "PENEIRA_DB_PASSWORD"}
-SHOWN_ROWS = 100
+ROWS_PER_PAGE = 100
 
 
 def _location(text: str) -> str:
@@ -32,7 +34,12 @@ def _location(text: str) -> str:
 
 
 def _show(report: DataFrame, *order: str) -> None:
-    report.orderBy(*order).show(SHOWN_ROWS, truncate=False)
+    """Print a whole report, page by page, holding one partition of it at a time."""
+    rows = report.orderBy(*order).toLocalIterator()
+    while page := list(islice(rows, ROWS_PER_PAGE)):
+        lines = [report.columns, *(["" if value is None else str(value) for value in row] for row in page)]
+        widths = [max(map(len, column)) for column in zip(*lines)]
+        print(*(f"|{'|'.join(map(str.ljust, line, widths))}|" for line in lines), "", sep="\n")
 
 
 def _thresholds(options: argparse.Namespace) -> Thresholds:
@@ -70,6 +77,17 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
         query.stop()
 
 
+def repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """widen the locks that well-formed values have outgrown, and load those values"""
+    loader = _loader(spark, options)
+    if not isinstance(loader, WarehouseLoader):
+        raise SystemExit("only a warehouse folder can be repaired")
+    with scratch_space(spark):
+        columns = repair_narrow_locks(loader).groupBy("target_table", "col_name", "old_type", "new_type")
+        counts = (F.count("*").alias("n_nulled"), F.count_if("is_recovered").alias("n_recovered"))
+        _show(columns.agg(*counts), "target_table", "col_name")
+
+
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
     """show how each file would be read and graded, without loading any"""
     folder = _folder(spark, options)
@@ -117,12 +135,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="peneira", description="Load dirty exports into typed, audited tables.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for run in (load, watch, check, status, compact):
+    for run in (load, watch, repair, check, status, compact):
         commands[run] = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         commands[run].set_defaults(run=run)
-    for run in (load, watch, check):
+    for run in (load, watch, repair, check):
         _add_reading_options(commands[run])
-    for run in (load, watch):
+    for run in (load, watch, repair):
         commands[run].add_argument("destination", type=_location, help="warehouse folder, or a JDBC URL")
         commands[run].add_argument("--unit-codes", default="", help="comma-separated codes to find in file names")
     for run in (status, compact):

@@ -10,15 +10,14 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """`path` with its scheme, as Spark names the files that it reads."""
+def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+    return file_system.exists(location)
 
 
-def count_files(spark: SparkSession, pattern: str) -> int:
-    file_system, location = _locate(spark, pattern)
-    return len(file_system.globStatus(location) or ())
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -50,6 +49,13 @@ class OwnedFolder:
         self._spark = spark
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
+    def hand_over(self, name: str, destination: str) -> None:
+        """Give the subfolder `name` its final place, which must not exist yet."""
+        file_system, location = _locate(self._spark, f"{self.path}/{name}")
+        _, target = _locate(self._spark, destination)
+        if not (file_system.mkdirs(target.getParent()) and file_system.rename(location, target)):
+            raise OSError(f"could not move {name} to {destination}")
+
     def remove(self) -> None:
         file_system, location = _locate(self._spark, self.path)
         file_system.delete(location, True)

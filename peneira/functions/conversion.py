@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from peneira.functions import booleans, dates, numbers
 from peneira.functions.fields import Field, Fields, Record
-from peneira.functions.text import digits_of, first_match, without_punctuation
+from peneira.functions.text import digits_of, first_match, has_letter, without_punctuation
 from peneira.functions.types import INTEGER_BITS, NUMBER_TYPES, TEXT_TYPES, TIME_TYPES
 
 TYPE_RULES = ("type_name", "num_precision", "num_scale", "varchar_len", "is_identifier")
@@ -109,6 +109,24 @@ CONVERTERS = (
 )
 
 
+def _loss(cell: Record) -> Column:
+    kind = (
+        F.when(cell.decimal != numbers.shortest(cell.magnitude), "rounded")
+        .when((cell.type_name == "DATE") & dates.has_time_of_day(cell.value), "time_dropped")
+        .when(cell.type_name.isin(*TEXT_TYPES) & (cell.digits != "") & has_letter(cell.value), "letters_dropped")
+    )
+    return F.when(cell.typed_value.isNotNull(), kind)
+
+
+# From a converted cell: what it lost although it did not fail, or null. Spelling is no loss.
+LOSS_FIELDS: Fields = {"loss_kind": _loss}
+
+
+def can_lose(column_type: Column) -> Column:
+    """Whether a type changes any value that it accepts."""
+    return column_type.type_name.isin("NUMERIC", "DATE") | column_type.is_identifier
+
+
 def can_fail(column_type: Column) -> Column:
     """Whether a type refuses any value at all."""
     name = column_type.type_name

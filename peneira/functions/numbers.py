@@ -170,6 +170,13 @@ def _rounded(cell: Record) -> Column:
     return F.when(cell.head.isNull(), cell.magnitude).when(length == 0, "0").otherwise(carried)
 
 
+def _rounding_error(cell: Record) -> Column:
+    """Only the dropped digits are read as a double, so the length of the number costs no precision."""
+    dropped = F.concat(F.lit("0."), F.replace(F.substr(_padded(cell), cell.cut), F.lit("."))).cast("double")
+    error = F.least(dropped, 1 - dropped) / F.pow(F.lit(10), cell.places)
+    return F.when(cell.cut > 1, error).when(cell.cut == 1, cell.magnitude.cast("double"))
+
+
 # From `value`.
 SHAPE_FIELDS: Fields = {
     "figure": lambda cell: figure(cell.value),
@@ -189,3 +196,6 @@ ROUNDING_FIELDS: Fields = {
     "head": _digits_up_to_carry,
     "rounded": _rounded,
 }
+
+# From `ROUNDING_FIELDS`: by how much `rounded` differs from `magnitude`; null if no digit was dropped.
+ROUNDING_ERROR_FIELDS: Fields = {"rounding_error": _rounding_error}

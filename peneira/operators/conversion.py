@@ -76,18 +76,21 @@ def convert_rows(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
     return whole.select(*carried, F.col("values").alias("typed_values"), issues.alias("issues"))
 
 
-def _read_by_file(schema: Mapping[str, ColumnType]) -> list[str]:
+def columns_read_by_file(schema: Mapping[str, ColumnType]) -> list[str]:
     return [name for name, kind in schema.items() if kind.type_name in NUMBER_TYPES + TIME_TYPES]
 
 
 def reading_rules(
-    table: DataFrame, schema: Mapping[str, ColumnType], thresholds: Thresholds = DEFAULT_THRESHOLDS
+    table: DataFrame,
+    schema: Mapping[str, ColumnType],
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    file_key: Sequence[str] = VERSION_KEY,
 ) -> DataFrame:
-    """Per file version, the map `reading` from each number or date column to its convention and format."""
-    cells = only_values(table_cells(table, VERSION_KEY, _read_by_file(schema)))
-    tallies = measures.tally(cells, [*VERSION_KEY, "col_name"], measures.READING)
+    """Per file, the map `reading` from each number or date column to its convention and format."""
+    cells = only_values(table_cells(table, file_key, columns_read_by_file(schema)))
+    tallies = measures.tally(cells, [*file_key, "col_name"], measures.READING)
     by_name = F.map_from_entries(F.collect_list(F.struct("col_name", F.struct(*FILE_RULES))))
-    return derive(tallies, findings.reading_fields(thresholds)).groupBy(*VERSION_KEY).agg(by_name.alias("reading"))
+    return derive(tallies, findings.reading_fields(thresholds)).groupBy(*file_key).agg(by_name.alias("reading"))
 
 
 def convert_table(
@@ -99,7 +102,7 @@ def convert_table(
     out here unless the lines already carry them. Each column gets a companion ``<name>_failure``, and
     each line the array `issues`.
     """
-    lines, read_by_file = table, _read_by_file(schema)
+    lines, read_by_file = table, columns_read_by_file(schema)
     if read_by_file and "reading" not in table.columns:
         lines = attach(table, reading_rules(table, schema, thresholds), VERSION_KEY, "row_no", "left")
 

@@ -6,35 +6,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peneira.functions.paths import file_name, file_stem
-from peneira.functions.text import WHITE_SPACE, first_match
+from peneira.functions.text import WHITE_SPACE, strip
+from peneira.operators.scaling import attach
 
 # The source file's name, the business unit code in that name, and the file's time.
 LINEAGE_COLUMNS = ("arquivo_origem", "unb_arquivo", "arquivo_atualizado_em")
 
-MAX_UNIT_CODES = 1000
+# Business unit codes in order of preference, or a table of `unit_no` and `unit_code`.
+UnitCodes = Sequence[str] | DataFrame
 
+_MOST_INLINED_CODES = 200
 
-def configured_unit_codes(unit_codes: DataFrame) -> list[str]:
-    """The `unit_code` values in the order of `unit_no`. They are a setting, so there must be few."""
-    rows = unit_codes.orderBy("unit_no").select("unit_code").take(MAX_UNIT_CODES + 1)
-    if len(rows) > MAX_UNIT_CODES:
-        raise ValueError(f"more than {MAX_UNIT_CODES} unit codes are configured")
-    return [row.unit_code for row in rows]
 
+def configured_unit_codes(unit_codes: DataFrame) -> UnitCodes:
+    """A short table of codes as a list, which spares every load a join. A long one stays a table."""
+    rows = unit_codes.orderBy("unit_no").select("unit_code").take(_MOST_INLINED_CODES + 1)
+    return unit_codes if len(rows) > _MOST_INLINED_CODES else [row.unit_code for row in rows]
 
-def _unit_code(stem: Column, unit_codes: Sequence[str]) -> Column:
-    codes = [code for written in unit_codes if (code := written.strip(WHITE_SPACE))]
-    if not codes:
-        return F.lit(None).cast("string")
-    return first_match((stem.contains(code), code) for code in codes)
 
+def _with_listed_unit(files: DataFrame, unit_codes: Sequence[str]) -> DataFrame:
+    codes = F.lit([code for written in unit_codes if (code := written.strip(WHITE_SPACE))]).cast("array<string>")
+    return files.withColumn("unit", F.get(F.filter(codes, lambda code: F.col("file_stem").contains(code)), 0))
 
-def with_lineage(files: DataFrame, unit_codes: Sequence[str]) -> DataFrame:
+
+def _with_joined_unit(files: DataFrame, unit_codes: DataFrame) -> DataFrame:
+    """Every part of a name that is as long as some code is looked up among the codes."""
+    codes = unit_codes.select("unit_no", strip(F.col("unit_code")).alias("unit")).where("unit != ''")
+    lengths = F.lit(codes.agg(F.collect_set(F.length("unit"))).first()[0]).cast("array<int>")
+    units = (
+        files.select("file_stem")
+        .distinct()
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("file_stem"))))
+        .withColumn("length", F.explode(lengths))
+        .withColumn("unit", F.substr("file_stem", "start", "length"))
+        .join(codes, "unit")
+        .groupBy("file_stem")
+        .agg(F.min_by("unit", "unit_no").alias("unit"))
+    )
+    return attach(files, units, ["file_stem"], "file_path", "left")
+
+
+def with_lineage(files: DataFrame, unit_codes: UnitCodes) -> DataFrame:
     """Add `LINEAGE_COLUMNS` to rows with `file_path` and `modified_at`.
 
     The unit is the first of `unit_codes` that occurs in the file's name before its extension.
     """
     path = F.col("file_path")
-    values = (file_name(path), _unit_code(F.col("file_stem"), unit_codes), F.col("modified_at"))
-    stamped = files.withColumn("file_stem", file_stem(path)).withColumns(dict(zip(LINEAGE_COLUMNS, values)))
-    return stamped.drop("file_stem")
+    with_unit = _with_joined_unit if isinstance(unit_codes, DataFrame) else _with_listed_unit
+    named = with_unit(files.withColumn("file_stem", file_stem(path)), unit_codes)
+    values = (file_name(path), F.col("unit"), F.col("modified_at"))
+    return named.withColumns(dict(zip(LINEAGE_COLUMNS, values))).drop("file_stem", "unit")

@@ -4,7 +4,7 @@ A *lock* fixes the type of one table's column for good. The *registry* holds one
 name, wide enough for every table, and is the starting point for a column that has no lock yet.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,8 +21,8 @@ def _stored(_: Record) -> Column:
     return types.stored_type()
 
 
-def lock_types(locks: DataFrame) -> DataFrame:
-    return locks.select(*LOCK_KEY, as_column(_stored).alias("lock"))
+def lock_types(locks: DataFrame, *carried: str) -> DataFrame:
+    return locks.select(*LOCK_KEY, as_column(_stored).alias("lock"), *carried)
 
 
 def registry_types(registry: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def resolve_types(columns: DataFrame, locks: DataFrame, registry: DataFrame) ->
     )
 
 
-def _turn() -> Column:
+def turn() -> Column:
     """The order in which sheets take effect."""
     return F.struct("modified_at", "file_path", "sheet_id")
 
@@ -88,6 +88,8 @@ _REPLAY: Fields = {
     "earlier_name": lambda step: F.lag(step.shared.type_name).over(_in_turn()),
     "lock": lambda step: F.coalesce(step.lock, _widened(step.earlier_name, step.inferred, step.shared)),
     "first_entry": lambda step: _widened(step.earlier_name, step.lock, step.shared),
+    "initial": lambda step: F.first(step.registered).over(_in_turn()),
+    "next_turn": lambda step: F.lead(step.first_turn).over(_in_turn()),
 }
 
 
@@ -98,12 +100,14 @@ class Replay:
     Attributes:
         columns: The columns of all replayed sheets.
         earlier_locks: The lock table as it was before.
+        earlier_registry: The registry as it was before.
         steps: One row per table and column: its `lock`, whether this replay `sets_lock`, the turns
             of its first and last sheet, `n_sheets`, and the registry as its first sheet left it.
     """
 
     columns: DataFrame
     earlier_locks: DataFrame
+    earlier_registry: DataFrame
     steps: DataFrame
 
     def locks(self) -> DataFrame:
@@ -133,6 +137,36 @@ class Replay:
             "n_sheets",
         )
 
+    def registry_changes(self) -> DataFrame:
+        """Each time that a sheet created or changed a name's entry, with that sheet's `file_path`."""
+        entry, before, shared = F.col("entry"), F.col("before"), F.col("shared")
+        by_firsts = self.steps.selectExpr(*LOCK_KEY, "initial", "first_entry AS entry", "first_turn AS turn")
+        # A new name takes a lock as it is, even one with odd sizes. The name's next sheet then tidies these.
+        odd = self.steps.where(types.ddl_type(F.col("first_entry")) != types.ddl_type(shared))
+        by_seconds = (
+            self.columns.where("n_values > 0")
+            .join(odd, LOCK_KEY)
+            .where((turn() > F.col("first_turn")) & F.coalesce(turn() < F.col("next_turn"), F.lit(True)))
+            .groupBy(*LOCK_KEY, "initial", shared.alias("entry"))
+            .agg(F.min(turn()).alias("turn"))
+        )
+        previous = F.coalesce(F.lag(entry).over(Window.partitionBy("col_name").orderBy("turn")), "initial")
+        kind = F.when(before.isNull(), "add").when(before.type_name != entry.type_name, "retype").otherwise("widen")
+        entries = by_firsts.unionByName(by_seconds).withColumn("before", previous)
+        return entries.select(
+            *LOCK_KEY,
+            kind.alias("change_kind"),
+            types.ddl_type(before).alias("old_type"),
+            types.ddl_type(entry).alias("new_type"),
+            types.is_regression(before, entry).alias("is_regression"),
+            "turn.file_path",
+        ).where("old_type IS DISTINCT FROM new_type")
+
+    def without_tables(self, names: Collection[str]) -> "Replay":
+        """The replay of only the other tables' sheets, under the locks that this one gave them."""
+        others = self.columns.where(~F.col("target_table").isin(*names))
+        return replay_in_order(others, infer_nothing, self.steps.select(*LOCK_KEY, "lock.*"), self.earlier_registry)
+
     def decision_log(self) -> DataFrame:
         """For each replayed column of each sheet, its lock and the registry just after that sheet."""
         widenings = (
@@ -150,7 +184,7 @@ class Replay:
             types.ddl_type(F.col("first_entry")).alias("first_ddl"),
         )
         is_first = F.col("sheet_id") == F.col("first_turn.sheet_id")
-        latest = F.array_max(F.filter("widenings", lambda widening: widening.since <= _turn()))
+        latest = F.array_max(F.filter("widenings", lambda widening: widening.since <= turn()))
         return (
             self.columns.where("n_values > 0")
             .join(history, LOCK_KEY)
@@ -165,6 +199,11 @@ class Replay:
         )
 
 
+def infer_nothing(columns: DataFrame) -> DataFrame:
+    """What a replay infers if all its columns are locked."""
+    return columns.limit(0).select(*LOCK_KEY, types.type_struct("TEXT").alias("inferred"))
+
+
 def replay_in_order(
     columns: DataFrame, infer: Callable[[DataFrame], DataFrame], locks: DataFrame, registry: DataFrame
 ) -> Replay:
@@ -183,9 +222,9 @@ def replay_in_order(
         columns.where("n_values > 0")
         .groupBy(*LOCK_KEY)
         .agg(
-            F.min(_turn()).alias("first_turn"),
-            F.max(_turn()).alias("last_turn"),
-            F.min_by(F.struct(*columns.columns), _turn()).alias("first"),
+            F.min(turn()).alias("first_turn"),
+            F.max(turn()).alias("last_turn"),
+            F.min_by(F.struct(*columns.columns), turn()).alias("first"),
             F.count("*").alias("n_sheets"),
         )
         .join(lock_types(locks), LOCK_KEY, "left")
@@ -194,5 +233,5 @@ def replay_in_order(
     offers = firsts.join(infer(firsts.where(F.isnull("lock")).select("first.*")), LOCK_KEY, "left")
     steps = derive(offers.unionByName(registry_types(registry), allowMissingColumns=True), _REPLAY)
     kept = ["first_turn", "first.pos", "last_turn", "n_sheets", "sets_lock", "lock", "shared", "first_entry"]
-    steps = steps.where(F.isnotnull("first_turn")).select(*LOCK_KEY, *kept)
-    return Replay(columns, locks, materialize(steps, "replay"))
+    steps = steps.where(F.isnotnull("first_turn")).select(*LOCK_KEY, *kept, "initial", "next_turn")
+    return Replay(columns, locks, registry, materialize(steps, "replay"))

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peneira.functions import numbers
-from peneira.functions.conversion import failure_reason
+from peneira.functions.conversion import LOSS_FIELDS, failure_reason
+from peneira.functions.fields import derive, derive_in_steps
+from peneira.functions.types import NUMBER_TYPES
 from peneira.functions.verdicts import report_status, verdict
 from peneira.operators.scaling import first_rows, keep_computed
 from peneira.options import Thresholds
@@ -43,33 +45,90 @@ def anomalies_of_rows(rows: DataFrame) -> DataFrame:
     return anomaly_entries(issues, ["file_path"]).select(*ANOMALY_COLUMNS)
 
 
-def grade_columns(columns: DataFrame, issues: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Add `n_bad` and `verdict` to the columns of sheets, from all their issues."""
-    key = ["sheet_id", "col_name"]
+def grade_columns(
+    columns: DataFrame, issues: DataFrame, thresholds: Thresholds, file_key: str = "sheet_id"
+) -> DataFrame:
+    """Add `n_bad` and `verdict` to the columns of files, from all their issues."""
+    key = [file_key, "col_name"]
     counted = columns.join(issues.groupBy(*key).agg(F.count("*").alias("n_bad")), key, "left").fillna({"n_bad": 0})
     return counted.withColumn("verdict", verdict(F.col("n_values"), F.col("n_bad"), thresholds))
 
 
-def grade_sheets(sheets: DataFrame, graded_columns: DataFrame) -> DataFrame:
-    """Give each sheet the `verdict` of its `worst_column`, with `report_status`, `n_values` and `n_bad`."""
+def _file_totals() -> list[Column]:
     whole = "decimal(19,0)"
     failed_share = F.col("n_bad").cast(whole) / F.col("n_values").cast(whole)
     worst = F.min(F.when(F.col("n_bad") > 0, F.struct(-failed_share, "col_name", "verdict")))
-    totals = graded_columns.groupBy("sheet_id").agg(
+    return [
         worst.verdict.alias("verdict"),
         worst.col_name.alias("worst_column"),
         F.sum("n_values").alias("n_values"),
         F.sum("n_bad").alias("n_bad"),
-    )
-    graded = sheets.join(totals, "sheet_id", "left").fillna({"verdict": "STRICT_OK", "n_values": 0, "n_bad": 0})
+    ]
+
+
+def _with_status(files: DataFrame) -> DataFrame:
+    graded = files.fillna({"verdict": "STRICT_OK", "n_values": 0, "n_bad": 0})
     return graded.withColumn("report_status", report_status(F.col("verdict")))
 
 
+def grade_sheets(sheets: DataFrame, graded_columns: DataFrame) -> DataFrame:
+    """Give each sheet the `verdict` of its `worst_column`, with `report_status`, `n_values` and `n_bad`."""
+    return _with_status(sheets.join(graded_columns.groupBy("sheet_id").agg(*_file_totals()), "sheet_id", "left"))
+
+
+def grade_loaded_files(columns: DataFrame, rows: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Grade files from the tallies of their `columns`, which have a `lock`, and from their converted `rows`.
+
+    `n_invalid` counts all failures, logged or not. Of the numbers written like ``4.250``, `n_guessed` had
+    no evidence in their column for what the dot means, and `n_ambiguous` had evidence for both readings.
+    """
+
+    def dotted(condition: str) -> Column:
+        is_counted = F.col("lock.type_name").isin(*NUMBER_TYPES) & F.expr(condition)
+        return F.sum(F.when(is_counted, F.col("n_ambiguous")).otherwise(0))
+
+    issues = rows.select("file_path", F.explode("issues.col_name").alias("col_name"))
+    graded = grade_columns(columns, issues, thresholds, "file_path")
+    files = graded.groupBy("file_path", "target_table", "modified_at").agg(
+        *_file_totals(),
+        dotted("n_br = 0 AND n_iso = 0").alias("n_guessed"),
+        dotted("n_br > 0 AND n_iso > 0").alias("n_ambiguous"),
+    )
+    return _with_status(files).withColumnRenamed("n_bad", "n_invalid")
+
+
+def is_recoverable() -> Column:
+    """Whether a converted cell is well formed and failed only for its size."""
+    return (F.col("failure") == "too_long") | (F.isnotnull("failure") & F.isnotnull("magnitude"))
+
+
+def silent_losses(converted: DataFrame) -> DataFrame:
+    """Per table, column and `loss_kind`: how many cells lost something without failing, and the first of them."""
+    lossy = keep_computed(derive_in_steps(converted, LOSS_FIELDS), F.isnotnull("loss_kind"))
+    key = ["target_table", "col_name", "loss_kind"]
+    sheets = (
+        derive(lossy, numbers.ROUNDING_ERROR_FIELDS)
+        .groupBy(*key, "sheet_id")
+        .agg(
+            F.count("*").alias("n_cells"),
+            F.min(F.struct("sheet_id", "row_no", "raw", "typed_value")).alias("example"),
+            F.sum("rounding_error").alias("rounding_total"),
+        )
+    )
+    return sheets.groupBy(*key).agg(
+        F.sum("n_cells").alias("n_cells"),
+        F.count("*").alias("n_sheets"),
+        F.min("example").raw.alias("example_raw"),
+        F.min("example").typed_value.alias("example_typed"),
+        F.sum("rounding_total").alias("rounding_total"),
+    )
+
+
 def outgrown_types(converted: DataFrame) -> DataFrame:
     """Per table and column, the well-formed values that failed only for their size, and that size."""
     too_long, number = F.col("failure") == "too_long", F.col("number")
     return (
-        keep_computed(converted, too_long | (F.isnotnull("failure") & F.isnotnull("magnitude")))
+        keep_computed(converted, is_recoverable())
         .withColumn("number", numbers.shortest(F.col("magnitude")))
         .groupBy("target_table", "col_name", "type_name")
         .agg(

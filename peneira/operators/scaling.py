@@ -1,6 +1,7 @@
 """Joins and top-n that hold up when a single file has a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ _WORST_COMPRESSION = 32
 _SLICES_PER_PARTITION = 16
 
 MAX_IDS_IN_FILTER = 1000
+# A Bloom filter has at most this many 64-bit words. Up to ten million keys, it passes under 1% of the others.
+_FILTER_WORDS = 1 << 21
+_FILTER_BITS_PER_KEY = 5
 
 _SMALLEST_SCAN_SPLIT = 4 << 20
 _BYTES_WORTH_A_TASK = 448 << 10
@@ -30,6 +34,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return _USUAL_COMPRESSION * spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many ways the session means a shuffle to be split."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal an input that is too small to be split by the scan over all cores. Large inputs stay put."""
     if frame.isStreaming:
@@ -40,55 +49,92 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.repartition(tasks, *keys) if tasks > 2 * scan_tasks else frame
 
 
+def measured(facts: DataFrame) -> tuple[DataFrame, bool]:
+    """`facts`, and whether they are within `broadcast_limit`. Unless plainly tiny, they are written out to tell."""
+    limit = broadcast_limit(facts.sparkSession)
+    if _WORST_COMPRESSION * planned_bytes(facts) <= limit:
+        return facts, True
+    facts = materialize(facts, "facts", uncompressed=True)
+    return facts, planned_bytes(facts) <= limit
+
+
 def attach(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], row_id: Column | str, how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    row_id: Column | str,
+    how: str = "inner",
+    n_rows: str | None = None,
 ) -> DataFrame:
     """Join to each row what is known about its file.
 
-    `facts` has one row per key, so it grows with the data. Unless it is plainly tiny, it is written
-    out uncompressed and measured. Within `broadcast_limit` it is broadcast; beyond, the rows are
-    shuffled, with the keys that have many rows sliced by `row_id`.
+    `facts` has one row per key, so it grows with the data. It is broadcast if it is `measured` to be
+    small enough; otherwise this is a `sliced_join`.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    size = _WORST_COMPRESSION * planned_bytes(facts)
-    if size > limit > 0:
-        facts = materialize(facts, "facts", uncompressed=True)
-        size = planned_bytes(facts)
-    if size <= limit:
+    facts, fits = measured(facts)
+    if fits:
         return rows.join(F.broadcast(facts), list(keys), how)
-    return sliced_join(rows, facts, keys, row_id, how)
+    return sliced_join(rows, facts, keys, row_id, how, n_rows)
 
 
 def sliced_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], row_id: Column | str, how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    row_id: Column | str,
+    how: str = "inner",
+    n_rows: str | None = None,
 ) -> DataFrame:
     """An inner or left shuffle join that spreads the rows of hot keys over all tasks.
 
     A key is hot if it has more rows than a slice, which is a fixed share of all rows. So the number of
     hot keys, whose list is broadcast, is bounded by the number of slices. Only their facts are repeated.
     A row's slice is a hash of `row_id` and not random, so a retried task sends it to the same place.
+
+    If the facts tell in the column `n_rows` about how many rows each key has, the rows are scanned only
+    once. In an inner join, hardly any row without facts is shuffled.
     """
     spark, keys = rows.sparkSession, list(keys)
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    slice_rows = rows.count() // (partitions * _SLICES_PER_PARTITION) + 1
-    hot = rows.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("#slices")).where(F.col("#slices") > 1)
-    hot = F.broadcast(materialize(hot, "hot-keys"))
-
-    n_slices = F.coalesce("#slices", F.lit(1))
+    if how == "inner":
+        rows = probably_among(rows, facts, keys)
+    if n_rows:
+        sizes = facts.select(*keys, F.col(n_rows).alias("#rows"))
+    else:
+        sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("#rows")), "key-sizes")
+    slice_rows = (sizes.agg(F.sum("#rows")).first()[0] or 0) // (task_count(spark) * _SLICES_PER_PARTITION) + 1
+    hot = sizes.where(F.col("#rows") > slice_rows).select(*keys, F.ceil(F.col("#rows") / slice_rows).alias("#slices"))
+
+    hot, n_slices = F.broadcast(hot), F.coalesce("#slices", F.lit(1))
     rows = rows.join(hot, keys, "left").withColumn("#slice", F.pmod(F.xxhash64(row_id), n_slices))
     facts = facts.join(hot, keys, "left").withColumn("#slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     return rows.drop("#slices").join(facts.drop("#slices"), [*keys, "#slice"], how).drop("#slice")
 
 
+def probably_among(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose `keys` are in `wanted`, and a few others, without shuffling any.
+
+    The keys set bits in a Bloom filter of bounded size, whose non-empty words are broadcast.
+    """
+    hashed = F.xxhash64(*(F.col(key).cast(frame.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(hashed, 32), F.lit(_FILTER_WORDS))
+    places = (F.shiftright(hashed, 6 * index).bitwiseAND(63).cast("int") for index in range(_FILTER_BITS_PER_KEY))
+    masks = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = reduce(lambda mask, other: mask.bitwiseOR(other), masks)
+    words = wanted.groupBy(word.alias("#word")).agg(F.bit_or(bits).alias("#bits"))
+    is_set = (word == F.col("#word")) & (F.col("#bits").bitwiseAND(bits) == bits)
+    return frame.join(F.broadcast(words), is_set, "left_semi")
+
+
 def narrow_scan(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """A part of `frame` that has all rows whose integer `key` is in `wanted`, for a join to follow.
+    """All rows of `frame` whose integer `key` is in `wanted`, and at most a few others, without a shuffle.
 
     A join cannot skip Parquet row groups, but a filter can: it names a few ids, or the range of many.
     """
     ids = [str(row[0]) for row in wanted.select(key).take(MAX_IDS_IN_FILTER + 1)]
     if len(ids) <= MAX_IDS_IN_FILTER:
         return frame.where(f"{key} IN ({', '.join(set(ids)) or 'NULL'})")
-    return frame.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+    in_range = frame.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+    return probably_among(in_range, wanted, [key])
 
 
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peneira.functions import types
 from peneira.functions.fields import derive
 from peneira.functions.paths import ROUTING_FIELDS
-from peneira.operators.locking import LOCK_KEY, lock_types
+from peneira.operators.locking import LOCK_KEY, Replay, lock_types
 from peneira.operators.structure import header_columns
 
 
@@ -49,11 +49,11 @@ def catalog_types(catalog: DataFrame) -> DataFrame:
     return catalog.withColumn("stored", types.parse_catalog_type(F.col("stored_type")))
 
 
-def schema_changes(locks: DataFrame, catalog: DataFrame) -> DataFrame:
+def schema_changes(locks: DataFrame, catalog: DataFrame, *carried: str) -> DataFrame:
     """The columns to add, retype or widen so that the cataloged tables follow their locks."""
     stored, lock = F.col("stored"), F.col("lock")
     compared = (
-        lock_types(locks)
+        lock_types(locks, *carried)
         .join(catalog_types(catalog), LOCK_KEY, "left")
         .select(
             *LOCK_KEY,
@@ -61,6 +61,15 @@ def schema_changes(locks: DataFrame, catalog: DataFrame) -> DataFrame:
             F.col("stored_type").alias("old_type"),
             types.ddl_type(lock).alias("new_type"),
             types.is_regression(stored, lock).alias("is_regression"),
+            *carried,
         )
     )
     return compared.where(F.isnotnull("change_kind"))
+
+
+def load_changes(replay: Replay, catalog: DataFrame) -> DataFrame:
+    """What a load changes in the tables and in the registry (`changed_in`), each with the file that caused it."""
+    first_met = replay.steps.select(*LOCK_KEY, "lock.*", "first_turn.file_path")
+    in_tables = schema_changes(first_met, catalog, "file_path").where("old_type IS DISTINCT FROM new_type")
+    in_registry = replay.registry_changes().withColumn("changed_in", F.lit("registry"))
+    return in_tables.withColumn("changed_in", F.lit("table")).unionByName(in_registry)

@@ -122,16 +122,17 @@ def kept_columns(sheets: DataFrame, rows: DataFrame, measures: Measures = VALUES
 def sheet_layouts(columns: DataFrame, *attributes: str, of_sheet: Sequence[str] = ()) -> DataFrame:
     """Fold rows of `kept_columns` into one per sheet, with an array `columns` of pos and `attributes`."""
     entries = F.sort_array(F.collect_list(F.struct("pos", *attributes)))
-    return columns.groupBy("sheet_id", "label_positions", *of_sheet).agg(entries.alias("columns"))
+    n_rows = F.max(F.col("n_kept_rows") + F.col("n_summary_rows")).alias("n_filled_rows")
+    return columns.groupBy("sheet_id", "label_positions", *of_sheet).agg(entries.alias("columns"), n_rows)
 
 
 def _with_layout(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    return attach(rows, layouts, ["sheet_id"], "row_no")
+    return attach(rows, layouts, ["sheet_id"], "row_no", n_rows="n_filled_rows").drop("n_filled_rows")
 
 
 def summary_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """The summary rows, each with the `pos` of its label."""
-    labelled = _with_layout(rows, layouts.select("sheet_id", "label_positions"))
+    labelled = _with_layout(rows, layouts.select("sheet_id", "label_positions", "n_filled_rows"))
     return labelled.withColumn("pos", as_column(_label_position)).where(F.col("pos").isNotNull())
 
 

@@ -1,7 +1,7 @@
 """Loading one large recurring report, whose columns are known and whose schema is locked."""
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from peneira.functions.paths import file_name
 from peneira.functions.types import ColumnType
 from peneira.operators.conversion import FAILURE_SUFFIX, convert_table, reading_rules
-from peneira.operators.lineage import with_lineage
+from peneira.operators.lineage import UnitCodes, with_lineage
 from peneira.operators.quality import anomalies_of_rows
+from peneira.operators.scaling import probably_among
 from peneira.operators.versions import LOADED, VERSION_KEY, lines_of, newest_times
 from peneira.options import DEFAULT_THRESHOLDS, Thresholds
-from peneira.sinks.typed_tables import follow_locks
+from peneira.sinks.typed_tables import follow_locks, mark_exact_numbers
 from peneira.sinks.warehouse import Warehouse
 from peneira.workspace import scratch_space
 
@@ -23,7 +24,7 @@ def load_report(
     schema: Mapping[str, ColumnType],
     warehouse: Warehouse,
     table_name: str,
-    unit_codes: Sequence[str] = (),
+    unit_codes: UnitCodes = (),
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> None:
     """Put the newest version of each file in `lines` into a table, in place of that file's old rows.
@@ -35,13 +36,14 @@ def load_report(
     started = time.monotonic()
     table = warehouse.table(table_name)
     with scratch_space(warehouse.spark):
-        follow_locks(table, schema)
-        versions = with_lineage(newest_times(lines), unit_codes)
-        versions = versions.join(reading_rules(lines, schema, thresholds), VERSION_KEY, "left")
+        follow_locks(table, schema, thresholds)
+        newest = newest_times(lines)
+        readings = reading_rules(probably_among(lines, newest, VERSION_KEY), schema, thresholds)
+        versions = with_lineage(newest, unit_codes).join(readings, VERSION_KEY, "left")
         typed = convert_table(lines_of(lines, versions), schema).drop(*(name + FAILURE_SUFFIX for name in schema))
-        written = table.upsert(typed, unlisted=["modified_at", "issues"])
+        written = table.upsert(mark_exact_numbers(typed, schema), unlisted=["modified_at", "issues"])
         files = written.groupBy(*VERSION_KEY).agg(F.count("*").alias("rows_loaded"))
-        warehouse.anomalies.delete_and_append(files, anomalies_of_rows(written))
+        warehouse.anomalies.delete_and_append(newest, anomalies_of_rows(written))
         recorded = {
             "file_name": file_name(F.col("file_path")),
             "target_table": F.lit(table_name),
@@ -52,4 +54,3 @@ def load_report(
             "elapsed_seconds": F.lit(round(time.monotonic() - started, 2)),
         }
         warehouse.control.upsert(files.withColumns(recorded))
-        warehouse.compact_state()

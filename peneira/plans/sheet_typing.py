@@ -3,18 +3,18 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peneira.functions.conversion import FILE_RULES, can_fail
+from peneira.functions.conversion import FILE_RULES, can_fail, can_lose
 from peneira.functions.fields import derive
-from peneira.functions.types import NUMBER_TYPES, ColumnType, type_struct
+from peneira.functions.types import NUMBER_TYPES, ColumnType
 from peneira.operators import quality, structure
 from peneira.operators.cells import listed_cells, spread_rows
 from peneira.operators.conversion import column_rules, convert_cells, convert_rows
 from peneira.operators.findings import reading_fields
 from peneira.operators.inference import infer_types, infer_types_at_once
-from peneira.operators.locking import LOCK_KEY, Replay, lock_types, replay_in_order, resolve_types
+from peneira.operators.locking import LOCK_KEY, Replay, infer_nothing, lock_types, replay_in_order, resolve_types
 from peneira.operators.measures import READING, TYPE_EVIDENCE, VALUES, Measures
 from peneira.operators.profiling import profile_columns
 from peneira.operators.scaling import keep_computed, narrow_scan
@@ -79,7 +79,8 @@ class SheetTyping:
         """The kept columns with just enough to convert them to known types; far cheaper than `inferred`."""
         tallies = self._tallies(READING)
         described = [name for name in tallies.columns if name not in READING.tallies]
-        return derive(tallies, reading_fields(self.thresholds)).select(*described, "n_values", *FILE_RULES)
+        counts = ("n_values", "n_br", "n_iso", "n_ambiguous")
+        return derive(tallies, reading_fields(self.thresholds)).select(*described, *counts, *FILE_RULES)
 
     @cached_property
     def inferred(self) -> DataFrame:
@@ -100,14 +101,14 @@ class SheetTyping:
 
     def values(self) -> DataFrame:
         """One row per kept non-blank cell, with its `typed_value` as text or the kind of `failure`."""
-        return self._convert(self.decisions()).select(
+        return self._convert(self._loaded_types).select(
             "sheet_id", "row_no", "col_name", "type_name", "typed_value", "failure"
         )
 
     def typed_table(self, sheet_id: int = 0) -> DataFrame:
         """The kept rows of one sheet as a wide, typed DataFrame with their `row_no`."""
         is_wanted = F.col("sheet_id") == sheet_id
-        decisions = materialize(self.decisions().where(is_wanted).withColumn("slot", F.col("pos")), "decisions")
+        decisions = materialize(self._loaded_types.where(is_wanted).withColumn("slot", F.col("pos")), "decisions")
         layouts = structure.sheet_layouts(decisions, "col_name", "slot", *column_rules("loaded"))
         rows = convert_rows(structure.kept_rows(spread_rows(self.rows.where(is_wanted)), layouts), ["row_no"])
         columns = sorted(decisions.select("slot", "col_name", "loaded").collect())
@@ -115,7 +116,7 @@ class SheetTyping:
 
     def issues(self) -> DataFrame:
         """Every value that fails, as written and with its original row number."""
-        return self._issues_of(self.decisions())
+        return self._issues_of(self._loaded_types)
 
     @cached_property
     def column_verdicts(self) -> DataFrame:
@@ -128,9 +129,34 @@ class SheetTyping:
 
     def outgrown_locks(self) -> DataFrame:
         """The locks that are too narrow for well-formed values, and the sizes of the values lost."""
+        has_size = F.col("loaded.type_name").isin(*NUMBER_TYPES, "VARCHAR")
+        return quality.outgrown_types(self._convert_locked(has_size, "target_table"))
+
+    def failures_under_locks(self) -> DataFrame:
+        """Every cell of a locked column that fails, with the number that it holds, if any."""
+        converted = self._convert_locked(can_fail(F.col("loaded")), "target_table", "file_path")
+        failed = keep_computed(converted, F.isnotnull("failure"))
+        return failed.select("file_path", "row_no", *LOCK_KEY, "failure", "value", "magnitude", "integer")
+
+    def silent_losses(self) -> DataFrame:
+        """The columns in which values convert, but are rounded or lose their time of day or their letters."""
+        lossy = keep_computed(self._loaded_types, can_lose(F.col("loaded")))
+        return quality.silent_losses(self._convert(lossy, "target_table"))
+
+    @cached_property
+    def _loaded_types(self) -> DataFrame:
+        """`decisions` without what was inferred, which spares the locked columns the search for codes."""
+        locks, registry = self._stored_types()
+
+        def unlocked_cells_of(columns: DataFrame) -> DataFrame:
+            return self._cells_of(columns.join(locks, LOCK_KEY, "left_anti"))
+
+        inferred = infer_types(self._tallies(TYPE_EVIDENCE), ["sheet_id", "pos"], unlocked_cells_of, self.thresholds)
+        return resolve_types(inferred, locks, registry).drop("inferred", "confidence", "reason")
+
+    def _convert_locked(self, is_wanted: Column, *of_sheet: str) -> DataFrame:
         locks = lock_types(self._stored_types()[0]).withColumnRenamed("lock", "loaded")
-        sized = self.readings().join(locks.where(F.col("loaded.type_name").isin(*NUMBER_TYPES, "VARCHAR")), LOCK_KEY)
-        return quality.outgrown_types(self._convert(sized, "target_table"))
+        return self._convert(self.readings().join(locks.where(is_wanted), LOCK_KEY), *of_sheet)
 
     def _tallies(self, measures: Measures) -> DataFrame:
         """The kept columns of the sheets that have rows left, with their `target_table`."""
@@ -156,7 +182,7 @@ class SheetTyping:
 
     def _infer_locks(self, columns: DataFrame) -> DataFrame:
         if columns.isEmpty():
-            return columns.select(*LOCK_KEY, type_struct("TEXT").alias("inferred"))
+            return infer_nothing(columns)
         rows = narrow_scan(self.rows, columns, "sheet_id")
         cells = structure.kept_values(rows, structure.sheet_layouts(columns, *LOCK_KEY))
         return infer_types_at_once(cells, LOCK_KEY, self.thresholds)

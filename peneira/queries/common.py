@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peneira.functions.types import ColumnType
 from peneira.operators.cells import sheet_cells, spread_rows
-from peneira.operators.lineage import configured_unit_codes
+from peneira.operators.lineage import UnitCodes, configured_unit_codes
 from peneira.operators.scaling import spread
 from peneira.plans.sheet_typing import SheetTyping
 from peneira.sinks.stored_table import StoredTable
@@ -70,7 +70,7 @@ def sheet_typing(spark: SparkSession, data_dir: str) -> SheetTyping:
     return SheetTyping(*sheets_and_rows(spark, data_dir), *stored_types(spark, data_dir))
 
 
-def unit_codes(spark: SparkSession, data_dir: str) -> list[str]:
+def unit_codes(spark: SparkSession, data_dir: str) -> UnitCodes:
     return configured_unit_codes(read_table(spark, data_dir, "unit_codes"))
 
 

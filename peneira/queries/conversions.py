@@ -97,3 +97,8 @@ def column_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_outgrown_locks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locks that are too narrow for well-formed values, and the sizes that would hold them."""
     return sheet_typing(spark, data_dir).outgrown_locks()
+
+
+def find_silent_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns whose values are rounded, or lose times or letters, without any anomaly being logged."""
+    return sheet_typing(spark, data_dir).silent_losses()

@@ -5,12 +5,13 @@ source file. Neither works for millions of files. So every write adds a new fold
 commit file that lists the folders in force. A write costs as much as its own rows, readers see all
 of it or nothing, a job that dies leaves the table as it was, and nothing is ever deleted.
 
-A table has one writer at a time.
+Small, recent folders are merged as they pile up, so a table that is written all day stays quick to
+read, while its large, old folders are left alone. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -21,12 +22,13 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from peneira import filesystem
 from peneira.operators.scaling import attach
 
-MAX_FOLDERS = 32
+MAX_FOLDERS = 16
 
-# No cleaned header contains "#", so these never clash with a data column.
+# No cleaned header contains "#" or "-", so these never clash with a data column.
 _WRITTEN_IN = "#written_in"
 _REPLACED_IN = "#replaced_in"
 _ROW_INDEX = "#row_index"
+TABLE_LABEL = "table-label"
 
 
 class BatchId(NamedTuple):
@@ -38,13 +40,21 @@ class BatchId(NamedTuple):
 
 @dataclass(frozen=True)
 class _Commit:
-    """`rows` are the folders that hold rows; the keys in a `replacing` folder void all older rows."""
+    """`rows` are the folders that hold rows; the keys in a `replacing` folder void all rows with older stamps."""
 
     number: int
     schema: dict
     rows: list[str] = field(default_factory=list)
     replacing: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
+    stamp: int = 0
+
+    def successor(self) -> "_Commit":
+        return replace(self, number=self.number + 1, stamp=max(self.stamp, self.number) + 1)
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
 
 
 def conform(rows: DataFrame, schema: StructType, *others: str) -> DataFrame:
@@ -61,17 +71,24 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 class StoredTable:
-    """The table at `path`. Many rows may share a `key`; `schema` is what it has before any write."""
+    """The table at `path`; `schema` is what it has before any write.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None):
+    Many rows may share a `key`. If `is_unique` promises that they do not, upserts need not store
+    their keys apart from their rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None, is_unique: bool = False
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._initial = _Commit(0, (StructType.fromDDL(schema) if schema else StructType()).jsonValue())
+        self._is_unique = is_unique
+        self._last_seen = _Commit(0, (StructType.fromDDL(schema) if schema else StructType()).jsonValue())
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._last_commit().schema)
+        return self._last_commit().columns
 
     @property
     def n_folders(self) -> int:
@@ -79,107 +96,177 @@ class StoredTable:
         commit = self._last_commit()
         return len({*commit.rows, *commit.replacing})
 
+    def has_taken(self, batch: BatchId) -> bool:
+        return batch.number <= self._last_commit().last_batches.get(batch.stream, -1)
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change this DataFrame."""
         commit = self._last_commit()
-        schema = StructType.fromJson(commit.schema)
         if not commit.rows:
-            return empty_frame(self.spark, schema)
-        rows = self._scan(commit.rows, schema.fields)
-        if commit.replacing:
-            replaced = (
-                self._scan(commit.replacing, [schema[name] for name in self.key])
-                .groupBy(*self.key)
-                .agg(F.max(_WRITTEN_IN).alias(_REPLACED_IN))
-            )
-            rows = rows.withColumn(_ROW_INDEX, rows.metadataColumn("_metadata").row_index)
-            rows = attach(rows, replaced, self.key, _ROW_INDEX, "left")
-            rows = rows.where(F.col(_WRITTEN_IN) >= F.coalesce(_REPLACED_IN, F.lit(0)))
-        return rows.drop(_WRITTEN_IN, _REPLACED_IN, _ROW_INDEX)
+            return empty_frame(self.spark, commit.columns)
+        return self._live_rows(commit, commit.rows).drop(_WRITTEN_IN)
+
+    def declare(self, schema: StructType) -> None:
+        """Set the columns of a table that has never held rows."""
+        commit = self._begin()
+        if commit.rows:
+            raise ValueError(f"{self.path} has already been written")
+        self._publish(replace(commit, schema=schema.jsonValue()))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, with their own schema."""
-        blank = replace(self._last_commit(), schema=StructType().jsonValue(), rows=[], replacing=[])
+        blank = replace(self._begin(), schema=StructType().jsonValue(), rows=[], replacing=[])
         self._publish(self._with_rows(blank, rows))
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows. Columns that the table lacks are added, and read as null in older rows."""
-        if commit := self._begin(batch):
-            self._publish(self._with_rows(commit, rows))
+        if not (batch and self.has_taken(batch)):
+            self._publish(self._with_rows(self._begin(batch), rows))
 
     def upsert(self, rows: DataFrame, unlisted: Sequence[str] = ()) -> DataFrame:
         """Add rows in place of all stored rows with the same keys, and return them as written.
 
         The `unlisted` columns are in that result, but do not become columns of the table.
         """
-        commit = self._last_commit()
-        changed = self._with_rows(commit, rows, unlisted)
-        written = changed.rows[-1:]
-        self._publish(replace(changed, replacing=commit.replacing + written) if commit.rows else changed)
-        columns = [*StructType.fromJson(changed.schema), *(rows.schema[name] for name in unlisted)]
-        return self._scan(written, columns).drop(_WRITTEN_IN)
+        commit = self._with_rows(self._begin(), rows, unlisted)
+        *older, folder = commit.rows
+        written = self._scan([folder], [*commit.columns, *(rows.schema[name] for name in unlisted)]).drop(_WRITTEN_IN)
+        if older and self._is_unique:
+            commit = replace(commit, replacing=[*commit.replacing, folder])
+        elif older:
+            commit = self._without_keys(commit, written.select(*self.key).distinct())
+        self._publish(commit)
+        return written
+
+    @staticmethod
+    def upsert_each(tables: Mapping[str, "StoredTable"], rows: DataFrame) -> None:
+        """`upsert` into many tables of one schema, key and store, with the Spark jobs of one.
+
+        The column `TABLE_LABEL` names each row's entry of `tables`, and every table must get some rows.
+        """
+        first = next(iter(tables.values()))
+        commits = {label: _with_columns(table._begin(), rows, [TABLE_LABEL]) for label, table in tables.items()}
+        latest = max(commits.values(), key=lambda commit: commit.stamp)
+        label, stamp = f"`{TABLE_LABEL}`", f"`{_WRITTEN_IN}`"
+        stamped = conform(rows, latest.columns, label, f"{latest.stamp} AS {stamp}")
+        staged = filesystem.OwnedFolder(first.spark, first.path, "staged")
+        stamped.write.parquet(f"{staged.path}/rows", partitionBy=TABLE_LABEL)
+        if any(commit.rows for commit in commits.values()):
+            written = first.spark.read.schema(stamped.schema).parquet(f"{staged.path}/rows")
+            keys = written.select(*first.key, label, stamp).distinct()
+            keys.write.parquet(f"{staged.path}/keys", partitionBy=TABLE_LABEL)
+
+        def take(kind: str, name: str) -> str:
+            folder = _new_folder(kind)
+            staged.hand_over(f"{kind}/{TABLE_LABEL}={name}", f"{tables[name].path}/{folder}")
+            return folder
+
+        for name, commit in commits.items():
+            replacing = [*commit.replacing, take("keys", name)] if commit.rows else []
+            folders = {"rows": [*commit.rows, take("rows", name)], "replacing": replacing}
+            tables[name]._publish(replace(commit, stamp=latest.stamp, **folders))
+        staged.remove()
 
     def delete(self, keys: DataFrame) -> None:
         """Remove all rows with these keys."""
-        commit = self._last_commit()
+        commit = self._begin()
         if commit.rows:
             self._publish(self._without_keys(commit, keys))
 
     def delete_and_append(self, keys: DataFrame, rows: DataFrame, batch: BatchId | None = None) -> None:
         """`delete` and `append` as one change."""
-        if commit := self._begin(batch):
+        if not (batch and self.has_taken(batch)):
+            commit = self._begin(batch)
             self._publish(self._with_rows(self._without_keys(commit, keys) if commit.rows else commit, rows))
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which spares readers the join with replaced keys."""
         if self.n_folders > 1:
-            self.overwrite(self.read())
-
-    def compact_if_fragmented(self) -> None:
-        """For tables that are small next to the data, but are written and read by every batch."""
-        if self.n_folders >= MAX_FOLDERS:
-            self.compact()
+            self._publish(self._with_rows(replace(self._begin(), rows=[], replacing=[]), self.read()))
 
     def _last_commit(self) -> _Commit:
-        number = filesystem.count_files(self.spark, f"{self.path}/commits/*.json")
-        if number == 0:
-            return self._initial
-        return _Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(number))))
+        """Commits are numbered without gaps, so the last is found by probing in doubling steps, not by listing."""
+        commit = self._last_seen
+        number, step = commit.number, 1
+        while step:
+            is_there = filesystem.exists(self.spark, self._commit_path(number + step))
+            number, step = (number + step, 2 * step) if is_there else (number, step // 2)
+        if number > commit.number:
+            text = filesystem.read_text(self.spark, self._commit_path(number))
+            commit = self._last_seen = _Commit(**json.loads(text))
+        return commit
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/commits/{number:010}.json"
 
-    def _begin(self, batch: BatchId | None) -> _Commit | None:
-        commit = self._last_commit()
-        if batch is None:
-            return commit
-        if batch.number <= commit.last_batches.get(batch.stream, -1):
-            return None
-        return replace(commit, last_batches=commit.last_batches | {batch.stream: batch.number})
-
-    def _publish(self, changed: _Commit) -> None:
-        commit = replace(changed, number=changed.number + 1)
+    def _begin(self, batch: BatchId | None = None) -> _Commit:
+        commit = self._last_commit().successor()
+        return replace(commit, last_batches=commit.last_batches | {batch.stream: batch.number}) if batch else commit
+
+    def _publish(self, commit: _Commit) -> None:
+        commit = self._merged(commit)
         filesystem.publish_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
+        self._last_seen = commit
+
+    def _merged(self, commit: _Commit) -> _Commit:
+        """The same content in fewer than `MAX_FOLDERS` folders of either kind. Rows and keys keep their stamps."""
+        if len(commit.replacing) >= MAX_FOLDERS:
+            old, recent = self._split_by_size(commit.replacing)
+            keys = self._replaced_keys(commit, recent).withColumnRenamed(_REPLACED_IN, _WRITTEN_IN)
+            commit = replace(commit, replacing=[*old, self._write("keys", keys)])
+        if len(commit.rows) >= MAX_FOLDERS:
+            old, recent = self._split_by_size(commit.rows)
+            merged = self._write("rows", self._live_rows(commit, recent).hint("rebalance"))
+            commit = replace(commit, rows=[*old, merged], replacing=commit.replacing if old else [])
+        return commit
+
+    def _split_by_size(self, folders: list[str]) -> tuple[list[str], list[str]]:
+        """Those to leave and those to merge: the newer half, and each older folder that is no larger than these."""
+        sizes = [filesystem.total_bytes(self.spark, f"{self.path}/{folder}") for folder in folders]
+        cut = len(folders) // 2
+        while cut and sizes[cut - 1] <= sum(sizes[cut:]):
+            cut -= 1
+        return folders[:cut], folders[cut:]
+
+    def _replaced_keys(self, commit: _Commit, folders: list[str]) -> DataFrame:
+        keys = self._scan(folders, [commit.columns[name] for name in self.key])
+        return keys.groupBy(*self.key).agg(F.max(_WRITTEN_IN).alias(_REPLACED_IN))
+
+    def _live_rows(self, commit: _Commit, folders: list[str]) -> DataFrame:
+        rows = self._scan(folders, commit.columns.fields)
+        if not commit.replacing:
+            return rows
+        indexed = rows.withColumn(_ROW_INDEX, rows.metadataColumn("_metadata").row_index)
+        judged = attach(indexed, self._replaced_keys(commit, commit.replacing), self.key, _ROW_INDEX, "left")
+        return judged.where(F.col(_WRITTEN_IN) >= F.coalesce(_REPLACED_IN, F.lit(0))).select(rows.columns)
 
     def _with_rows(self, commit: _Commit, rows: DataFrame, unlisted: Sequence[str] = ()) -> _Commit:
-        schema = StructType.fromJson(commit.schema)
-        for column in rows.schema:
-            if column.name not in schema.names and column.name not in unlisted:
-                schema.add(column.name, column.dataType)
-        folder = self._write(commit, "rows", rows, schema, *unlisted)
-        return replace(commit, schema=schema.jsonValue(), rows=[*commit.rows, folder])
+        commit = _with_columns(commit, rows, unlisted)
+        folder = self._write("rows", conform(rows, commit.columns, *unlisted, f"{commit.stamp} AS `{_WRITTEN_IN}`"))
+        return replace(commit, rows=[*commit.rows, folder])
 
     def _without_keys(self, commit: _Commit, keys: DataFrame) -> _Commit:
-        schema = StructType.fromJson(commit.schema)
-        folder = self._write(commit, "keys", keys, StructType([schema[name] for name in self.key]))
+        schema = StructType([commit.columns[name] for name in self.key])
+        folder = self._write("keys", conform(keys, schema, f"{commit.stamp} AS `{_WRITTEN_IN}`"))
         return replace(commit, replacing=[*commit.replacing, folder])
 
-    def _write(self, commit: _Commit, label: str, frame: DataFrame, schema: StructType, *others: str) -> str:
-        folder = f"{label}-{uuid.uuid4().hex}"
-        stamped = conform(frame, schema, *others, f"{commit.number + 1} AS `{_WRITTEN_IN}`")
+    def _write(self, kind: str, stamped: DataFrame) -> str:
+        folder = _new_folder(kind)
         stamped.write.parquet(f"{self.path}/{folder}")
         return folder
 
     def _scan(self, folders: list[str], columns: list[StructField]) -> DataFrame:
         schema = StructType([*columns, StructField(_WRITTEN_IN, IntegerType())])
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+
+def _new_folder(kind: str) -> str:
+    return f"{kind}-{uuid.uuid4().hex}"
+
+
+def _with_columns(commit: _Commit, rows: DataFrame, unlisted: Sequence[str]) -> _Commit:
+    schema = commit.columns
+    for column in rows.schema:
+        if column.name not in schema.names and column.name not in unlisted:
+            schema.add(column.name, column.dataType, metadata=column.metadata)
+    return replace(commit, schema=schema.jsonValue())

@@ -4,11 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from peneira.functions.conversion import canonical_text
 from peneira.functions.types import ColumnType
+from peneira.operators.corrections import EXACT_NUMBERS, apply_corrections, assess_corrections, holds_text
 from peneira.operators.lineage import LINEAGE_COLUMNS
+from peneira.options import DEFAULT_THRESHOLDS, Thresholds
 from peneira.sinks.stored_table import StoredTable
 
 ORIGIN_COLUMNS = ("file_path", "row_no", *LINEAGE_COLUMNS)
@@ -29,36 +31,59 @@ def typed_column(slot: int, col_name: str, column_type: ColumnType) -> str:
     return f"CAST(get(typed_values, {slot}) AS {column_type.spark_type}) AS `{stored_name(col_name)}`"
 
 
+def _exact_text_columns(schema: Mapping[str, ColumnType]) -> list[str]:
+    numbers = (name for name, kind in schema.items() if kind.type_name == "NUMERIC" and kind.spark_type == "string")
+    return list(map(stored_name, numbers))
+
+
+def mark_exact_numbers(rows: DataFrame, schema: Mapping[str, ColumnType]) -> DataFrame:
+    """Note which string columns hold numbers, so that a later correction does not read them as raw text."""
+    for name in _exact_text_columns(schema):
+        rows = rows.withMetadata(name, EXACT_NUMBERS)
+    return rows
+
+
 def spark_schema(schema: Mapping[str, ColumnType]) -> StructType:
-    return StructType.fromDDL(", ".join(f"`{stored_name(name)}` {kind.spark_type}" for name, kind in schema.items()))
+    columns = StructType.fromDDL(", ".join(f"`{stored_name(name)}` {kind.spark_type}" for name, kind in schema.items()))
+    for name in _exact_text_columns(schema):
+        columns[name].metadata = EXACT_NUMBERS
+    return columns
 
 
-def _must_change(stored: DataType, locked: DataType) -> bool:
+def _must_change(stored: StructField, locked: StructField) -> bool:
     """A decimal that already holds all values of the locked one stays as it is."""
-    if isinstance(stored, DecimalType) and isinstance(locked, DecimalType):
-        return locked.scale > stored.scale or locked.precision - locked.scale > stored.precision - stored.scale
-    return stored != locked
+    old, new = stored.dataType, locked.dataType
+    if isinstance(old, DecimalType) and isinstance(new, DecimalType):
+        return new.scale > old.scale or new.precision - new.scale > old.precision - old.scale
+    return old != new or holds_text(stored) != holds_text(locked)
 
 
-def follow_locks(table: StoredTable, schema: Mapping[str, ColumnType]) -> list[str]:
+def follow_locks(
+    table: StoredTable, schema: Mapping[str, ColumnType], thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> list[str]:
     """Convert the stored columns whose lock has been corrected, and return their names.
 
-    The table is rewritten only if some column needs it, and readers switch over all at once. If a
-    stored value does not fit its new type, nothing changes and `LossyChangeError` is raised.
+    The table is rewritten only if some column needs it, and readers switch over all at once. If any
+    stored value would fail, be rounded or lose its time, nothing changes and `LossyChangeError` is raised.
     """
-    stored = {column.name: column.dataType for column in table.schema}
-    converted = {
-        column.name: canonical_text(F.col(column.name), stored[column.name]).try_cast(column.dataType)
-        for column in spark_schema(schema)
-        if column.name in stored and _must_change(stored[column.name], column.dataType)
-    }
-    if converted:
+    stored = table.schema
+    if not stored.names:
+        return []
+    locked = (column for column in spark_schema(schema) if column.name in stored.names)
+    changed = {column.name: column for column in locked if _must_change(stored[column.name], column)}
+    columns = StructType([changed.get(column.name, column) for column in stored])
+    if changed and not table.n_folders:
+        table.declare(columns)
+    elif changed:
+        corrections = {stored_name(name): kind for name, kind in schema.items() if stored_name(name) in changed}
         rows = table.read()
-        losses = (F.count_if(F.isnotnull(name) & value.isNull()).alias(name) for name, value in converted.items())
-        if lost := {name: n for name, n in rows.agg(*losses).first().asDict().items() if n}:
-            raise LossyChangeError(f"stored values do not fit the corrected locks: {lost}")
-        table.overwrite(rows.withColumns(converted))
-    return list(converted)
+        unsafe = assess_corrections(rows, corrections, table.key, thresholds).where("NOT is_safe").collect()
+        if unsafe:
+            counts = {column.col_name: column.n_lost + column.n_altered for column in unsafe}
+            raise LossyChangeError(f"the corrected locks would lose or alter stored values: {counts}")
+        corrected = apply_corrections(rows, corrections, table.key, thresholds)
+        table.overwrite(corrected.select(*(corrected[c.name].alias(c.name, metadata=c.metadata) for c in columns)))
+    return list(changed)
 
 
 def stored_values(rows: DataFrame) -> DataFrame:

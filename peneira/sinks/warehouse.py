@@ -5,10 +5,13 @@ import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from peneira.functions.types import TYPE_SCHEMA
+from peneira.functions.types import TYPE_SCHEMA, ColumnType
 from peneira.operators.locking import LOCK_KEY, Replay
+from peneira.operators.schemas import catalog_types
 from peneira.sinks.stored_table import StoredTable
+from peneira.sinks.typed_tables import ORIGIN_COLUMNS, spark_schema
 from peneira.workspace import run_together
 
 CONTROL_SCHEMA = """file_path string, file_name string, target_table string, modified_at timestamp_ntz,
@@ -18,6 +21,12 @@ ANOMALY_SCHEMA = """file_path string, line_no bigint, col_name string, bad_value
     action_taken string, reason string"""
 LOCK_SCHEMA = f"target_table string, col_name string, {TYPE_SCHEMA}, locked_by bigint"
 REGISTRY_SCHEMA = f"col_name string, {TYPE_SCHEMA}, last_table string, updated_at timestamp_ntz"
+QUALITY_SCHEMA = """file_path string, target_table string, modified_at timestamp_ntz, n_values bigint,
+    n_invalid bigint, n_guessed bigint, n_ambiguous bigint, verdict string, report_status string, worst_column string"""
+CATALOG_SCHEMA = "target_table string, col_name string, stored_type string"
+SCHEMA_LOG_SCHEMA = """file_path string, col_name string, changed_in string, target_table string, change_kind string,
+    old_type string, new_type string, is_regression boolean"""
+_CHANGE_KEY = ["file_path", "col_name", "changed_in", "new_type"]
 
 
 def folder_name(table_name: str) -> str:
@@ -34,15 +43,21 @@ class Warehouse:
         anomalies: The values that were loaded as null.
         locks: The type of each column of each target table. Upsert a row to correct a type.
         registry: The shared type of each column name.
+        quality: The verdict and the exact counts of each loaded file.
+        catalog: The type that each column of each target table has been given.
+        schema_log: Every change that a load has made to a table or to the registry.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.control = StoredTable(spark, f"{root}/load_control", ["file_path"], CONTROL_SCHEMA)
+        self.control = StoredTable(spark, f"{root}/load_control", ["file_path"], CONTROL_SCHEMA, is_unique=True)
         self.anomalies = StoredTable(spark, f"{root}/anomaly_log", ["file_path"], ANOMALY_SCHEMA)
-        self.locks = StoredTable(spark, f"{root}/locked_columns", LOCK_KEY, LOCK_SCHEMA)
-        self.registry = StoredTable(spark, f"{root}/column_registry", ["col_name"], REGISTRY_SCHEMA)
+        self.locks = StoredTable(spark, f"{root}/locked_columns", LOCK_KEY, LOCK_SCHEMA, is_unique=True)
+        self.registry = StoredTable(spark, f"{root}/column_registry", ["col_name"], REGISTRY_SCHEMA, is_unique=True)
+        self.quality = StoredTable(spark, f"{root}/load_quality", ["file_path"], QUALITY_SCHEMA)
+        self.catalog = StoredTable(spark, f"{root}/target_catalog", LOCK_KEY, CATALOG_SCHEMA, is_unique=True)
+        self.schema_log = StoredTable(spark, f"{root}/schema_log", _CHANGE_KEY, SCHEMA_LOG_SCHEMA, is_unique=True)
 
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/tables/{folder_name(name)}", ["file_path"])
@@ -65,9 +80,20 @@ class Warehouse:
         run_together(self.spark, [partial(table.upsert, rows) for table, rows in given.items() if rows is not None])
         return self
 
+    def create_tables(self, catalog: DataFrame) -> None:
+        """Create empty target tables like those of a database's `catalog`, with the columns that files can fill."""
+        self.catalog.upsert(catalog.select(*LOCK_KEY, "stored_type"))
+        name = F.col("col_name")
+        is_header = name.rlike(r"^[_\p{N}\p{L}&&[^\p{Lu}]]+\z")
+        fillable = catalog_types(catalog).where(is_header & ~name.isin(*ORIGIN_COLUMNS))
+        in_order = F.sort_array(F.collect_list(F.struct("col_order", name, "stored")))
+        for table, columns in fillable.groupBy("target_table").agg(in_order).toLocalIterator():
+            self.table(table).declare(spark_schema({column.col_name: ColumnType(*column.stored) for column in columns}))
+
     def purge(self, paths: DataFrame) -> None:
-        """Forget the control rows and anomalies of files that are about to be loaded again."""
-        run_together(self.spark, [partial(table.delete, paths) for table in (self.control, self.anomalies)])
+        """Forget the control rows, anomalies and verdicts of files that are about to be loaded again."""
+        tables = (self.control, self.anomalies, self.quality)
+        run_together(self.spark, [partial(table.delete, paths) for table in tables])
 
     def save_types(self, replay: Replay) -> None:
         """Store new locks, then the widened registry.
@@ -75,9 +101,20 @@ class Warehouse:
         In this order a replay after a stop in between finds the locks and arrives at the same
         registry. In the opposite order it would derive wider locks from the widened registry.
         """
+        self.save_locks(replay)
+        self.save_registry(replay)
+
+    def save_locks(self, replay: Replay) -> None:
         self.locks.upsert(replay.new_locks())
+
+    def save_registry(self, replay: Replay) -> None:
         self.registry.upsert(replay.registry_entries().drop("n_sheets"))
 
-    def compact_state(self) -> None:
-        for table in (self.control, self.anomalies, self.locks, self.registry):
-            table.compact_if_fragmented()
+    def save_changes(self, changes: DataFrame, replay: Replay) -> None:
+        """Log a load's changes, and only then make them in the catalog and the registry.
+
+        After a stop in between, the next load finds the same changes, whose entries replace themselves.
+        """
+        in_tables = self.schema_log.upsert(changes).where("changed_in = 'table'")
+        stored_types = in_tables.select(*LOCK_KEY, F.col("new_type").alias("stored_type"))
+        run_together(self.spark, [partial(self.catalog.upsert, stored_types), partial(self.save_registry, replay)])

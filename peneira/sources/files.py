@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from peneira.functions.paths import BINARY_WORKBOOK_EXTENSIONS, CSV_EXTENSIONS, WORKBOOK_EXTENSIONS, has_extension
 from peneira.operators.scaling import keep_computed, narrow_scan
+from peneira.operators.versions import VERSION_KEY
 from peneira.sources.csv_files import HEADER_ROW, csv_records, split_files
 from peneira.sources.workbooks import workbook_records
 from peneira.workspace import materialize
@@ -24,8 +25,11 @@ class FileSource(Protocol):
     def listing(self) -> DataFrame:
         """The `LISTING_COLUMNS` of every file version, without reading any content."""
 
+    def look_up(self, versions: DataFrame) -> DataFrame:
+        """The listing of those of some `file_path` and `modified_at` pairs that exist, once they can be read."""
+
     def records(self, versions: DataFrame) -> DataFrame:
-        """What `read_records` gives for some rows of the listing."""
+        """What `read_records` gives for some rows of the listing, and perhaps for a few other files."""
 
 
 @dataclass(frozen=True)
@@ -37,9 +41,12 @@ class FileTable:
     def listing(self) -> DataFrame:
         return self.files.select(*LISTING_COLUMNS)
 
+    def look_up(self, versions: DataFrame) -> DataFrame:
+        return self.listing().join(versions, VERSION_KEY, "left_semi")
+
     def records(self, versions: DataFrame) -> DataFrame:
-        files = narrow_scan(self.files, versions, "file_id")
-        return read_records(files.join(versions.select("file_id"), "file_id", "left_semi"))
+        """Files are parsed where they lie. An exact join would shuffle the bytes of the whole table."""
+        return read_records(narrow_scan(self.files, versions, "file_id"))
 
 
 def read_records(
@@ -78,7 +85,7 @@ class ParsedFiles:
     Attributes:
         files: One row per listed file, with its format and size, or its `rejection` and `problem`.
         sheets: One row per file that has a header.
-        rows: The records below the headers.
+        rows: The records below the headers. Rows without a sheet belong to no listed file.
     """
 
     files: DataFrame
@@ -117,7 +124,6 @@ def parse_files(listing: DataFrame, records: DataFrame) -> ParsedFiles:
         .select(*LISTING_COLUMNS, *CSV_FORMAT_COLUMNS, "n_rows", "n_columns", "outcome.*")
     )
     sheet_id = F.col("file_id").alias("sheet_id")
-    sheets = heads.where(F.isnotnull("cells")).select(
-        sheet_id, "file_path", "modified_at", F.col("cells").alias("headers")
-    )
+    listed = heads.where(F.isnotnull("cells")).join(listing, "file_id", "left_semi")
+    sheets = listed.select(sheet_id, "file_path", "modified_at", F.col("cells").alias("headers"))
     return ParsedFiles(files, sheets, stored.where("is_data").select(sheet_id, "row_no", "cells"))

@@ -5,8 +5,13 @@ whole listing in one process, hides empty files and names that start with an und
 open just the files that a join has picked.
 """
 
+import io
+import logging
+import math
 import sys
-from collections.abc import Iterator
+import time
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
@@ -18,58 +23,137 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peneira import filesystem
-from peneira.functions.paths import CSV_EXTENSIONS, file_name, has_extension
+from peneira.functions.paths import CSV_EXTENSIONS, has_extension
 from peneira.operators.scaling import attach
+from peneira.operators.versions import VERSION_KEY
 from peneira.sources.files import LISTING_COLUMNS, read_records
-from peneira.sources.large_csv import MAX_PATHS, literal_path, read_large_csv
+from peneira.sources.large_csv import records_of_lines
 from peneira.workspace import materialize
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
+_FILE, _FOLDER, _UNREADABLE = "file", "folder", "unreadable"
+_ENTRY_DDL = "file_path string, kind string, modified_at timestamp_ntz, size_bytes bigint"
 _ENTRY_SCHEMA = pa.schema(
-    {"file_path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us"), "size_bytes": pa.int64()}
+    {"file_path": pa.string(), "kind": pa.string(), "modified_at": pa.timestamp("us"), "size_bytes": pa.int64()}
 )
+_ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_TASK = 64 << 20
 
 
+def _entry(path: str, info: fs.FileInfo) -> dict:
+    kind = _FOLDER if info.type == fs.FileType.Directory else _FILE
+    return {"file_path": path, "kind": kind, "modified_at": (info.mtime_ns or 0) // 1000, "size_bytes": info.size or 0}
+
+
+def _entry_batches(entries: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    entries = iter(entries)
+    while chunk := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, _ENTRY_SCHEMA)
+
+
+def _name(info: fs.FileInfo) -> str:
+    """A name that is not UTF-8 is listed with escapes. It cannot be opened, and is reported as such."""
+    try:
+        return info.base_name
+    except UnicodeDecodeError as error:
+        return error.object.decode(errors="backslashreplace")
+
+
 def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, base = fs.FileSystem.from_uri(root)
     for batch in batches:
         for folder in batch["file_path"].to_pylist():
-            entries = store.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True))
-            rows = [
-                {
-                    "file_path": f"{folder}/{entry.base_name}".lstrip("/"),
-                    "is_folder": entry.type == fs.FileType.Directory,
-                    "modified_at": (entry.mtime_ns or 0) // 1000,
-                    "size_bytes": entry.size or 0,
-                }
-                for entry in entries
-            ]
-            yield pa.RecordBatch.from_pylist(rows, _ENTRY_SCHEMA)
+            try:
+                infos = store.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
+            except (OSError, UnicodeError):
+                yield from _entry_batches([{"file_path": folder, "kind": _UNREADABLE}])
+            else:
+                yield from _entry_batches(_entry(f"{folder}/{_name(info)}".lstrip("/"), info) for info in infos)
+
+
+def _look_up(root: str, settle_seconds: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, base = fs.FileSystem.from_uri(root)
+
+    def files_among(paths: list[str]) -> Iterator[dict]:
+        for path in paths:
+            try:
+                info = store.get_file_info(f"{base}/{path}")
+            except (OSError, ValueError):
+                continue
+            if info.is_file:
+                yield _entry(path, info)
+
+    for batch in batches:
+        paths = batch["file_path"].to_pylist()
+        found = list(files_among(paths))
+        ages = [time.time() - entry["modified_at"] / 1e6 for entry in found]
+        if unsettled := [age for age in ages if 0 <= age < settle_seconds]:
+            time.sleep(settle_seconds - min(unsettled))
+            found = files_among(paths)
+        yield from _entry_batches(found)
 
 
 def _open_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, base = fs.FileSystem.from_uri(root)
     for batch in batches:
-        for index, path in enumerate(batch["file_path"].to_pylist()):
+        for index, listed in enumerate(batch.to_pylist()):
             try:
-                with store.open_input_file(f"{base}/{path}") as file:
+                with _open_as_listed(store, base, listed) as file:
                     data = file.read()
             except OSError:
                 data = None
             yield batch.take([index]).append_column("file_bytes", pa.array([data], pa.binary()))
 
 
+def _open_as_listed(store: fs.FileSystem, base: str, listed: dict) -> pa.NativeFile:
+    file = store.open_input_file(f"{base}/{listed['file_path']}")
+    if file.size() != listed["size_bytes"]:
+        file.close()
+        raise OSError("the file has changed since it was listed")
+    return file
+
+
+def _read_blocks(root: str, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, base = fs.FileSystem.from_uri(root)
+    for batch in batches:
+        for index, listed in enumerate(batch.to_pylist()):
+            try:
+                with io.BufferedReader(_open_as_listed(store, base, listed)) as file:
+                    lines = _lines_starting_in(file, listed["block"], listed["block"] + block_bytes)
+            except OSError:
+                lines = [None]
+            yield batch.take(pa.repeat(index, len(lines))).append_column("data", pa.array(lines, pa.binary()))
+
+
+def _lines_starting_in(file: io.BufferedReader, start: int, end: int) -> list[bytes]:
+    if start:
+        file.seek(start - 1)
+        file.readline(end - start + 1)
+    data = file.read(max(end - file.tell(), 0))
+    if not data:
+        return []
+    if not data.endswith(b"\n"):
+        data += file.readline()
+    return data.removeprefix(b"" if start else BOM_UTF8).removesuffix(b"\n").split(b"\n")
+
+
+def _numbered(files: DataFrame) -> DataFrame:
+    return materialize(files.drop("kind").withColumn("file_id", F.monotonically_increasing_id()), "listing")
+
+
 @dataclass(frozen=True)
 class Folder:
     """The files below `root`, an absolute path or a URI. Their paths are relative to it, their times UTC.
 
+    A file of any size that is gone, locked or of another size when its turn comes fails alone.
+
     Attributes:
         sheet_name: The worksheet to read from workbooks, instead of the first.
-        large_file_bytes: CSV files above this size are read in blocks, by many tasks.
+        large_file_bytes: CSV files above this size are read in blocks of this size, by many tasks.
         settle_seconds: Files modified less than this long ago may still be being written, and wait.
     """
 
@@ -85,45 +169,62 @@ class Folder:
             raise NotADirectoryError(f"{self.root} is not a folder")
 
     def listing(self) -> DataFrame:
-        """Every settled file with its `size_bytes`. The tree is listed level by level, in parallel."""
-        list_folders = partial(_list_folders, self.root)
-        schema = "file_path string, is_folder boolean, modified_at timestamp_ntz, size_bytes bigint"
-        folders, levels = self.spark.range(1).select(F.lit("").alias("file_path")), []
-        while n_folders := folders.count():
-            tasks = min(n_folders, self.spark.sparkContext.defaultParallelism)
-            levels.append(materialize(folders.repartition(tasks).mapInArrow(list_folders, schema), "level"))
-            folders = levels[-1].where("is_folder").select("file_path")
+        """Every settled file with its `size_bytes`. The tree is listed level by level, in parallel.
+
+        A folder that cannot be read is logged and left for the next listing.
+        """
+        list_folders, kind = partial(_list_folders, self.root), F.col("kind")
+        folders, levels = self.spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), []
+        while folders is not None:
+            levels.append(level := materialize(folders.mapInArrow(list_folders, _ENTRY_DDL), "level"))
+            unreadable = F.when(kind == _UNREADABLE, F.col("file_path"))
+            n_folders, n_unreadable, example = level.agg(
+                F.count_if(kind == _FOLDER), F.count(unreadable), F.min(unreadable)
+            ).first()
+            if n_unreadable:
+                log.warning("%d folders could not be read, such as %r", n_unreadable, example)
+            folders = level.where(kind == _FOLDER).repartition(min(n_folders, self._cores)) if n_folders else None
 
         now = datetime.now(UTC).replace(tzinfo=None)
         since, until = (F.lit(str(now + timedelta(seconds=s))).cast("timestamp_ntz") for s in (-self.settle_seconds, 0))
-        files = reduce(DataFrame.union, levels).where(~F.col("is_folder") & ~F.col("modified_at").between(since, until))
-        return materialize(files.withColumn("file_id", F.monotonically_increasing_id()).drop("is_folder"), "listing")
+        is_settled = ~F.col("modified_at").between(since, until)
+        return _numbered(reduce(DataFrame.union, levels).where((kind == _FILE) & is_settled))
+
+    def look_up(self, versions: DataFrame) -> DataFrame:
+        """Only the given paths are looked at. Files that have not yet settled are waited for."""
+        is_inside = ~F.array_contains(F.split("file_path", "/"), "..")
+        paths = versions.where(is_inside).select("file_path").repartition(self._cores, "file_path").distinct()
+        found = paths.mapInArrow(partial(_look_up, self.root, self.settle_seconds), _ENTRY_DDL)
+        return _numbered(found.join(versions, VERSION_KEY, "left_semi"))
 
     def records(self, versions: DataFrame) -> DataFrame:
-        path = F.col("file_path")
-        # Spark's text source skips these names, so such files are read whole at any size.
-        is_hidden = file_name(path).rlike("^[_.]") | path.contains(":")
-        is_large = has_extension(path, CSV_EXTENSIONS) & (F.col("size_bytes") > self.large_file_bytes) & ~is_hidden
-
-        small = versions.where(~is_large)
-        total_bytes = small.agg(F.sum("size_bytes")).first()[0] or 0
-        tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-        records = read_records(small, self.sheet_name, partial(self._opened, tasks))
-
-        # Spark plans the blocks of each large file centrally, so it needs their paths in any case.
-        paths = (row.file_path for row in versions.where(is_large).select(path).toLocalIterator())
-        while chunk := list(islice(paths, MAX_PATHS)):
-            records = records.unionByName(self._large_records(chunk, versions.where(is_large)))
+        size = F.col("size_bytes")
+        is_large = has_extension(F.col("file_path"), CSV_EXTENSIONS) & (size > self.large_file_bytes)
+        small_bytes, large_bytes = versions.agg(F.sum(F.when(~is_large, size)), F.sum(F.when(is_large, size))).first()
+        records = read_records(versions.where(~is_large), self.sheet_name, partial(self._opened, small_bytes or 0))
+        if large_bytes:
+            large = versions.where(is_large)
+            read_lines = partial(self._lines, large_bytes, large)
+            in_blocks = records_of_lines(read_lines).withColumnRenamed("source", "file_id")
+            records = records.unionByName(attach(in_blocks, large.select(*LISTING_COLUMNS), ["file_id"], "row_no"))
         return records
 
-    def _opened(self, tasks: int, files: DataFrame) -> DataFrame:
-        listed = files.select(*LISTING_COLUMNS).repartition(tasks, "file_id")
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
+    def _tasks(self, n_bytes: int) -> int:
+        return max(self._cores, math.ceil(n_bytes / _BYTES_PER_TASK))
+
+    def _opened(self, n_bytes: int, files: DataFrame) -> DataFrame:
+        listed = files.select(*LISTING_COLUMNS, "size_bytes").repartition(self._tasks(n_bytes), "file_id")
         return listed.mapInArrow(partial(_open_files, self.root), f"{listed.schema.toDDL()}, file_bytes binary")
 
-    def _large_records(self, paths: list[str], versions: DataFrame) -> DataFrame:
-        base = filesystem.qualified(self.spark, self.root if "://" in self.root else f"file://{self.root}")
-        records = read_large_csv(self.spark, [literal_path(f"{base}/{path}") for path in paths])
-        # A source is a URI, in which a plus sign is not a space.
-        full_path = F.url_decode(F.replace("source", F.lit("+"), F.lit("%2B")))
-        named = records.withColumn("file_path", F.substr(full_path, F.lit(len(base) + 2))).drop("source")
-        return attach(named, versions.select(*LISTING_COLUMNS), ["file_path"], "row_no")
+    def _lines(self, n_bytes: int, files: DataFrame, wanted: DataFrame | None) -> DataFrame:
+        files = files.select(F.col("file_id").alias("source"), "file_path", "size_bytes")
+        starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(self.large_file_bytes))
+        blocks = (files if wanted is None else files.join(wanted, "source")).withColumn("block", F.explode(starts))
+        read = partial(_read_blocks, self.root, self.large_file_bytes)
+        dealt = blocks.repartition(self._tasks(n_bytes), "source", "block")
+        lines = dealt.mapInArrow(read, f"{blocks.schema.toDDL()}, data binary")
+        return lines.withColumnRenamed("size_bytes", "n_bytes")

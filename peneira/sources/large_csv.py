@@ -1,6 +1,6 @@
 """CSV files too large for one task, read in blocks with each record's true position.
 
-Spark divides a text file into blocks. Within a block, records are numbered as they are read, and the
+A file is divided into blocks. Within a block, records are numbered as they are read, and the
 running total of the blocks' counts is each block's offset in its file. So the records themselves are
 neither sorted nor shuffled. Only in files that have line breaks inside quotes, lines are shuffled
 to be put together again.
@@ -8,8 +8,7 @@ to be put together again.
 The rules are those of `peneira.sources.csv_files`, but lines must end in LF or CRLF to be divisible.
 """
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,88 +16,94 @@ from pyspark.sql import functions as F
 from peneira.functions import delimited, encodings
 from peneira.functions.fields import as_column, derive
 from peneira.functions.text import has_content
-from peneira.operators.scaling import attach, first_rows
+from peneira.operators.scaling import attach, first_rows, measured, sliced_join
 from peneira.sources.csv_files import BROKEN_QUOTE, HEADER_ROW
 from peneira.workspace import materialize
 
-# Detected formats are broadcast, one short row per file, so one call takes no more paths than this.
-MAX_PATHS = 20_000
+# Reads files as `source`, `n_bytes`, `block` and each line's `data`, a block by one task and in order.
+# Given rows with a `source`, it reads just those files and adds those rows' other columns. A byte order
+# mark is left out, and a block that cannot be read gives one line of null.
+LineReader = Callable[[DataFrame | None], DataFrame]
 
 _BLOCK = ["source", "block"]
 _PARAGRAPHS_PER_BLOCK = 1 << 18
 
 
-def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.text(list(paths), lineSep="\n").select(
+def read_large_csv(
+    spark: SparkSession, paths: Sequence[str], encoding: str | None = None, delimiter: str | None = None
+) -> DataFrame:
+    """`records_of_lines` for paths of any Hadoop file system. A `source` is a file's URI."""
+    lines = spark.read.text(list(paths), lineSep="\n").select(
         F.col("_metadata.file_path").alias("source"),
         F.col("_metadata.file_size").alias("n_bytes"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").cast("binary").alias("data"),
     )
 
+    def read_lines(files: DataFrame | None) -> DataFrame:
+        if files is None:
+            return lines
+        files, fits = measured(files)
+        if fits:
+            return lines.join(F.broadcast(files), "source")
+        joined = sliced_join(_with_serial(lines), files, ["source"], "block")
+        return joined.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "serial").drop("serial")
 
-def literal_path(path: str) -> str:
-    """`path` with its wildcard characters escaped, so that Spark reads just that file."""
-    return "".join("\\" + character if character in "\\*?[]{}" else character for character in path)
+    return records_of_lines(read_lines, encoding, delimiter)
 
 
-def detect_formats(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Per `source` file, its `encoding` and `delimiter` with their confidences."""
-    lines, data = _scan(spark, paths), F.col("data")
-    if len(lines.inputFiles()) > MAX_PATHS:
-        raise ValueError(f"formats are detected for at most {MAX_PATHS} files at a time")
-    evidence = lines.groupBy("source", "n_bytes").agg(
+def records_of_lines(read_lines: LineReader, encoding: str | None = None, delimiter: str | None = None) -> DataFrame:
+    """The records of CSV files as `source`, `row_no` and `cells`; the header is row -1.
+
+    Give both `encoding` and `delimiter` to skip their detection. Rows keep their own number of cells.
+    Each also has its file's format and `n_rows`. A file with a broken quote gives one row with a
+    `problem`, and a file of which any block cannot be read gives none.
+    """
+    is_known = encoding is not None or delimiter is not None
+    if is_known and (encoding not in encodings.ENCODINGS or delimiter not in delimited.DELIMITERS):
+        raise ValueError(f"give neither, or one each of {encodings.ENCODINGS} and {delimited.DELIMITERS}")
+    given = {"encoding": F.lit(encoding), "delimiter": F.lit(delimiter)} if is_known else {}
+    formats = None if is_known else detect_formats(read_lines)
+
+    def texts_of(files: DataFrame | None) -> DataFrame:
+        return _decoded(read_lines(files).withColumns(given)).select(*_BLOCK, "delimiter", "text")
+
+    records, blocks = _number(_with_serial(_split(texts_of(formats))))
+    broken = blocks.where("is_broken").select("source").distinct()
+    if not broken.isEmpty():
+        stitched, blocks = _number(_stitch(texts_of(broken if is_known else formats.join(broken, "source"))))
+        records = records.unionByName(stitched)
+        broken = broken.join(blocks.where(~F.col("is_broken")), "source", "left_anti")
+    records = records.unionByName(broken.withColumn("problem", F.lit(BROKEN_QUOTE)), allowMissingColumns=True)
+    return records.withColumns(given) if is_known else attach(records, formats, ["source"], "row_no")
+
+
+def detect_formats(read_lines: LineReader) -> DataFrame:
+    """Per `source` file that can be read, its `encoding` and `delimiter` with their confidences."""
+    data = F.col("data")
+    files = read_lines(None).groupBy("source", "n_bytes")
+    evidence = files.agg(
         # The line reader drops a byte order mark; it shows only in that the lines do not add up.
         (F.col("n_bytes") > F.sum(F.length(data) + 1)).alias("has_mark"),
         F.bool_and(encodings.is_utf8(data)).alias("is_utf8"),
         F.bool_and(encodings.is_utf8(data) & encodings.is_single_byte(data)).alias("is_ascii"),
         F.sum(encodings.bytes_against_cp1252(data)).alias("n_against_cp1252"),
         F.sum(encodings.control_bytes(data)).alias("n_controls"),
-    )
+        F.bool_and(data.isNotNull()).alias("is_whole"),
+    ).where("is_whole")
     choice = as_column(encodings.choose_encoding)
     found = evidence.select("source", choice.encoding.alias("encoding"), choice.confidence.alias("encoding_confidence"))
     found = materialize(found, "encodings")
 
-    filled = _decoded(lines.join(F.broadcast(found), "source")).where(has_content(F.col("text")))
+    filled = _decoded(read_lines(found)).where(has_content(F.col("text")))
     opening = first_rows(_with_serial(filled), ["source"], ["block", "serial"], delimited.SNIFFED_LINES)
     samples = found.join(opening.groupBy("source").agg(_joined_lines()), "source", "left").fillna({"text": ""})
     sniffed = derive(samples, delimited.DELIMITER_FIELDS)
     return materialize(sniffed.select(*found.columns, "delimiter", "delimiter_confidence"), "formats")
 
 
-def read_large_csv(
-    spark: SparkSession, paths: Sequence[str], encoding: str | None = None, delimiter: str | None = None
-) -> DataFrame:
-    """The records of CSV files as `source`, `row_no` and `cells`; the header is row -1.
-
-    Give both `encoding` and `delimiter` to skip their detection. Rows keep their own number of cells.
-    Each also has its file's format and `n_rows`; an unreadable file gives one row with a `problem`.
-    """
-    is_known = encoding is not None or delimiter is not None
-    if is_known and (encoding not in encodings.ENCODINGS or delimiter not in delimited.DELIMITERS):
-        raise ValueError(f"give neither, or one each of {encodings.ENCODINGS} and {delimited.DELIMITERS}")
-    formats = None if is_known else F.broadcast(detect_formats(spark, paths))
-
-    def with_format(frame: DataFrame) -> DataFrame:
-        if is_known:
-            return frame.withColumns({"encoding": F.lit(encoding), "delimiter": F.lit(delimiter)})
-        return frame.join(formats, "source")
-
-    def lines_of(sources: Sequence[str]) -> DataFrame:
-        return _decoded(with_format(_scan(spark, sources))).select(*_BLOCK, "delimiter", "text")
-
-    numbered, blocks = _number(_with_serial(_split(lines_of(paths))))
-    unreadable = blocks.where("is_broken").select("source").distinct()
-    if sources := [literal_path(unquote(row.source)) for row in unreadable.collect()]:
-        stitched, blocks = _number(_stitch(lines_of(sources)))
-        numbered = numbered.unionByName(stitched)
-        unreadable = unreadable.join(blocks.where(~F.col("is_broken")), "source", "left_anti")
-    problems = unreadable.withColumn("problem", F.lit(BROKEN_QUOTE))
-    return with_format(numbered.unionByName(problems, allowMissingColumns=True))
-
-
 def _decoded(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("text", encodings.decode(F.col("data"), F.col("encoding")))
+    return lines.withColumn("text", F.when(F.isnotnull("data"), encodings.decode(F.col("data"), F.col("encoding"))))
 
 
 def _with_serial(frame: DataFrame) -> DataFrame:
@@ -112,12 +117,14 @@ def _joined_lines() -> Column:
 
 
 def _split(texts: DataFrame) -> DataFrame:
-    pieces = delimited.split_records(F.col("text"), F.col("delimiter"))
+    """The records of each text. A block that could not be read keeps its one null."""
+    text = F.col("text")
+    pieces = F.when(text.isNull(), F.array(text)).otherwise(delimited.split_records(text, F.col("delimiter")))
     return texts.select("*", F.posexplode(pieces).alias("piece", "record")).drop("text")
 
 
 def _number(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The numbered records of all sound files, and for every block whether its file `is_broken`.
+    """The numbered records of all sound files, and for every block of a whole file whether that `is_broken`.
 
     The records are stored first. A second scan might divide the files differently, since block
     sizes depend on how many executors are alive.
@@ -125,7 +132,10 @@ def _number(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_sound = delimited.is_well_formed(F.col("record"), F.col("delimiter"))
     records = materialize(records.select(*_BLOCK, "serial", "record", "delimiter", is_sound.alias("sound")), "records")
     counted = records.groupBy(*_BLOCK).agg(
-        F.min("serial").alias("first_serial"), F.count("*").alias("n_records"), F.bool_and("sound").alias("sound")
+        F.min("serial").alias("first_serial"),
+        F.count("*").alias("n_records"),
+        F.bool_and("sound").alias("sound"),
+        F.bool_and(F.isnotnull("record")).alias("was_read"),
     )
     file = Window.partitionBy("source")
     before = F.sum("n_records").over(file.orderBy("block")) - F.col("n_records")
@@ -134,10 +144,12 @@ def _number(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         (before - F.col("first_serial") + HEADER_ROW).alias("shift"),
         (F.sum("n_records").over(file) - 1).alias("n_rows"),
         (~F.bool_and("sound").over(file)).alias("is_broken"),
+        F.bool_and("was_read").over(file).alias("is_whole"),
+        "n_records",
     )
-    blocks = materialize(blocks, "blocks")
+    blocks = materialize(blocks.where("is_whole"), "blocks")
     numbered = (
-        attach(records, blocks.where(~F.col("is_broken")), _BLOCK, "serial")
+        attach(records, blocks.where(~F.col("is_broken")), _BLOCK, "serial", n_rows="n_records")
         .withColumn("fields", delimited.split_fields(F.col("record"), F.col("delimiter")))
         .select(
             "source",
@@ -197,13 +209,15 @@ def _stitch(lines: DataFrame) -> DataFrame:
     summaries = lines.groupBy(*_BLOCK).agg(
         *(F.max_by(state, "serial").alias(state) for state in states),
         *(F.count_if(~F.col(state)).alias(f"n_{state}") for state in states),
+        F.bool_and(text.isNotNull()).alias("was_read"),
     )
     starts = (
         _follow_quotes(summaries, in_file)
         .withColumn("starts_inside", F.lag("if_outside", default=False).over(in_file))
         .withColumn("offset", F.sum(by_start("n")).over(in_file) - by_start("n"))
         .withColumn("is_left_open", F.max_by("if_outside", "block").over(file))
-        .where(~F.col("is_left_open"))
+        .withColumn("is_whole", F.bool_and("was_read").over(file))
+        .where("is_whole AND NOT is_left_open")
         .select(*_BLOCK, "starts_inside", "offset")
     )
     paragraphs = (

@@ -28,17 +28,19 @@ SCHEMAS = {
     "unit_codes": "unit_no bigint, unit_code string",
 }
 
-# A backlog is worked off in micro-batches of about this size.
-MAX_BYTES_PER_BATCH = 256 << 30
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``, be it one file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream, in which every new Parquet file is an arrival."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The same table as a stream, in which every new Parquet file is an arrival.
+
+    A backlog of any size is one batch, unless `files_per_batch` cuts it by the files' modification times.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream accepts a single file only through a glob.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

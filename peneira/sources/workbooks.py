@@ -11,7 +11,7 @@ import sys
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from itertools import islice
+from itertools import islice, takewhile
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -27,9 +27,14 @@ from peneira.sources.csv_files import HEADER_ROW
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The built-in number formats that show a date or time, and the day that their numbers count from.
+# The built-in number formats that show a date or time, and the day that numbers count from in each date system.
 DATE_FORMAT_IDS = range(14, 23)
 DAY_ZERO = datetime(1899, 12, 30)
+DAY_ZERO_1904 = datetime(1904, 1, 1)
+
+# One part of a number format: quoted text, an escaped character, something in brackets, or any other character.
+_FORMAT_PART = re.compile(r'"[^"]*"?|[\\_*].|\[[^]]*]?|.', re.DOTALL)
+_ELAPSED_TIME = re.compile(r"\[(h+|m+|s+)]")
 
 _ROWS_PER_BATCH = 10_000
 _RESULT_SCHEMA = "row_no bigint, cells array<string>, n_rows bigint, n_columns int, problem string"
@@ -68,14 +73,31 @@ def _rich_text(element: Element) -> str:
     return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
 
-def _moment(days: str) -> str:
+def shows_date(number_format: str) -> bool:
+    """Whether the first section of a custom format shows a date or a time of day, and not a duration."""
+    parts = list(takewhile(";".__ne__, _FORMAT_PART.findall(number_format.lower())))
+    return not set(parts).isdisjoint("dmyhs") and not any(map(_ELAPSED_TIME.fullmatch, parts))
+
+
+def _date_styles(archive: zipfile.ZipFile, workbook: str, styles: str) -> dict[str, datetime]:
+    """The cell styles that show dates, each with the workbook's day zero."""
+    is_1904 = any(each.get("date1904") in ("1", "true") for each in _elements(archive, workbook, "workbookPr"))
+    is_date = dict.fromkeys(DATE_FORMAT_IDS, True)
+    for formats in _elements(archive, styles, "numFmts"):
+        is_date |= {int(each.get("numFmtId", 0)): shows_date(each.get("formatCode", "")) for each in formats}
+    used = [int(style.get("numFmtId", 0)) for group in _elements(archive, styles, "cellXfs") for style in group]
+    day_zero = DAY_ZERO_1904 if is_1904 else DAY_ZERO
+    return {str(style): day_zero for style, format_id in enumerate(used) if is_date.get(format_id)}
+
+
+def _moment(days: str, day_zero: datetime) -> str:
     try:
-        return (DAY_ZERO + timedelta(seconds=(float(days) * 86_400 + 0.5) // 1)).isoformat(" ")
+        return (day_zero + timedelta(seconds=(float(days) * 86_400 + 0.5) // 1)).isoformat(" ")
     except (OverflowError, ValueError):
         return days
 
 
-def _cell_text(cell: Element, strings: list[str], date_styles: set[str]) -> str | None:
+def _cell_text(cell: Element, strings: list[str], date_styles: dict[str, datetime]) -> str | None:
     kind, namespace = cell.get("t", "n"), cell.tag[:-1]
     if kind == "inlineStr":
         return "".join(map(_rich_text, cell.findall(namespace + "is")))
@@ -86,7 +108,8 @@ def _cell_text(cell: Element, strings: list[str], date_styles: set[str]) -> str
         return strings[int(stored)]
     if kind == "b":
         return "true" if stored in ("1", "true") else "false"
-    return _moment(stored) if kind == "n" and cell.get("s", "0") in date_styles else stored
+    day_zero = date_styles.get(cell.get("s", "0"))
+    return _moment(stored, day_zero) if kind == "n" and day_zero else stored
 
 
 def _column_index(address: str) -> int:
@@ -113,12 +136,11 @@ def read_worksheet(data: bytes, sheet_name: str | None = None) -> list[dict[int,
         if not tabs:
             return []
 
-        strings, date_styles = [], set()
+        strings, date_styles = [], {}
         if "sharedStrings" in parts:
             strings = [_rich_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
         if "styles" in parts:
-            for styles in _elements(archive, parts["styles"], "cellXfs"):
-                date_styles = {str(i) for i, xf in enumerate(styles) if int(xf.get("numFmtId", 0)) in DATE_FORMAT_IDS}
+            date_styles = _date_styles(archive, workbook, parts["styles"])
 
         rows = []
         for row in _elements(archive, tabs[0], "row"):

@@ -16,7 +16,7 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
 
 def for_each_batch(
     stream: DataFrame,
-    handle: Callable[[DataFrame, BatchId], None],
+    handle: Callable[[DataFrame, BatchId], object],
     checkpoint: str,
     every: str | None,
     output_mode: str = "append",
@@ -35,9 +35,4 @@ def for_each_batch(
 
 def upsert_changes(totals: DataFrame, table: StoredTable, checkpoint: str, every: str | None) -> StreamingQuery:
     """Keep `table` equal to a streaming aggregate. A replayed batch upserts the same totals again."""
-
-    def store(changed: DataFrame, _: BatchId) -> None:
-        table.upsert(changed)
-        table.compact_if_fragmented()
-
-    return for_each_batch(totals, store, checkpoint, every, "update")
+    return for_each_batch(totals, lambda changed, _: table.upsert(changed), checkpoint, every, "update")

@@ -23,7 +23,6 @@ def apply_lines(batch: DataFrame, batch_id: BatchId, table: StoredTable) -> None
     newer = accepted.where(is_newer)
     table.delete_and_append(newer, lines_of(batch, accepted.select(*VERSION_KEY)), batch_id)
     held.upsert(newer.select("file_path", F.col("modified_at").alias("held_at")))
-    held.compact_if_fragmented()
 
 
 def keep_newest_lines(

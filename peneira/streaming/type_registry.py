@@ -1,18 +1,42 @@
 """Locks and the shared registry, carried across the batches and restarts of a stream."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peneira.operators.scaling import attach, narrow_scan
+from peneira.operators.locking import turn
+from peneira.operators.scaling import narrow_scan
 from peneira.options import DEFAULT_THRESHOLDS, Thresholds
 from peneira.plans.sheet_typing import SheetTyping
 from peneira.sinks.stored_table import BatchId, StoredTable
 from peneira.sinks.warehouse import Warehouse
 from peneira.streaming.batches import for_each_batch
-from peneira.workspace import materialize
+from peneira.workspace import materialize, run_together
+
+log = logging.getLogger(__name__)
 
 DECISION_LOG_SCHEMA = """sheet_id bigint, col_name string, target_table string, loaded_type string,
     registry_type string, set_lock boolean"""
+_TURN_SCHEMA = "modified_at timestamp_ntz, file_path string, sheet_id bigint"
+
+
+def late_sheets(decision_log: StoredTable) -> StoredTable:
+    """The sheets that arrived after a younger one had been taken. In their turn, they might have set other locks."""
+    return StoredTable(decision_log.spark, f"{decision_log.path}/late_sheets", ["sheet_id"], _TURN_SCHEMA)
+
+
+def _check_order(batch: DataFrame, batch_id: BatchId, decision_log: StoredTable) -> None:
+    """Report the sheets that come before the last turn taken, and then store this batch's last turn."""
+    taken = StoredTable(decision_log.spark, f"{decision_log.path}/last_turns", ["sheet_id"], _TURN_SCHEMA)
+    turns = batch.select(turn().alias("turn"))
+    late = turns.where(F.col("turn") < taken.read().agg(F.max(turn())).scalar()).select("turn.*")
+    if not taken.has_taken(batch_id) and (n_late := late.count()):
+        log.warning("%d sheets arrived after younger ones had set their locks", n_late)
+        late_sheets(decision_log).append(late, batch_id)
+    taken.append(turns.orderBy(F.desc("turn")).limit(1).select("turn.*"), batch_id)
 
 
 def track_types(
@@ -27,16 +51,17 @@ def track_types(
     """Lock the columns of a stream of `sheets` that arrive in time order, and log each decision.
 
     `rows` is the table that holds the sheets' rows. The log is written before the types, so that it
-    always tells of the state that the batch first met.
+    always tells of the state that the batch first met. Within a batch the order does not matter. A sheet
+    that is older than one of an earlier batch cannot undo a lock; it is taken now, and is listed in
+    `late_sheets`.
     """
 
     def lock_batch(batch: DataFrame, batch_id: BatchId) -> None:
         batch = materialize(batch, "sheets")
-        own_rows = attach(narrow_scan(rows, batch, "sheet_id"), batch.select("sheet_id"), ["sheet_id"], "row_no")
+        own_rows = narrow_scan(rows, batch, "sheet_id")
         typing = SheetTyping(batch, own_rows, warehouse.locks.read(), warehouse.registry.read(), thresholds)
-        replay = typing.replay()
+        replay, _ = run_together(warehouse.spark, [typing.replay, partial(_check_order, batch, batch_id, decision_log)])
         decision_log.append(replay.decision_log(), batch_id)
         warehouse.save_types(replay)
-        warehouse.compact_state()
 
     return for_each_batch(sheets, lock_batch, checkpoint, every)

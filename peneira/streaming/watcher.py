@@ -15,8 +15,7 @@ def load_announced(loader: Loader, events: DataFrame) -> None:
     The control table decides what is still to do, so repeated, late and replayed events are harmless.
     """
     control = loader.control()
-    saves = announcements(events).select(*VERSION_KEY).distinct()
-    announced = loader.source.listing().join(saves, VERSION_KEY, "left_semi")
+    announced = loader.source.look_up(announcements(events).select(*VERSION_KEY).distinct())
     loader.load(not_superseded(not_yet_loaded(newest_versions(announced), control), control), tried_by="watch")
 
 

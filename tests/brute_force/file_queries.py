@@ -1,10 +1,13 @@
 """What the queries over files, events, the control table and the anomaly log should return."""
 
 from collections import Counter
+from decimal import Decimal
+from fractions import Fraction
 
-from tests.brute_force import files
+from tests.brute_force import files, sheet_queries, values
 from tests.brute_force.data_folder import grouped, pick_versions, version
 from tests.brute_force.sheets import verdict, worst
+from tests.brute_force.values import BITS, Type
 
 
 def _opened(data, kind):
@@ -116,6 +119,62 @@ def ingest_folder_tables(data):
         yield from ((sheet.table, sheet.path, row_no, column.name, typed) for row_no, _, typed, _ in cells if typed)
 
 
+def ingest_folder_quality(data):
+    for own in grouped(_loaded_columns(data, pick_versions(data.files)), lambda entry: entry[0].id).values():
+        sheet, dotted = own[0][0], Counter()
+        for _, column, lock in own:
+            if lock.name in ("NUMERIC", *BITS):
+                shapes = [values.split_sign(cell)[2] for cell in column.cells.values()]
+                n_br, n_iso, _ = values.evidence(column.cells.values())
+                dotted[n_br > 0, n_iso > 0] += shapes.count("SINGLE_DOT_3DIGITS")
+        counts = {column.name: (len(column.cells), len(column.issues(lock))) for _, column, lock in own}
+        by_share = sorted((-Fraction(n_bad, n_values), name) for name, (n_values, n_bad) in counts.items() if n_bad)
+        totals = *map(sum, zip(*counts.values())), dotted[False, False], dotted[True, True]
+        grades = worst(verdict(*count) for count in counts.values())
+        yield sheet.path, sheet.table, sheet.modified_at, *totals, *grades, by_share[0][1] if by_share else None
+
+
+def ingest_folder_schema_log(data):
+    registry, firsts, locks = {name: entry.readable() for name, entry in data.registry.items()}, {}, {}
+    replay = data.replay([file.sheet for file in pick_versions(data.files) if file.loads])
+    for sheet, column, lock, new, _ in replay.log:
+        firsts.setdefault((sheet.table, column.name), sheet.path)
+        old, registry[column.name], locks[sheet.table, column.name] = registry.get(column.name), new, lock
+        if old is None or old.ddl != new.ddl:
+            kind = "add" if old is None else "widen" if old.name == new.name else "retype"
+            is_regression = (kind, new.name) == ("retype", "TEXT")
+            yield sheet.path, column.name, "registry", sheet.table, kind, old and old.ddl, new.ddl, is_regression
+    for table, name, *change in sheet_queries.plan_schema_changes(data, locks):
+        yield firsts[table, name], name, "table", table, *change
+
+
+def _widened(lock, texts):
+    """A lock that takes these recoverable values: stripped texts, or numbers with a decimal point."""
+    if lock.name == "VARCHAR":
+        return lock._replace(length=max(map(len, texts)))
+    parts = [values.plain(Decimal(text)).lstrip("-").partition(".") for text in texts]
+    digits, scale = (max(len(part[index]) for part in parts) for index in (0, 2))
+    if lock.name == "NUMERIC":
+        return lock._replace(precision=digits + 1 + (lock.scale or 0))
+    fitting = (Type(name) for name, bits in BITS.items() if all(values.fits_bits(text, bits) for text in texts))
+    return next(fitting, values.widen(lock, Type("NUMERIC", digits + scale, scale)))
+
+
+def recover_nulled_values(data):
+    failed = [
+        ((sheet.table, column.name, lock), sheet.path, row_no, values.strip(raw), failure, column)
+        for sheet, column, lock in _loaded_columns(data, pick_versions(data.files))
+        for row_no, raw, failure in column.issues(lock)
+    ]
+    for (table, name, lock), cells in grouped(failed, lambda cell: cell[0]).items():
+        numbers = (values.number_text(cell[3], cell[5].convention) for cell in cells if lock.name in ("NUMERIC", *BITS))
+        recoverable = [cell[3] for cell in cells if cell[4] == "too_long"] + list(filter(None, numbers))
+        wider = _widened(lock, recoverable) if recoverable else lock
+        stored = [values.convert(value, wider, own.convention, own.date_format)[0] for *_, value, _, own in cells]
+        assert len(stored) - stored.count(None) == len(recoverable)
+        yield from ((table, *cell[1:3], name, lock.ddl, wider.ddl, typed) for cell, typed in zip(cells, stored))
+
+
 def ingest_folder_anomalies(data):
     """In place of the reason stands whether there is one."""
     for row in _untouched(data, "anomaly_log"):

@@ -87,6 +87,11 @@ def _texts(node, tag):
     return "".join(child.data for element in elements for child in element.childNodes)
 
 
+def is_date_format(code):
+    section = re.sub(r'"[^"]*"|\\.', "", code.lower()).split(";")[0]
+    return not re.search(r"\[[hms]+]", section) and bool(re.search("[dmyhs]", re.sub(r"\[.*?]", "", section)))
+
+
 def workbook_rows(data, sheet_name=None):
     """The header and the rows, or None if unreadable."""
     try:
@@ -105,14 +110,19 @@ def workbook_rows(data, sheet_name=None):
     strings = [_texts(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
     formats = [int(style.getAttribute("numFmtId")) for style in elements("xl/styles.xml", "xf")]
 
+    codes = {int(f.getAttribute("numFmtId")): f.getAttribute("formatCode") for f in elements("xl/styles.xml", "numFmt")}
+    is_date = [is_date_format(codes[number]) if number in codes else 14 <= number <= 22 for number in formats]
+    systems = {each.getAttribute("date1904") for each in elements("xl/workbook.xml", "workbookPr")}
+    day_zero = datetime(1904, 1, 1) if systems & {"1", "true"} else datetime(1899, 12, 30)
+
     def text(cell):
         cell_type, stored = cell.getAttribute("t"), _texts(cell, "v")
         if cell_type == "s":
             return strings[int(stored)]
         if cell_type in ("inlineStr", "b", "e"):
             return {"inlineStr": _texts(cell, "t"), "b": str(stored == "1").lower(), "e": None}[cell_type]
-        if stored and cell_type in ("", "n") and 14 <= formats[int(cell.getAttribute("s") or 0)] <= 22:
-            return str(datetime(1899, 12, 30) + timedelta(seconds=round(Decimal(stored) * 86400)))
+        if stored and cell_type in ("", "n") and is_date[int(cell.getAttribute("s") or 0)]:
+            return str(day_zero + timedelta(seconds=round(Decimal(stored) * 86400)))
         return stored
 
     def column(cell):

@@ -193,3 +193,31 @@ def stream_export_verdicts(data):
             n_values = len(values_of(_cells(lines, name)))
             n_bad = sum(_converted(data)[line.line_id, name][1] is not None for line in lines)
             yield *key, name, n_values, n_bad, verdict(n_values, n_bad)
+
+
+def _outcomes(cells, target):
+    """For each value of one file's column, whether it is (lost, altered)."""
+    is_text = all(cell is None or isinstance(cell, str) for cell in cells)
+    column = values_of(cells if is_text else [values.plain(Decimal(cell)) for cell in cells if cell is not None])
+    reading = values.convention(column) if is_text else "ISO", values.dates(column)[0]
+    for value in column:
+        typed, failure = values.convert(value, target, *reading)
+        yield bool(failure), bool(typed and values.loss(value, typed, target, *reading))
+
+
+def assess_correction_losses(data):
+    proposals = [
+        ("invoice_target", "nota", Type("SMALLINT")),
+        ("invoice_target", "valor_total", Type("NUMERIC", 12, 0)),
+        ("invoice_target", "ean", Type("BIGINT")),
+        ("invoice_target", "produto", Type("VARCHAR", length=30)),
+        ("invoice_export", "quantidade", Type("INTEGER")),
+        ("invoice_export", "peso_kg", Type("NUMERIC", 9, 2)),
+        ("invoice_export", "entrega_em", Type("DATE")),
+    ]
+    for table, name, target in proposals:
+        files = grouped(data[table], version if table == "invoice_export" else lambda row: row.file_path)
+        outcomes = [list(_outcomes(_cells(lines, name), target)) for lines in files.values()]
+        lost, altered = ([outcome[index] for own in outcomes for outcome in own] for index in (0, 1))
+        n_files = sum(any(map(any, own)) for own in outcomes)
+        yield table, name, target.ddl, len(lost), sum(lost), sum(altered), n_files, n_files == 0

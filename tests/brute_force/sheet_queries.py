@@ -220,9 +220,9 @@ def render_column_types(data):
         yield *key, lock.ddl, spark_type, (lock.name, spark_type) == ("NUMERIC", "string")
 
 
-def plan_schema_changes(data):
+def plan_schema_changes(data, locks=None):
     catalog = {(row.target_table, row.col_name): row.stored_type for row in data["target_catalog"]}
-    for key, stored in data.locks.items():
+    for key, stored in (locks or data.locks).items():
         lock = stored.readable()
         if key not in catalog:
             yield *key, "add", None, lock.ddl, False
@@ -283,3 +283,15 @@ def find_outgrown_locks(data):
     for key, cells in grouped(lost, lambda cell: cell[0]).items():
         _, sheet_ids, *sizes = zip(*cells)
         yield *key, len(cells), len(set(sheet_ids)), *(None if None in size else max(size) for size in sizes)
+
+
+def find_silent_losses(data):
+    found = [
+        ((sheet.table, column.name, loss[0]), sheet.id, row_no, raw, typed, loss[1])
+        for sheet, column, _, kind in data.resolved
+        for row_no, raw, typed, _ in column.convert(kind)
+        if typed and (loss := values.loss(values.strip(raw), typed, kind, column.convention, column.date_format))
+    ]
+    for key, cells in grouped(sorted(found), lambda cell: cell[0]).items():
+        total = float(sum(cell[5] for cell in cells)) if key[2] == "rounded" else None
+        yield *key, len(cells), len({cell[1] for cell in cells}), *cells[0][3:5], total

@@ -306,6 +306,18 @@ def convert(value, target, column_convention, date_format):
     return (rounded, None) if fits else (None, "out_of_range")
 
 
+def loss(value, typed, target, column_convention, date_format):
+    """(kind, amount) of what a value lost in becoming `typed`, or None."""
+    if target.name == "NUMERIC":
+        error = abs(EXACT.subtract(Decimal(number_text(value, column_convention)), Decimal(typed)))
+        return ("rounded", error) if error else None
+    if target.name == "DATE" and moment(value, date_format) != datetime.fromisoformat(typed):
+        return "time_dropped", None
+    if target.name in ("VARCHAR", "TEXT") and target.is_identifier and digits(value) and has_letter([value]):
+        return "letters_dropped", None
+    return None
+
+
 def counts(cells):
     values = values_of(cells)
     lengths = [len(value) for value in values] or [0]

@@ -5,8 +5,10 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from peneira.sources.tables import SCHEMAS
+from tests.result_schemas import RESULT_SCHEMAS
 
 FREE_TEXT_COLUMNS = ("error_message", "reason")
 
@@ -21,6 +23,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def result_of(query, *arguments) -> DataFrame:
+    """Run a ready-made query, whose columns must have the promised names, order and types."""
+    result = query(*arguments)
+    assert result.schema.simpleString() == StructType.fromDDL(RESULT_SCHEMAS[query.__name__]).simpleString()
+    return result
+
+
 def without_free_text(frame: DataFrame) -> DataFrame:
     """Explanations are worded freely, so only whether there is one is compared."""
     return frame.withColumns({name: F.isnotnull(name) for name in FREE_TEXT_COLUMNS if name in frame.columns})

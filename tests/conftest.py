@@ -23,8 +23,17 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def without_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables, such as sf0.01", returncode=4)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -3,7 +3,7 @@
 import csv
 import io
 import zipfile
-from xml.sax.saxutils import escape
+from xml.sax.saxutils import escape, quoteattr
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -29,8 +29,11 @@ def _letters(column):
     return (_letters(column // 26 - 1) if column >= 26 else "") + chr(ord("A") + column % 26)
 
 
-def workbook_bytes(tabs):
-    """A workbook of named tabs. Their parts are numbered backwards, so only the tab order is right."""
+def workbook_bytes(tabs, number_formats=(), is_1904=False):
+    """A workbook of named tabs. Their parts are numbered backwards, so only the tab order is right.
+
+    The custom `number_formats` are the styles from 2 on.
+    """
     strings = {}
 
     def cell(value, address):
@@ -53,11 +56,15 @@ def workbook_bytes(tabs):
     items = "".join(f'<si><t xml:space="preserve">{escape(text)}</t></si>' for text in strings)
     links = [(f"tab{n}", "worksheet", f"worksheets/sheet{n}.xml") for n in numbers.values()]
     links += [(kind, kind, f"{kind}.xml") for kind in ("sharedStrings", "styles")]
-    styles = '<cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs>'
+    codes = dict(enumerate(number_formats, 164))
+    defined = "".join(f'<numFmt numFmtId="{n}" formatCode={quoteattr(code)}/>' for n, code in codes.items())
+    used = "".join(f'<xf numFmtId="{n}"/>' for n in (0, 22, *codes))
+    styles = f"<numFmts>{defined}</numFmts><cellXfs>{used}</cellXfs>"
+    book = f'<workbookPr date1904="{is_1904:d}"/><sheets>{sheets}</sheets>'
     parts |= {
         "_rels/.rels": _relationships([("book", "officeDocument", "xl/workbook.xml")]),
         "xl/_rels/workbook.xml.rels": _relationships(links),
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{sheets}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{book}</workbook>',
         "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{items}</sst>',
         "xl/styles.xml": f'<styleSheet xmlns="{_MAIN}">{styles}</styleSheet>',
     }

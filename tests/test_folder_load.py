@@ -1,15 +1,19 @@
 """Loading real folders, from the command line and from Python."""
 
 import os
+import time
+from datetime import UTC, datetime
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from peneira import Folder, Warehouse, cli
+from peneira import FileTable, Folder, Warehouse, WarehouseLoader, cli, repair_narrow_locks
 from peneira.sinks.warehouse import LOCK_SCHEMA
 from peneira.sources.files import parse_files
-from tests.comparison import assert_same_rows
-from tests.frames import frame
+from peneira.sources.tables import stream_table
+from peneira.streaming.watcher import watch_events
+from tests.comparison import assert_same_rows, rows_of
+from tests.frames import file_table, frame
 from tests.made_up_files import csv_bytes, workbook_bytes
 
 
@@ -88,7 +92,72 @@ def test_loading_again_takes_only_changes_and_follows_corrected_locks(spark, tmp
 
 def test_check_reports_without_loading(spark, tmp_path, capsys):
     save(tmp_path, {"a/good.csv": "n,m\n" + "1,2\n" * 30 + "x,2", "a/only totals.csv": "n\nTOTAL"}, at=1000)
+    save(tmp_path, {f"many/{n}.csv": "n\n1" for n in range(150)}, at=1000)
     cli.main(["check", str(tmp_path), "--warn-share", "0.5"])
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|a/good.csv|cp1252|,|31|2|2|0|61|1|SUCCESS_WITH_WARNINGS|" in shown
     assert "|a/onlytotals.csv|empty_after_cleaning|" in shown
+    assert all(f"|many/{n}.csv|" in shown for n in range(150))
+
+
+def test_lost_large_files_bad_names_and_unreadable_folders_stop_nothing(spark, tmp_path, caplog):
+    exports, large = tmp_path / "exports", "n\n" + "1\n" * 500
+    latin_name, latin_folder = os.fsdecode(b"T/pre\xe7os.csv"), os.fsdecode(b"pre\xe7os/a.csv")
+    save(exports, dict.fromkeys(["T/good.csv", "T/gone.csv", "T/cut.csv", latin_name, latin_folder], large), at=1000)
+    folder, warehouse = Folder(spark, str(exports), large_file_bytes=400), Warehouse(spark, str(tmp_path / "warehouse"))
+    listing = folder.listing()
+    (exports / "T/gone.csv").unlink()
+    (exports / "T/cut.csv").write_text(large[:600])
+    WarehouseLoader(folder, warehouse).load(listing, tried_by="scan")
+
+    expected = [("T/good.csv", 500), ("T/gone.csv", None), ("T/cut.csv", None), ("T/pre\\xe7os.csv", None)]
+    assert_same_rows(warehouse.control.read().select("file_path", "rows_loaded"), expected)
+    assert "1 folders could not be read" in caplog.text
+
+
+def test_a_file_announced_before_it_has_settled_is_waited_for(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "listing")
+    exports, now = tmp_path / "exports", int(time.time())
+    save(exports, {"T/fresh.csv": "n\n1", "T/unannounced.csv": "n\n2", "../outside.csv": "n\n3"}, at=now)
+    saved = datetime.fromtimestamp(now, UTC).replace(tzinfo=None)
+    paths = ("T/fresh.csv", "T/gone.csv", "../outside.csv")
+    events = frame(spark, "file_events", [(n, path, "created", False, saved, saved) for n, path in enumerate(paths)])
+    events.write.parquet(f"{tmp_path}/file_events.parquet")
+    loader = WarehouseLoader(Folder(spark, str(exports), settle_seconds=10), Warehouse(spark, f"{tmp_path}/warehouse"))
+    watch_events(loader, stream_table(spark, str(tmp_path), "file_events"), f"{tmp_path}/checkpoint").awaitTermination()
+    assert_same_rows(loader.control().select("file_path", "rows_loaded"), [("T/fresh.csv", 1)])
+    assert time.time() >= now + 10
+
+
+def test_tables_of_one_schema_share_their_jobs(spark, tmp_path):
+    warehouse, scheduler = Warehouse(spark, str(tmp_path)), spark.sparkContext._jsc.sc().dagScheduler()
+
+    def jobs_to_load(numbers, saved):
+        before = scheduler.numTotalJobs()
+        files = file_table(spark, *((f"{n}.csv", saved, f"n;dia\n{n};{saved}") for n in numbers))
+        WarehouseLoader(FileTable(files), warehouse).scan()
+        return scheduler.numTotalJobs() - before
+
+    assert jobs_to_load(range(100), saved=1) < 80
+    jobs_to_load(range(98, 102), saved=2)
+    found = [rows_of(warehouse.table(f"t_{n}").read().select("n", "dia")) for n in (0, 99, 101)]
+    assert found == [[(0, 1)], [(99, 2)], [(101, 2)]]
+
+
+def test_a_repair_wins_back_values_and_keeps_the_audit_tables_current(spark, tmp_path):
+    contents = {"T/a.csv": "n;preço\n1;1,5", "T/b.csv": "n;preço\n70.000;99,99\nx;2,25", "T/c.csv": "n\nmuitos"}
+    files = file_table(spark, *((path, 1, content) for path, content in contents.items()))
+    warehouse = Warehouse(spark, str(tmp_path))
+    loader = WarehouseLoader(FileTable(files), warehouse)
+    loader.scan()
+    recovered = repair_narrow_locks(loader).where("is_recovered").select("col_name", "old_type", "new_type")
+    assert_same_rows(recovered, [("n", "SMALLINT", "INTEGER"), ("preço", "NUMERIC(2,1)", "NUMERIC(4,1)")])
+    assert repair_narrow_locks(loader).where("is_recovered").isEmpty()
+
+    stored = [(1, 1.5), (70_000, 100), (None, Decimal("2.3")), (None, None)]
+    assert_same_rows(warehouse.table("t_t").read().select("n", "preço"), stored)
+    assert_same_rows(loader.control().select("file_path", "tried_by"), zip(contents, ["scan", "repair", "scan"]))
+    graded = warehouse.quality.read().select("file_path", "n_invalid", "n_guessed", "verdict")
+    assert_same_rows(graded, zip(contents, [0, 1, 1], [0, 1, 0], ["STRICT_OK", "BLOCK", "BLOCK"]))
+    changes = warehouse.schema_log.read().where("col_name = 'n'").select("file_path", "change_kind", "new_type")
+    assert_same_rows(changes, [("T/a.csv", "add", "SMALLINT"), ("T/b.csv", "retype", "INTEGER")] * 2)

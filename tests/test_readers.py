@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from peneira import Folder
 from peneira.sources.csv_files import csv_records, decoded_files, sniffed_files
 from peneira.sources.large_csv import read_large_csv
 from peneira.sources.workbooks import read_worksheet, workbook_records
@@ -89,7 +90,23 @@ def tiny_blocks(spark):
     return session
 
 
-def test_reading_in_blocks_equals_reading_whole(tiny_blocks, tmp_path):
+def read_by_spark(session, folder):
+    name = F.url_decode(F.substring_index("source", "/", -1))
+    return read_large_csv(session, [folder]).withColumn("file_path", name)
+
+
+def read_by_spark_without_broadcast(session, folder):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return read_by_spark(session, folder)
+
+
+def read_by_folder(session, folder):
+    source = Folder(session, folder, large_file_bytes=700, settle_seconds=0)
+    return source.records(source.listing())
+
+
+@pytest.mark.parametrize("read", [read_by_spark, read_by_spark_without_broadcast, read_by_folder])
+def test_reading_in_blocks_equals_reading_whole(tiny_blocks, tmp_path, read):
     chance = random.Random(3)
 
     def rows(pieces):
@@ -110,8 +127,7 @@ def test_reading_in_blocks_equals_reading_whole(tiny_blocks, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
 
-    records = read_large_csv(tiny_blocks, [str(tmp_path)])
-    name = F.url_decode(F.substring_index("source", "/", -1))
+    records, name = read(tiny_blocks, str(tmp_path)), "file_path"
     found = defaultdict(list)
     for file, *rest in rows_of(records.select(name, "encoding", "row_no", "cells", "n_rows", F.isnull("problem"))):
         found[file].append(tuple(rest))
@@ -137,6 +153,15 @@ def test_worksheet_cells_become_text():
     assert read_worksheet(workbook_bytes({"Dados": rows})) == [dict(enumerate(cells.values())), {27: "AB"}]
 
 
+@pytest.mark.parametrize(("is_1904", "moment"), [(False, "1900-04-09 12:00:00"), (True, "1904-04-10 12:00:00")])
+def test_custom_formats_that_show_dates_in_either_date_system(is_1904, moment):
+    dates = ["dd/mm/yyyy", "[$-416]MMM-YY;@", 'd" de "mmmm', "hh:mm", '"a;b" d', r"yyyy\-mm"]
+    others = ["General", "#,##0.00", '0 "dias"', r"0\h", "[Red]0;[Red]d", "[h]:mm:ss", "[MM]:ss", "0.00E+00"]
+    row = [RawCell(f's="{style}"><v>100.5</v>') for style, _ in enumerate(dates + others, 2)]
+    [found] = read_worksheet(workbook_bytes({"Dados": [row]}, dates + others, is_1904))
+    assert list(found.values()) == [moment] * len(dates) + ["100.5"] * len(others)
+
+
 def test_worksheets_are_picked_by_tab_order_or_exact_name():
     data = workbook_bytes({"Capa": [["cover"]], "Dados": [["data"]]})
     assert [read_worksheet(data, name) for name in (None, "Dados", "dados")] == [[{0: "cover"}], [{0: "data"}], []]

@@ -7,15 +7,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from peneira import workspace
+from peneira import FileTable, SheetTyping, workspace
 from peneira.operators import structure
+from peneira.operators.lineage import configured_unit_codes, with_lineage
 from peneira.operators.regrouping import regroup
 from peneira.operators.scaling import attach, first_rows, narrow_scan, sliced_join
 from peneira.queries import bookkeeping, conversions
+from peneira.sources.files import parse_files
 from tests.brute_force import sheet_queries
 from tests.brute_force.data_folder import DataFolder
 from tests.comparison import assert_same_rows, rows_of
-from tests.frames import frame, sheets_and_rows
+from tests.frames import file_table, frame, sheets_and_rows
 
 LARGEST_COMPILED_METHOD = 8000
 
@@ -24,11 +26,10 @@ def plan_of(query):
     return query._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture
-def without_broadcast(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    return session
+def shuffled_columns(query):
+    """The columns that pass through each shuffle of a plan."""
+    text = query.sparkSession._jvm.PythonSQLUtils.explainString(query._jdf.queryExecution(), "formatted")
+    return re.findall(r"\) Exchange\nInput [^:]*: (.*)", text)
 
 
 def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(without_broadcast):
@@ -83,11 +84,53 @@ def test_groups_are_cut_before_the_shuffle(spark):
     assert "Partial" in plan[plan.index("Exchange") :]
 
 
-@pytest.mark.parametrize(("n_wanted", "n_left"), [(0, 0), (3, 3), (2000, 3999)])
-def test_a_narrowed_scan_keeps_every_wanted_row(spark, n_wanted, n_left):
+@pytest.mark.parametrize("n_wanted", [0, 3, 2000])
+def test_a_narrowed_scan_keeps_every_wanted_row_and_hardly_another(spark, n_wanted):
     wanted = spark.range(0, 2 * n_wanted, 2)
     narrowed = narrow_scan(spark.range(-5, 10_000), wanted, "id")
-    assert (narrowed.count(), narrowed.join(wanted, "id").count()) == (n_left, n_wanted)
+    assert (narrowed.count(), narrowed.join(wanted, "id").count()) == (n_wanted, n_wanted)
+
+
+def test_the_bytes_of_many_pending_files_are_not_shuffled(without_broadcast, tmp_path):
+    files = file_table(without_broadcast, *((f"a/{n}.csv", 1, f"n\n{n}") for n in range(3000)))
+    files.write.parquet(f"{tmp_path}/files")
+    source = FileTable(without_broadcast.read.parquet(f"{tmp_path}/files"))
+    pending = source.listing().where("file_id % 2 = 0")
+    shuffles = shuffled_columns(source.records(pending))
+    assert shuffles and not any("file_bytes" in columns for columns in shuffles)
+    assert_same_rows(parse_files(pending, source.records(pending)).rows, [(n, 0, [str(n)]) for n in range(0, 3000, 2)])
+
+
+def test_files_that_were_read_by_chance_give_no_sheet(spark):
+    source = FileTable(file_table(spark, ("a.csv", 1, "n\n1"), ("b.csv", 1, "n\n2")))
+    parsed = parse_files(source.listing().where("file_id = 1"), source.records(source.listing()))
+    assert_same_rows(parsed.sheets.select("file_path"), [("b.csv",)])
+
+
+def test_typing_scans_the_rows_three_times_and_shuffles_no_locked_codes(without_broadcast):
+    codes = [["007"], ["08"], ["9"]]
+    sheets, rows = sheets_and_rows(without_broadcast, [("locked/a.csv", ["n"], codes), ("new/a.csv", ["n"], codes)])
+    scanned = without_broadcast.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    locks = frame(without_broadcast, "locked_columns", [("t_locked", "n", "INTEGER")])
+    searched, typing = [], SheetTyping(sheets, rows.mapInArrow(count_rows, rows.schema), locks)
+    vars(typing)["_cells_of"] = lambda columns: searched.append(columns) or SheetTyping._cells_of(typing, columns)
+    typed = rows_of(typing.values().select("sheet_id", "typed_value"))
+    assert_same_rows(typed, [(0, "7"), (0, "8"), (0, "9"), (1, "007"), (1, "08"), (1, "9")])
+    assert scanned.value == 3 * len(typed)
+    assert_same_rows(searched[0].select("sheet_id"), [(1,)])
+
+
+def test_any_number_of_unit_codes_can_be_configured(spark):
+    codes = [(n, f" {9000 - n}\t") for n in range(1500)] + [(-1, ""), (2000, "é")]
+    files = file_table(spark, *((path, 1, "") for path in ("a/7600_8000.csv", "9000/x.8999", "é7000.csv", ".csv")))
+    stamped = with_lineage(files, configured_unit_codes(frame(spark, "unit_codes", codes)))
+    assert_same_rows(stamped.select("file_id", "unb_arquivo"), [(0, "8000"), (1, None), (2, "é"), (3, None)])
 
 
 def test_finding_changes_reads_no_file_content(spark, awkward_dir):

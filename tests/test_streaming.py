@@ -12,7 +12,7 @@ from peneira.sinks.stored_table import StoredTable
 from peneira.sources.tables import stream_table
 from peneira.streaming.landing import land_csv_files, read_landing
 from peneira.streaming.newest_lines import keep_newest_lines
-from peneira.streaming.type_registry import track_types
+from peneira.streaming.type_registry import late_sheets, track_types
 from peneira.streaming.verdicts import keep_verdicts
 from peneira.streaming.watcher import watch_by_polling, watch_events
 from peneira.streaming.work_queue import keep_work_queue
@@ -109,6 +109,9 @@ def test_types_carry_over_a_restart(spark, tmp_path):
             (2, "SMALLINT", "NUMERIC(6,1)", False),
         ],
     )
+    assert late_sheets(log).read().isEmpty()
+    feed.deliver((3, "a/0.csv", first.modified_at, ["n"]))
+    assert_same_rows(late_sheets(log).read().select("file_path"), [("a/0.csv",)])
 
 
 def test_watcher_catches_up_and_never_goes_back(spark, tmp_path):
