@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peneira.llm.arrays import batch_blocks, merge_spans, run_starts, slide
+from peneira.llm.arrays import batch_blocks, merge_spans, mix, run_starts, slide
 from peneira.llm.frames import SPANS, block_udf, identified_texts, private_name, with_fields, with_finding
 from peneira.llm.sketches import MAX_BROADCAST_BYTES, CountMin, screen_repeats
 from peneira.llm.words import WRITTEN_WORD, Words, window_hashes
@@ -69,7 +69,8 @@ class _Windows:
         halves = window_hashes(self.word_hashes, width - width // 2)
         anchors = slide(halves, width // 2 + 1, np.minimum)[self.first_word]
         self.run_starts = run_starts(self.row, anchors)
-        self.anchors = anchors[self.run_starts]
+        # Least hashes are small numbers, and would crowd into the sketch's first shards.
+        self.anchors = mix(anchors[self.run_starts])
 
 
 def _find_anchors(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
