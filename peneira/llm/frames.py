@@ -10,7 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from peneira.llm.arrays import text_blocks
-from peneira.operators.scaling import broadcast_limit, planned_bytes
 from peneira.workspace import materialize
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -66,14 +65,13 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add as `name` the `finding` that was made on each row's `doc_id` and `version`, or null.
 
-    The findings are written out and measured. Within the session's limit they are broadcast and the
-    texts stay where they are; beyond it, texts are shuffled by id, without being sorted.
+    Findings grow with the corpus, so they are never broadcast. At every size the texts are shuffled once,
+    by id and without being sorted.
     """
-    findings = materialize(findings.select("doc_id", "version", "finding"), "findings", uncompressed=True)
-    strategy = "broadcast" if planned_bytes(findings) <= broadcast_limit(docs.sparkSession) else "shuffle_hash"
+    findings = materialize(findings.select("doc_id", "version", "finding"), "findings")
     doc_id, version = private_name(), private_name()
     same_row = (F.col("doc_id") == F.col(doc_id)) & (F.hash("text") == F.col(version))
-    return docs.join(findings.toDF(doc_id, version, name).hint(strategy), same_row, "left").drop(doc_id, version)
+    return docs.join(findings.toDF(doc_id, version, name).hint("shuffle_hash"), same_row, "left").drop(doc_id, version)
 
 
 def with_totals(
