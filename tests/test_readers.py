@@ -125,9 +125,9 @@ def test_reading_in_blocks_equals_reading_whole(tiny_blocks, tmp_path, read):
         "text after quote": csv_bytes(rows(tricky)) + b'1;"x"y;2\n',
     }
     for name, content in contents.items():
-        (tmp_path / name).write_bytes(content)
+        (tmp_path / f"{name}.csv").write_bytes(content)
 
-    records, name = read(tiny_blocks, str(tmp_path)), "file_path"
+    records, name = read(tiny_blocks, str(tmp_path)), F.substring_index("file_path", ".", 1)
     found = defaultdict(list)
     for file, *rest in rows_of(records.select(name, "encoding", "row_no", "cells", "n_rows", F.isnull("problem"))):
         found[file].append(tuple(rest))
