@@ -4,6 +4,7 @@ Each side is cut into slices of bounded size, and a tile is one slice of either
 over all tasks. They return only the links that join two classes, never all similar pairs.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
@@ -15,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peneira.llm.arrays import offsets_of, ranges
-from peneira.llm.frames import hash_slice, with_totals
+from peneira.llm.frames import hash_slice, task_count, with_totals
 
 SLICE_SHINGLES = 1 << 19
 # Short texts count as this many shingles, which bounds the rows of a slice.
 _LEAST_SHINGLES = 256
+# Until its tiles could occupy all tasks, a circle is cut into slices that are this many times smaller.
+_FINER = 16
 _TILE = ["circle", "left_slice", "right_slice"]
 _LINKS_PER_BATCH = 10_000
 
@@ -38,7 +41,8 @@ def verified_links(left: DataFrame, right: DataFrame, vectors: DataFrame, thresh
     rows = with_totals(rows, ["circle"], "doc_id", **sizes).dropna(subset=list(sizes))
 
     def slices(total: str, is_own_side: Column) -> Column:
-        count = F.ceil(F.col(total) / SLICE_SHINGLES)
+        needed = F.col(total) / SLICE_SHINGLES
+        count = F.ceil(F.greatest(needed, F.least(_FINER * needed, F.lit(math.isqrt(task_count(left.sparkSession))))))
         own = F.array(hash_slice(count, "doc_id"))
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), count - 1)))
 
