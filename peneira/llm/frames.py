@@ -10,7 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from peneira.llm.arrays import text_blocks
-from peneira.workspace import materialize
+from peneira.operators.scaling import task_count
+from peneira.workspace import new_folder, scratch_space
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -20,9 +21,13 @@ def private_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many ways the session means a shuffle to be split."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def kept_alone(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Write the result of `compute` to the shared folder, and remove the tables that it made on the way."""
+    path = new_folder(spark, label)
+    with scratch_space(spark):
+        result = compute()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
 
 
 def hash_slice(n_slices: Column | int, *columns: Column | str) -> Column:
@@ -68,7 +73,7 @@ def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     Findings grow with the corpus, so they are never broadcast. At every size the texts are shuffled once,
     by id and without being sorted.
     """
-    findings = materialize(findings.select("doc_id", "version", "finding"), "findings")
+    findings = findings.select("doc_id", "version", "finding")
     doc_id, version = private_name(), private_name()
     same_row = (F.col("doc_id") == F.col(doc_id)) & (F.hash("text") == F.col(version))
     return docs.join(findings.toDF(doc_id, version, name).hint("shuffle_hash"), same_row, "left").drop(doc_id, version)

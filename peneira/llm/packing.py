@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peneira.llm.frames import hash_slice, task_count
+from peneira.llm.frames import hash_slice
 from peneira.llm.tokens import ID_BYTES
+from peneira.operators.scaling import task_count
 from peneira.workspace import materialize
 
 _SLICES_PER_TASK = 8

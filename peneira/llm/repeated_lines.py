@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peneira.llm.arrays import batch_blocks, ranges, utf8_of
-from peneira.llm.frames import identified_texts, private_name, with_fields, with_finding, with_totals
+from peneira.llm.frames import identified_texts, kept_alone, private_name, with_fields, with_finding, with_totals
 from peneira.llm.sketches import MAX_BROADCAST_BYTES, BloomPair, screen_repeats
 from peneira.workspace import materialize
 
@@ -36,7 +36,12 @@ def remove_repeated_lines(
     """
     if min_documents < 2:
         raise ValueError("a repeated line needs at least 2 documents")
-    texts = identified_texts(docs)
+    find = partial(_lines_to_drop, identified_texts(docs), min_documents, keep_first, max_broadcast_bytes)
+    dropped = private_name()
+    return _drop_lines(with_finding(docs, kept_alone(docs.sparkSession, "repeated-lines", find), dropped), dropped)
+
+
+def _lines_to_drop(texts: DataFrame, min_documents: int, keep_first: bool, max_broadcast_bytes: int) -> DataFrame:
     n_lines = texts.agg(F.sum(F.regexp_count("text", F.lit("\n")) + 1)).first()[0] or 0
     screen = screen_repeats(texts, _find_hashes, BloomPair, n_lines, max_broadcast_bytes)
     suspects = screen.texts.mapInArrow(
@@ -54,9 +59,7 @@ def remove_repeated_lines(
     repeats = counted.where(F.col("n_documents") >= min_documents)
     if keep_first:
         repeats = repeats.where(place != F.col("first_place"))
-    findings = repeats.groupBy("doc_id", "version").agg(F.collect_set(F.col("line_no").cast("int")).alias("finding"))
-    dropped = private_name()
-    return _drop_lines(with_finding(docs, findings, dropped), dropped)
+    return repeats.groupBy("doc_id", "version").agg(F.collect_set(F.col("line_no").cast("int")).alias("finding"))
 
 
 class _Lines:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peneira.llm.arrays import batch_blocks, merge_spans, mix, run_starts, slide
-from peneira.llm.frames import SPANS, block_udf, identified_texts, private_name, with_fields, with_finding
+from peneira.llm.frames import SPANS, block_udf, identified_texts, kept_alone, private_name, with_fields, with_finding
 from peneira.llm.sketches import MAX_BROADCAST_BYTES, CountMin, screen_repeats
 from peneira.llm.words import WRITTEN_WORD, Words, window_hashes
 
@@ -39,7 +39,16 @@ def remove_repeated_passages(
     `doc_id` do not count, so repeated rows get equal results. A row without an id has no place in the
     order: it neither loses words nor makes others lose them. An empty table gives an empty result.
     """
-    texts = identified_texts(docs)
+    find = partial(_later_windows, identified_texts(docs), window_words, max_broadcast_bytes)
+    starts = private_name()
+    marked = with_finding(docs, kept_alone(docs.sparkSession, "repeated-windows", find), starts)
+    fields = f"text string, n_words long, n_removed long, removed_spans {SPANS}"
+    cut = block_udf(partial(_cut_windows, width=window_words), fields)
+    return with_fields(marked, cut("text", starts)).drop(starts)
+
+
+def _later_windows(texts: DataFrame, window_words: int, max_broadcast_bytes: int) -> DataFrame:
+    """For each text that has windows of an earlier document, where these start."""
     n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _USUAL_WORD_BYTES
     n_anchors = 2 * n_words / (window_words // 2 + 2)
     screen = screen_repeats(texts, partial(_find_anchors, width=window_words), CountMin, n_anchors, max_broadcast_bytes)
@@ -51,12 +60,7 @@ def remove_repeated_passages(
     )
     first_doc = F.min("doc_id").over(Window.partitionBy("high", "low"))
     later = windows.withColumn("is_later", F.isnull("low") | (F.col("doc_id") > first_doc)).where("is_later")
-    findings = later.groupBy("doc_id", "version").agg(F.collect_list("start").alias("finding"))
-
-    starts = private_name()
-    fields = f"text string, n_words long, n_removed long, removed_spans {SPANS}"
-    cut = block_udf(partial(_cut_windows, width=window_words), fields)
-    return with_fields(with_finding(docs, findings, starts), cut("text", starts)).drop(starts)
+    return later.groupBy("doc_id", "version").agg(F.collect_list("start").alias("finding"))
 
 
 class _Windows:

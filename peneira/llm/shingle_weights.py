@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peneira.llm.arrays import from_planes, hash_range, look_up, offsets_of, ranges, run_starts, runs, to_planes
-from peneira.llm.frames import hash_slice, task_count
+from peneira.llm.frames import hash_slice
 from peneira.llm.words import NORMALISED_WORD, Words, window_hashes
+from peneira.operators.scaling import task_count
 
 _BLOCK_BYTES = 6 << 20
 _COUNTS = pa.schema({"block": pa.int64(), "range": pa.int64(), "shingles": pa.binary(), "counts": pa.binary()})

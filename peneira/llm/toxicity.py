@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from peneira.llm.arrays import batch_blocks
 from peneira.llm.frames import block_udf, private_name, with_fields
 from peneira.llm.lexicon import STEM_MARK, Lexicon, folded_words
-from peneira.workspace import materialize
+from peneira.workspace import materialize, scratch_space
 
 # Common English insults, for use without labels. Fitting adds a corpus's own terms, in any language.
 STARTER_TERMS = {
@@ -102,7 +102,11 @@ def fit_toxicity(
     is labelled several times counts once, as toxic if any label says so. Without examples of both
     kinds, `start` is returned as it is.
     """
-    examples = _examples(docs, labels, max_examples)
+    with scratch_space(docs.sparkSession):
+        return _fit(_examples(docs, labels, max_examples), start, max_terms)
+
+
+def _fit(examples: DataFrame, start: ToxicityModel, max_terms: int) -> ToxicityModel:
     n_toxic, n_examples = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if not 0 < n_toxic < n_examples:
         return start

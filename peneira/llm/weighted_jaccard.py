@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peneira.llm.arrays import offsets_of, ranges
-from peneira.llm.frames import hash_slice, task_count, with_totals
+from peneira.llm.frames import hash_slice, with_totals
+from peneira.operators.scaling import task_count
 
 SLICE_SHINGLES = 1 << 19
 # Short texts count as this many shingles, which bounds the rows of a slice.
