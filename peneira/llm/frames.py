@@ -1,7 +1,9 @@
 """DataFrame steps that the corpus operators share."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +16,7 @@ from peneira.operators.scaling import task_count
 from peneira.workspace import new_folder, scratch_space
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
+_ROWS_AT_ONCE = 256
 
 
 def private_name() -> str:
@@ -61,6 +64,25 @@ def block_udf(function: Callable[..., list], fields: str) -> Callable[..., Colum
     return F.arrow_udf(by_block, spark_type)
 
 
+def map_runs(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[Iterator[dict]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Stream each run of neighbouring rows with equal `keys` through `function`, which yields rows of `schema`.
+
+    Unlike with a grouped map, a run need not fit in memory, and a short one costs next to nothing.
+    """
+    arrow_type = to_arrow_type(StructType.fromDDL(schema))
+
+    def by_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        runs = groupby((row for part in slices for row in part.to_pylist()), itemgetter(*keys))
+        results = (result for _, run in runs for result in function(run))
+        while chunk := list(islice(results, _ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, arrow_type))
+
+    return rows.mapInArrow(by_run, schema)
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """`doc_id`, `text` and `version` of the rows that have an id. The version tells apart texts of one id."""
     columns = F.col("doc_id").cast("long"), F.hash("text").alias("version"), "text"

@@ -4,12 +4,16 @@ Each applies one operator to a whole table of the folder: `documents`, `embeddin
 `labels`. Large outputs such as texts and token ids are reported as digests, so runs can be compared.
 """
 
+import hashlib
+from collections import Counter
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peneira.llm.chat import format_chats, read_loss_text, read_turns
 from peneira.llm.decontamination import find_contamination
-from peneira.llm.frames import with_fields
+from peneira.llm.frames import map_runs, with_fields
 from peneira.llm.license_templates import COMMON_NAMES, TEMPLATES
 from peneira.llm.licenses import find_licenses
 from peneira.llm.near_duplicates import near_duplicate_classes
@@ -70,31 +74,32 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, then count and digest the turns and the trained text that can be read back.
 
-    A SHA-256 cannot be computed in pieces, so unlike the formatting this gathers each conversation.
+    The parts of a conversation are streamed through its digests in order, so none has to fit in memory.
     """
     formatted = F.col("formatted")
     parts = with_fields(format_chats(turns), F.struct(read_turns(formatted).alias("turns")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = F.struct(
-        F.isnull("part").alias("is_last"),
+    read_back = parts.select(
+        "conv_id",
         "part",
+        F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("lines"),
         read_loss_text(formatted, F.col("loss_spans")).alias("loss"),
+        F.length(formatted).alias("formatted_chars"),
     )
-    chats = parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-    )
-    loss = F.array_join("parts.loss", "")
-    return chats.select(
-        "conv_id",
-        "n_turns",
-        _sha256(F.array_join("parts.lines", "")).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        _sha256(loss).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    schema = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+        formatted_chars long"""
+    return map_runs(in_order, ["conv_id"], _digest_conversation, schema)
+
+
+def _digest_conversation(parts: Iterator[dict]) -> Iterator[tuple]:
+    lines, loss, totals = hashlib.sha256(), hashlib.sha256(), Counter()
+    for part in parts:
+        lines.update(part["lines"].encode())
+        loss.update(part["loss"].encode())
+        totals.update(turns=part["n_turns"], loss=len(part["loss"]), formatted=part["formatted_chars"])
+    yield part["conv_id"], totals["turns"], lines.hexdigest(), totals["loss"], loss.hexdigest(), totals["formatted"]
 
 
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:

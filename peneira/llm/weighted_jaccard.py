@@ -6,17 +6,13 @@ over all tasks. They return only the links that join two classes, never all simi
 
 import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peneira.llm.arrays import offsets_of, ranges
-from peneira.llm.frames import hash_slice, with_totals
+from peneira.llm.frames import hash_slice, map_runs, with_totals
 from peneira.operators.scaling import task_count
 
 SLICE_SHINGLES = 1 << 19
@@ -25,7 +21,6 @@ _LEAST_SHINGLES = 256
 # Until its tiles could occupy all tasks, a circle is cut into slices that are this many times smaller.
 _FINER = 16
 _TILE = ["circle", "left_slice", "right_slice"]
-_LINKS_PER_BATCH = 10_000
 
 
 def verified_links(left: DataFrame, right: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -47,30 +42,18 @@ def verified_links(left: DataFrame, right: DataFrame, vectors: DataFrame, thresh
         own = F.array(hash_slice(count, "doc_id"))
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), count - 1)))
 
-    return (
+    tiles = (
         rows.join(vectors.hint("merge"), "doc_id")
         .withColumn("left_slice", slices("on_left", is_left))
         .withColumn("right_slice", slices("on_right", ~is_left))
         .select(*_TILE, "is_left", "leader", "shingles", "weights", "shared_weight", "own_weight", "doc_id")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "doc_id")
-        .mapInArrow(partial(_link_tiles, threshold=threshold), "a long, b long")
     )
+    return map_runs(tiles, _TILE, lambda tile: _link_tile(list(tile), threshold), "a long, b long")
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist())
-    links = []
-    for _, tile in groupby(rows, itemgetter(*_TILE)):
-        links += _link_tile(list(tile), threshold)
-        if len(links) >= _LINKS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(links)
-            links = []
-    if links:
-        yield pa.RecordBatch.from_pylist(links)
-
-
-def _link_tile(rows: list[dict], threshold: float) -> Iterator[dict]:
+def _link_tile(rows: list[dict], threshold: float) -> Iterator[tuple[int, int]]:
     is_left, leader, shared, own = (
         np.array([row[name] for row in rows]) for name in ("is_left", "leader", "shared_weight", "own_weight")
     )
@@ -93,5 +76,5 @@ def _link_tile(rows: list[dict], threshold: float) -> Iterator[dict]:
         probe[feature[mine]] = 0
         overlap = np.add.reduceat(smaller, offsets_of(sizes[others])[:-1], dtype=np.float64)
         joined = np.unique(leader[others[overlap >= needed[others]]])
-        yield from ({"a": int(leader[row]), "b": other} for other in joined.tolist())
+        yield from ((int(leader[row]), other) for other in joined.tolist())
         leader[np.isin(leader, joined)] = leader[row]

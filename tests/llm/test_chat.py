@@ -1,5 +1,7 @@
 """All conversations here are made up for the tests."""
 
+import re
+
 from peneira.llm.chat import ChatTemplate, format_chats
 from peneira.llm.queries import chat_round_trip
 from tests.brute_force.data_folder import grouped
@@ -46,7 +48,7 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     assert sum(conv_id == 99 for conv_id, _ in formatted) == 12
 
 
-def test_an_empty_table_and_no_python(spark):
-    chats = chat_round_trip(frame(spark, TURNS, []))
-    assert chats.collect() == []
-    assert "Python" not in chats._jdf.queryExecution().toString()
+def test_an_empty_table_and_formatting_without_python(spark):
+    turns = frame(spark, TURNS, [])
+    assert chat_round_trip(turns).collect() == []
+    assert not re.search("Python|Arrow|Pandas", format_chats(turns)._jdf.queryExecution().toString())

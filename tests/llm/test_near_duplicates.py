@@ -27,7 +27,8 @@ def test_classes_equal_those_of_comparing_all_pairs(without_broadcast, monkeypat
     monkeypatch.setattr(weighted_jaccard, "SLICE_SHINGLES", 2000)
     prose = Prose(3)
     texts = [prose.text(prose.randrange(1, 300)) for _ in range(60)]
-    texts += [texts[0], texts[1].replace("w", "W").replace(" ", ", "), "Two words", "two WORDS!", "la " * 90, "la " * 99]
+    texts += [texts[0], texts[1].replace("w", "W").replace(" ", ", ")]
+    texts += ["Two words", "two WORDS!", "la " * 90, "la " * 99]
     for size in (2, 2, 5, 20, 90):
         # Edits of edits, so that many pairs lie close to the threshold and classes are chains.
         family = [prose.text(200)]

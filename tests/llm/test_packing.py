@@ -22,7 +22,7 @@ PIECES = "doc_id long, start long, length long, token_ids binary"
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
-    parts = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "　", "\x85", "\x1c", "\x00", "é", "ß", "中", "\U0001f600"]
+    parts = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "\u3000", "\x85", "\x1c", "\x00", "é", "ß", "中", "\U0001f600"]
     parts += ["the", "ing", "'s", "'", "ll", "12", ".", "<|endoftext|>", "<|"]
     prose = Prose(6)
     encoder = Encoder(Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8"))
@@ -50,7 +50,8 @@ def test_the_plan_does_not_grow_with_the_corpus():
 def test_every_token_gets_exactly_one_place(spark):
     prose = Prose(7)
     rows = [(n, prose.text(prose.randrange(40))) for n in range(400)]
-    rows += [(400, None), (401, ""), (402, " a" * 63), (403, " a" * 64), (404, prose.text(30_000)), (None, "x"), rows[9]]
+    rows += [(400, None), (401, ""), (402, " a" * 63), (403, " a" * 64), (404, prose.text(30_000))]
+    rows += [(None, "x"), rows[9]]
     pieces = tokenize_into_pieces(with_clashing_columns(documents(spark, rows)), 64)
     placed = pack_pieces(pieces.withColumns({"rank": F.lit("mine"), "offset": F.lit("replaced")}), 64)
     found = rows_of(placed.select(*pieces.columns, "rank", "sequence_id", "offset", "length"))

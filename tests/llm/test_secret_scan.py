@@ -71,7 +71,7 @@ def test_only_candidates_with_a_sound_structure_are_confirmed(spark):
 
 def test_patterns_and_odd_rows(spark):
     prose = Prose(14)
-    parts = ["password", "TOKEN", "toKen", "Api_Key", "apikey", "=", " : ", '"', "'", " ", "\n", "é\U0001f600"]
+    parts = ["password", "TOKEN", "to\u212aen", "Api_Key", "apikey", "=", " : ", '"', "'", " ", "\n", "é\U0001f600"]
     parts += ["AKIA", "ABCDEF", "0123456789abcdef", "abc", "secret=1234"]
     rows = [(n, "".join(prose.choices(parts, k=n % 30))) for n in range(3000)] + odd_rows()
     found = spans_of(with_clashing_columns(documents(spark, rows)))

@@ -15,7 +15,7 @@ LABELS = "doc_id long, toxic int"
     ("text", "weights"),
     [
         ("You IDIOT! idiots, idiot", [0.9, 0.5, 0.9]),
-        ("1d10t іdіоt ｉdiot id​iot id!ot", [0.9] * 5),
+        ("1d10t іdіоt \uff49diot id\u200biot id!ot", [0.9] * 5),
         ("$cum 5cum scum$$$ @scum", [0.7] * 4),
         ("l0ser 1oser", [0.3] * 2),
         ("Shut\n  up", [0.4]),
