@@ -25,11 +25,13 @@ def private_name() -> str:
 
 
 def kept_alone(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Write the result of `compute` to the shared folder, and remove the tables that it made on the way."""
+    """Write the result of `compute` to the shared folder, and free the tables and shuffles that led to it."""
     path = new_folder(spark, label)
     with scratch_space(spark):
         result = compute()
         result.write.parquet(path)
+    # Spark deletes shuffle files when their plan is collected, which it may not do by itself for half an hour.
+    spark._jvm.System.gc()
     return spark.read.schema(result.schema).parquet(path)
 
 

@@ -63,7 +63,8 @@ def shingle_vectors(texts: DataFrame, weighting: Weighting) -> DataFrame:
     )
     counts = blocks.applyInArrow(lambda block: _count_block(block, weighting.shingle_words, n_blocks), _COUNTS_DDL)
     totals = counts.groupBy("range").applyInArrow(_total_range, _COUNTS_DDL).groupBy("block")
-    return blocks.cogroup(totals).applyInArrow(lambda block, found: _weigh(block, found, weighting), _VECTORS_DDL)
+    answered = blocks.cogroup(totals)
+    return answered.applyInArrow(lambda block, answers: _weigh(block, answers, weighting, n_blocks), _VECTORS_DDL)
 
 
 def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,44 +92,43 @@ def _term_frequencies(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, n
     return row[firsts], shingles[firsts], np.diff(firsts, append=len(row))
 
 
-def _counts_row(block: int, part: int, shingles: np.ndarray, counts: np.ndarray) -> dict:
-    return {"block": block, "range": part, "shingles": to_planes(shingles), "counts": to_planes(counts)}
+def _count_block(texts: pa.Table, width: int, n_ranges: int) -> pa.Table:
+    shingles, counts = np.unique(_term_frequencies(texts["text"], width)[1], return_counts=True)
+    block, part = texts["block"][0].as_py(), hash_range(shingles, n_ranges)
+    rows = [(block, part[own.start], to_planes(shingles[own]), to_planes(counts[own])) for own in runs(part)]
+    return _table(rows, _COUNTS)
 
 
-def _read_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The block, hash and count of every entry."""
-    shingles = [from_planes(data, np.uint64) for data in rows["shingles"].to_pylist()]
-    counts = [from_planes(data, np.int64) for data in rows["counts"].to_pylist()]
-    block = np.repeat(rows["block"].to_numpy(), list(map(len, shingles)))
-    return block, np.concatenate(shingles), np.concatenate(counts)
+def _total_range(asked: pa.Table) -> pa.Table:
+    """A block knows what it has asked, so `shingles` in an answer is just one bit for each: is it shared?"""
+    shingles = [from_planes(data, np.uint64) for data in asked["shingles"].to_pylist()]
+    which = np.unique(np.concatenate(shingles), return_inverse=True)[1]
+    totals = np.bincount(which, _counts(asked)).astype(np.int64)[which]
+    by_block = zip(asked["block"].to_pylist(), np.split(totals, offsets_of(list(map(len, shingles)))[1:]))
+    part = asked["range"][0].as_py()
+    rows = [(block, part, np.packbits(own > 1).tobytes(), to_planes(own[own > 1])) for block, own in by_block]
+    return _table(rows, _COUNTS)
 
 
-def _count_block(texts: pa.Table, width: int, n_ranges: int) -> pa.Table:
-    shingles, counts = np.unique(_term_frequencies(texts["text"], width)[1], return_counts=True)
-    block, part = texts["block"][0].as_py(), hash_range(shingles, n_ranges)
-    rows = [_counts_row(block, part[own.start], shingles[own], counts[own]) for own in runs(part)]
-    return pa.Table.from_pylist(rows, _COUNTS)
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
-def _total_range(rows: pa.Table) -> pa.Table:
-    block, shingles, counts = _read_counts(rows)
-    which = np.unique(shingles, return_inverse=True)[1]
-    totals = np.bincount(which, counts).astype(np.int64)[which]
-    block, shingles, totals = (column[totals > 1] for column in (block, shingles, totals))
-    part = rows["range"][0].as_py()
-    answers = [_counts_row(block[own.start], part, shingles[own], totals[own]) for own in runs(block)]
-    return pa.Table.from_pylist(answers, _COUNTS)
+def _counts(rows: pa.Table) -> np.ndarray:
+    return np.concatenate([from_planes(data, np.int64) for data in rows["counts"].to_pylist()])
 
 
-def _weigh(texts: pa.Table, answers: pa.Table, weighting: Weighting) -> pa.Table:
+def _weigh(texts: pa.Table, answers: pa.Table, weighting: Weighting, n_ranges: int) -> pa.Table:
     if not len(answers):
         return _VECTORS.empty_table()
     row, shingles, tf = _term_frequencies(texts["text"], weighting.shingle_words)
-    _, known, totals = _read_counts(answers)
-    order = np.argsort(known)
-    shared, places = look_up(known[order], shingles)
+    ordered, answers = np.sort(shingles), answers.sort_by("range")
+    asked = ordered[run_starts(ordered)]
+    replies = zip(answers["shingles"].to_pylist(), runs(hash_range(asked, n_ranges)), strict=True)
+    is_shared = [np.unpackbits(np.frombuffer(bits, np.uint8), count=own.stop - own.start) for bits, own in replies]
+    shared, places = look_up(asked[np.concatenate(is_shared).view(bool)], shingles)
     df = np.ones(len(shingles))
-    df[shared] = totals[order[places]]
+    df[shared] = _counts(answers)[places]
     weights = (tf * (1 + np.log((1 + weighting.n_texts) / (1 + df)))).astype(np.float32)
     own_weight = np.bincount(row, weights * (df == 1))
 
@@ -137,6 +137,6 @@ def _weigh(texts: pa.Table, answers: pa.Table, weighting: Weighting) -> pa.Table
     for part in runs(row):
         text, shared_weight = row[part.start], weights[part].sum(dtype=np.float64)
         if shared_weight >= weighting.min_shared * (shared_weight + own_weight[text]):
-            values = doc_ids[text], shingles[part].tobytes(), weights[part].tobytes(), shared_weight, own_weight[text]
-            vectors.append(dict(zip(_VECTORS.names, values)))
-    return pa.Table.from_pylist(vectors, _VECTORS)
+            entries = shingles[part].tobytes(), weights[part].tobytes()
+            vectors.append((doc_ids[text], *entries, shared_weight, own_weight[text]))
+    return _table(vectors, _VECTORS)
