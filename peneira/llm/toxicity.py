@@ -52,17 +52,22 @@ STARTER_EXCEPTIONS = (
 )
 # Added to every text's length, so that one word does not decide as much in a very short text.
 _EXTRA_WORDS = 100
+# A term's count and a text's length enter with this power: several insults outweigh one that is
+# repeated, and padding hides them less.
+_DAMPING = 0.7
 
 _STEM_LENGTHS = range(4, 9)
 # Before any evidence, one term in a thousand is taken to be abusive.
 _PRIOR_LOG_ODDS = math.log(1e-3)
 # An abusive term is in clean documents this much less often than an ordinary one.
-_CLEAN_SHARE = 0.15
+_CLEAN_SHARE = 0.3
+# One document counts for at most this many uses of a term, and for that only at one use per 100 words.
+_MOST_USES = 3
 _LEAST_WEIGHT = 0.1
 
 
 class ToxicityModel(NamedTuple):
-    """The score is ``sigmoid(slope * sqrt(matched weight per 100 words) + intercept)``."""
+    """The score is ``sigmoid(slope * sqrt(density) + intercept)``, of the matched weight per 100 words."""
 
     weights: Mapping[str, float] = STARTER_TERMS
     exceptions: tuple[str, ...] = STARTER_EXCEPTIONS
@@ -112,19 +117,19 @@ def _fit(examples: DataFrame, start: ToxicityModel, max_terms: int) -> ToxicityM
         return start
 
     def weight(toxic: Column, clean: Column) -> Column:
-        """The chance that a term of so many toxic and clean documents is abusive, and not ordinary."""
+        """The chance that a term of so many uses in toxic and clean documents is abusive, and not ordinary."""
         base_rate = n_toxic / n_examples
         lift = (1 - _CLEAN_SHARE * (1 - base_rate)) / base_rate
         return _sigmoid(_PRIOR_LOG_ODDS + toxic * math.log(lift) + clean * math.log(_CLEAN_SHARE))
 
     toxic, clean = F.sum("n_toxic"), F.sum("n_clean")
     terms = (
-        examples.mapInArrow(_count_terms, "term string, n_toxic long, n_clean long")
+        examples.mapInArrow(_count_terms, "term string, n_toxic double, n_clean double")
         .groupBy("term")
         .agg(
             weight(toxic, clean).alias("weight"),
-            weight(toxic - 1, clean).alias("less_one_toxic"),
-            weight(toxic, F.greatest(clean - 1, F.lit(0))).alias("less_one_clean"),
+            weight(F.greatest(toxic - _MOST_USES, F.lit(0)), clean).alias("less_one_toxic"),
+            weight(toxic, F.greatest(clean - _MOST_USES, F.lit(0))).alias("less_one_clean"),
         )
         .where(F.col("less_one_clean") >= _LEAST_WEIGHT)
         .orderBy(F.desc("weight"), "term")
@@ -148,10 +153,12 @@ def _sigmoid(log_odds: Column) -> Column:
 
 
 def _match(texts: pa.Array, lexicon: Lexicon) -> list[tuple]:
-    return [
-        (100 * sum(weight for _, weight in hits) / (n_words + _EXTRA_WORDS), sorted({term for term, _ in hits}))
-        for n_words, hits in map(lexicon.match, texts.to_pylist())
-    ]
+    rows = []
+    for n_words, hits in map(lexicon.match, texts.to_pylist()):
+        hundreds = (n_words + _EXTRA_WORDS) / 100
+        density = sum(weight * (count / hundreds) ** _DAMPING for (_, weight), count in Counter(hits).items())
+        rows.append((density, sorted({term for term, _ in hits})))
+    return rows
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -161,16 +168,24 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return materialize(texts.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples")
 
 
+def _uses(text: str | None) -> dict[str, float]:
+    """How often a text uses each word and stem. A stray use in a long text says little, and counts for little.
+
+    The counts are multiples of 1/1024, so that their sums do not depend on the order of adding.
+    """
+    words = folded_words(text)
+    uses = Counter([*words, *(word[:n] + STEM_MARK for n in _STEM_LENGTHS for word in words if len(word) >= n)])
+    per_use = math.ceil(1024 * min(1, _MOST_USES * 100 / (len(words) + _EXTRA_WORDS))) / 1024
+    return {term: min(count * per_use, _MOST_USES) for term, count in uses.items()}
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents of each block every word and stem occurs."""
     for block in batch_blocks(batches):
         counts = {True: Counter(), False: Counter()}
         for text, toxic in zip(block["text"].to_pylist(), block["toxic"].to_pylist()):
-            words = set(folded_words(text))
-            counts[toxic].update(words)
-            counts[toxic].update({word[:n] + STEM_MARK for word in words for n in _STEM_LENGTHS if n <= len(word)})
+            counts[toxic].update(_uses(text))
         if terms := list(counts[True].keys() | counts[False].keys()):
-            n_toxic, n_clean = ([counts[toxic].get(term, 0) for term in terms] for toxic in (True, False))
+            n_toxic, n_clean = (np.array([own.get(term, 0) for term in terms], float) for own in counts.values())
             yield pa.record_batch({"term": terms, "n_toxic": n_toxic, "n_clean": n_clean})
 
 
