@@ -1,6 +1,6 @@
 """A Spark session for the command line and for local work.
 
-The library itself runs in any session and changes none of its SQL settings.
+The library itself runs in any session and leaves its SQL settings as they were.
 """
 
 from pyspark.sql import SparkSession

@@ -1,13 +1,32 @@
 """Starting the streaming queries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from peneira.sinks.stored_table import BatchId, StoredTable
 from peneira.workspace import scratch_space
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_choosing_state_store = Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside the block keep their state in RocksDB, unless the session has chosen a store."""
+    with _choosing_state_store:
+        chosen = spark.conf.get(_STATE_STORE, None)
+        spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+        try:
+            yield
+        finally:
+            if not chosen:
+                spark.conf.unset(_STATE_STORE)
+
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -34,5 +53,9 @@ def for_each_batch(
 
 
 def upsert_changes(totals: DataFrame, table: StoredTable, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Keep `table` equal to a streaming aggregate. A replayed batch upserts the same totals again."""
-    return for_each_batch(totals, lambda changed, _: table.upsert(changed), checkpoint, every, "update")
+    """Keep `table` equal to a streaming aggregate. A replayed batch upserts the same totals again.
+
+    Without a watermark the aggregate's state only grows, so it is kept off the heap.
+    """
+    with _state_on_disk(totals.sparkSession):
+        return for_each_batch(totals, lambda changed, _: table.upsert(changed), checkpoint, every, "update")

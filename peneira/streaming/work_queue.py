@@ -22,7 +22,7 @@ def keep_work_queue(events: DataFrame, queue: StoredTable, checkpoint: str, ever
     """Keep one row per announced version in `queue`, a table keyed by version.
 
     An event that is delivered twice counts once. Events can be days late and none may be lost, so
-    there is no watermark; for a long history, use Spark's RocksDB state store.
+    there is no watermark.
     """
     work = (
         announcements(events)

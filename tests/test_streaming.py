@@ -59,6 +59,8 @@ def test_work_queue_counts_each_event_once(spark, tmp_path):
     feed.replay_last_batch()
     expected = [("a.csv", day(1), 2, day(2), day(20), True), ("b.csv", day(1), 1, day(20), day(20), False)]
     assert_same_rows(queue.read(), expected)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_each_file_lands_once(spark, tmp_path):
