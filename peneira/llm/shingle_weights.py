@@ -1,9 +1,8 @@
 """TF-IDF vectors of word shingles, with exact document frequencies over the whole corpus.
 
-Distinct texts are dealt into *blocks*, and the hashes of shingles into as many *ranges*; both have a
-fixed size, however large the corpus is. A block sends each range its distinct shingles with their
-counts, and gets back the totals of those that more than one text has. A shingle that is in every
-document thus costs its range one entry per block.
+Distinct texts are dealt into equal *blocks*, and the hashes of shingles into as many *ranges*. A block
+sends each range one row with its distinct shingles and their counts, and gets back the totals of those
+that more than one text has. A shingle that is in every document thus costs its range one entry per block.
 """
 
 import math
@@ -21,6 +20,8 @@ from peneira.llm.words import NORMALISED_WORD, Words, window_hashes
 from peneira.operators.scaling import task_count
 
 _BLOCK_BYTES = 6 << 20
+# Beyond 400 GB, blocks grow so that a row still carries the shingles of this much text: 100 MB at 100 TB.
+_LEAST_BYTES_PER_ROW = 100
 _COUNTS = pa.schema({"block": pa.int64(), "range": pa.int64(), "shingles": pa.binary(), "counts": pa.binary()})
 _COUNTS_DDL = "block long, range long, shingles binary, counts binary"
 _VECTORS = pa.schema(
@@ -51,7 +52,8 @@ def shingle_vectors(texts: DataFrame, weighting: Weighting) -> DataFrame:
     `shared_weight`. The rest can match nothing, so only its sum is kept, as `own_weight`. A text that
     shares less than `min_shared` of its weight cannot be that similar to any other and gets no row.
     """
-    n_blocks = max(task_count(texts.sparkSession), math.ceil(weighting.n_bytes / _BLOCK_BYTES))
+    block_bytes = max(_BLOCK_BYTES, math.isqrt(_LEAST_BYTES_PER_ROW * weighting.n_bytes))
+    n_blocks = max(task_count(texts.sparkSession), math.ceil(weighting.n_bytes / block_bytes))
     blocks = (
         texts.sortWithinPartitions("digest", "doc_id")
         .mapInArrow(_first_of_each_digest, texts.schema)
