@@ -39,12 +39,12 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
+def spread(frame: DataFrame, *keys: Column | str, task_bytes: int = _BYTES_WORTH_A_TASK) -> DataFrame:
     """Deal an input that is too small to be split by the scan over all cores. Large inputs stay put."""
     if frame.isStreaming:
         return frame
     cores, size = frame.sparkSession.sparkContext.defaultParallelism, planned_bytes(frame)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    tasks = min(cores, size // task_bytes)
     scan_tasks = max(1, size // _SMALLEST_SCAN_SPLIT)
     return frame.repartition(tasks, *keys) if tasks > 2 * scan_tasks else frame
 

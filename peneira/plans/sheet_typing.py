@@ -17,7 +17,7 @@ from peneira.operators.inference import infer_types, infer_types_at_once
 from peneira.operators.locking import LOCK_KEY, Replay, infer_nothing, lock_types, replay_in_order, resolve_types
 from peneira.operators.measures import READING, TYPE_EVIDENCE, VALUES, Measures
 from peneira.operators.profiling import profile_columns
-from peneira.operators.scaling import keep_computed, narrow_scan
+from peneira.operators.scaling import keep_computed, narrow_scan, spread
 from peneira.operators.schemas import with_target_table
 from peneira.options import DEFAULT_THRESHOLDS, Thresholds
 from peneira.sinks.stored_table import empty_frame
@@ -25,6 +25,9 @@ from peneira.sinks.typed_tables import typed_column
 from peneira.sinks.warehouse import LOCK_SCHEMA, REGISTRY_SCHEMA
 from peneira.workspace import materialize
 
+# A wide table compresses column by column, so few of its bytes hold many cells.
+_TABLE_BYTES_WORTH_A_TASK = 128 << 10
+
 
 @dataclass(frozen=True)
 class SheetTyping:
@@ -55,6 +58,7 @@ class SheetTyping:
         """
         headers = [name for name in table.columns if name != row_no]
         by_position = table.toDF(*("row_no" if name == row_no else f"c{i}" for i, name in enumerate(table.columns)))
+        by_position = spread(by_position, "row_no", task_bytes=_TABLE_BYTES_WORTH_A_TASK)
         cells = F.array(*(F.col(name).cast("string") for name in by_position.columns if name != "row_no"))
         sheet_id = F.lit(0).cast("bigint").alias("sheet_id")
         sheets = table.sparkSession.range(1, numPartitions=1).select(
@@ -146,6 +150,8 @@ class SheetTyping:
     @cached_property
     def _loaded_types(self) -> DataFrame:
         """`decisions` without what was inferred, which spares the locked columns the search for codes."""
+        if self.locks is None and self.registry is None:
+            return self.inferred.withColumnRenamed("inferred", "loaded")
         locks, registry = self._stored_types()
 
         def unlocked_cells_of(columns: DataFrame) -> DataFrame:
@@ -178,7 +184,7 @@ class SheetTyping:
         )
 
     def _cells_of(self, columns: DataFrame) -> DataFrame:
-        return structure.kept_values(self.rows, structure.sheet_layouts(columns))
+        return structure.kept_values(narrow_scan(self.rows, columns, "sheet_id"), structure.sheet_layouts(columns))
 
     def _infer_locks(self, columns: DataFrame) -> DataFrame:
         if columns.isEmpty():
