@@ -15,8 +15,8 @@ from peneira.llm.arrays import batch_blocks, offsets_of, ranges, text_blocks, ut
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
-# Larger blocks have relatively fewer distinct words to tokenise.
-_BLOCK_BYTES = 16 << 20
+# Larger blocks have relatively fewer distinct words to tokenise, but need about 13 times their size in memory.
+_BLOCK_BYTES = 6 << 20
 _BYTES_PER_CALL = 4 << 10
 _WORDS_PER_STRING = 100
 
