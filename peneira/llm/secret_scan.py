@@ -44,7 +44,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     A span is the whole match, so for `assign` it includes the name. Matches of one kind do not overlap.
     It is one scan without a shuffle, and each row is judged by its own whole text. Null and empty texts
-    have no secrets. An empty table gives an empty result.
+    have no secrets, and ids may be null or repeated. An empty table gives an empty result.
+    Other columns pass through, unless an added one takes their name.
     """
     return with_fields(docs, block_udf(lambda texts: [(spans,) for spans in _scan_block(texts)], _SECRETS)("text"))
 
@@ -69,7 +70,8 @@ def _uncovered(text: str, spans: list[tuple[str, int, int]]) -> Iterator[str]:
 
 
 def _from_base64(text: str) -> bytes:
-    digits = re.sub(r"\\[nr]|[\s=]", "", text)
+    """Line breaks are skipped, also escaped ones, and so are the backslashes that JSON may put before slashes."""
+    digits = re.sub(r"\\+[nr]?|[\s=]", "", text)
     return base64.b64decode(digits + "==", altchars="-_") if len(digits) % 4 != 1 else b""
 
 
@@ -83,7 +85,7 @@ def _json_object(data: bytes) -> dict:
 
 def _signed_token(match: re.Match, _: int) -> str | None:
     algorithm = str(_json_object(_from_base64(match[1])).get("alg"))
-    return "jwt" if len(_from_base64(match[2])) in _SIGNATURE_BYTES.get(algorithm, ()) else None
+    return "jwt" if len(_from_base64(match[2] or "")) in _SIGNATURE_BYTES.get(algorithm, ()) else None
 
 
 def _armoured_key(match: re.Match, _: int) -> str | None:
@@ -118,7 +120,8 @@ _RULES = (
     _Rule(r"AKIA[A-Z0-9]{12,}", lambda *_: "access"),
     _Rule(r"[0-9a-f]{32,}", lambda *_: "hex"),
     _Rule(r"-----BEGIN [A-Z ]+-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z ]+-----", _armoured_key),
-    _Rule(r"\b(eyJ[\w-]+)\.[\w-]*\.([\w-]+)", _signed_token),
+    # A header alone matches too, so that a long run is passed once and not again from every start in it.
+    _Rule(r"\b(eyJ[\w-]+)(?:\.[\w-]*\.([\w-]+))?", _signed_token),
     _Rule(r"(?i)\bbasic ([A-Za-z0-9+/]{8,}={0,2})", _basic_credential),
     _Rule(r"[A-Za-z0-9+/]{24,}={0,2}", _encoded_run),
 )

@@ -44,6 +44,8 @@ def test_only_candidates_with_a_sound_structure_are_confirmed(spark):
         armoured("RSA PRIVATE KEY", rsa): "private_key",
         armoured("PRIVATE KEY", wrapped).replace("\n", "\\n"): "private_key",
         armoured("EC PRIVATE KEY", curve): "private_key",
+        armoured("EC PRIVATE KEY", curve.replace(b"\x07", b"\xff")).replace("/", "\\/"): "private_key",
+        armoured("PRIVATE KEY", wrapped).replace("\n", "\\\\n"): "private_key",
         armoured("OPENSSH PRIVATE KEY", openssh): "private_key",
         b64(wrapped): "private_key",
         curve.hex(): "private_key",
@@ -60,6 +62,8 @@ def test_only_candidates_with_a_sound_structure_are_confirmed(spark):
         token({"alg": "HS256"}, 31): None,
         token({"alg": ["HS256"]}, 32): None,
         "eyJ.e.y": None,
+        "eyJ-" * 500_000 + " eyJa.b.c": None,
+        "-----BEGIN KEY-----A\\-----END KEY-----": None,
         "basic understanding": None,
         b64(b"just an ordinary sentence"): None,
     }
@@ -80,6 +84,19 @@ def test_patterns_and_odd_rows(spark):
     assert_same_rows([(n, [span for span in spans if span[0] in PATTERN_KINDS]) for n, spans in found], expected)
 
 
+def test_damaged_keys_and_tokens_stop_nothing(spark):
+    prose = Prose(16)
+    curve = der(0x30, der(0x02, b"\x01"), der(0x04, b"\x07" * 32))
+    sound = [armoured("EC PRIVATE KEY", curve), curve.hex(), token({"alg": "HS256"}, 32), f"Basic {b64(b'no:body')}"]
+
+    def damaged(text):
+        return "".join(prose.choice(["", *"\\=-_/. nA0é"]) if prose.random() < 0.02 else kept for kept in text)
+
+    rows = [(n, damaged(prose.choice(sound))) for n in range(8000)]
+    found = dict(spans_of(documents(spark, rows)))
+    assert all(0 <= start < end <= len(text) for n, text in rows for _, start, end in found[n])
+
+
 def test_overlapping_secrets_are_redacted_once(spark):
     docs = documents(spark, [(1, f"é token={'ab' * 20}, AKIA{'X' * 16}"), (2, "nothing"), (3, None)])
     assert_same_rows(redact_secrets(docs).select("text"), [("é [SECRET], [SECRET]",), ("nothing",), (None,)])
