@@ -76,7 +76,7 @@ class Screen(NamedTuple):
 def screen_repeats(
     texts: DataFrame, find_keys: KeyFinder, kind: type[CountMin | BloomPair], n_keys: float, max_broadcast_bytes: int
 ) -> Screen:
-    """Sketch the keys of all `texts`, of which there are about `n_keys`.
+    """Sketch the keys of all `texts` (`doc_id`, `version`, `text`), of which there are about `n_keys`.
 
     A merged sketch within `max_broadcast_bytes` is sent to the texts. A larger one stays in its shards
     and the keys go to it. Either way the same keys are suspected.
@@ -138,24 +138,34 @@ def _send_sketch_to_texts(texts: DataFrame, sketch: _Sketch, shards: DataFrame)
 
 
 def _send_keys_to_shards(texts: DataFrame, sketch: _Sketch, shards: DataFrame) -> Screen:
-    """A key that is repeated within its block needs no answer, so a hot key hardly travels to its shard."""
+    """A key that is repeated within its block needs no answer, so a hot key hardly travels to its shard.
+
+    The other keys stream past their shard's bits, which are sorted ahead of them, and never have to fit in memory.
+    """
+    owner = ["doc_id", "version"]
+    schema = "doc_id long, version int, key long"
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in batch_blocks(batches):
             row, keys = sketch.find_keys(block["text"])
             _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
             shard = pa.array(hash_range(keys, sketch.n_shards), mask=counts[which] > 1)
-            yield pa.record_batch({"doc_id": block["doc_id"].take(row), "key": keys.view(np.int64), "shard": shard})
-
-    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        cells = sketch.cells(asked["key"].to_numpy().view(np.uint64)) % SHARD_CELLS
-        return asked.filter(_all_set(np.frombuffer(shard["bits"][0].as_py(), np.uint8), cells))
-
-    keys = materialize(texts.mapInArrow(list_keys, "doc_id long, key long, shard long"), "keys")
-    asked = keys.where(F.isnotnull("shard")).groupBy("shard").cogroup(shards.groupBy("shard"))
-    suspects = keys.where(F.isnull("shard")).unionByName(asked.applyInArrow(answer, keys.schema))
-    by_document = suspects.groupBy("doc_id").agg(F.collect_set("key").alias("suspects"))
+            owners = {name: block[name].take(row) for name in owner}
+            yield pa.record_batch({**owners, "key": keys.view(np.int64), "shard": shard})
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for asked in (batch[run] for batch in batches for run in runs(batch["shard"].to_numpy())):
+            if asked["bits"][0].is_valid:
+                bits, asked = np.frombuffer(asked["bits"][0].as_py(), np.uint8), asked[1:]
+            cells = sketch.cells(asked["key"].to_numpy().view(np.uint64)) % SHARD_CELLS
+            yield asked.select([*owner, "key"]).filter(_all_set(bits, cells))
+
+    keys = materialize(texts.mapInArrow(list_keys, f"{schema}, shard long"), "keys")
+    asked = keys.where(F.isnotnull("shard")).unionByName(shards, allowMissingColumns=True)
+    answered = asked.repartition("shard").sortWithinPartitions("shard", F.isnull("bits")).mapInArrow(answer, schema)
+    suspects = keys.where(F.isnull("shard")).drop("shard").unionByName(answered)
+    by_text = suspects.groupBy(*owner).agg(F.collect_set("key").alias("suspects"))
     return Screen(
-        texts.join(by_document.hint("shuffle_hash"), "doc_id"),
+        texts.join(by_text.hint("shuffle_hash"), owner),
         lambda block, keys: np.isin(keys.view(np.int64), block["suspects"].flatten().to_numpy()),
     )
