@@ -43,7 +43,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side, and long ones are scanned whole. Each row is
     judged by its own text, whatever its id. An item without an id marks words but is not listed. An
-    empty benchmark hits nothing, and an empty table gives an empty result.
+    empty benchmark hits nothing, and an empty table gives an empty result. Repeated items count once.
+    Other columns pass through, unless an added one takes their name.
     """
     nothing = {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
     found = docs.withColumns(nothing)

@@ -35,7 +35,8 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     is found at every place.
 
     Null and empty texts have no words, no matches and score 0; long ones are scanned whole. Every row
-    is scanned, whatever its id. An empty table gives an empty result.
+    is scanned, whatever its id, and matches are ordered by template and start. An empty table gives an
+    empty result. Other columns pass through, unless an added one takes their name.
     """
     idf = _inverse_frequencies(docs, sorted({word for template in templates for word in _split(template.text)}))
     words, votes = private_name(), private_name()

@@ -79,7 +79,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     """Add to every row its `score` from 0 to 1, the `density` behind it and the distinct `terms` that matched.
 
     One scan without a shuffle, in which a score depends on the row's whole text and nothing else. Null
-    and empty texts match nothing and get the lowest score. An empty table gives an empty result.
+    and empty texts match nothing and get the lowest score, and ids may be null or repeated. An empty table
+    gives an empty result. Other columns pass through, unless an added one takes their name.
     """
     match = partial(_match, lexicon=Lexicon(model.weights, model.exceptions))
     matched = with_fields(docs, block_udf(match, "density double, terms array<string>")("text"))
