@@ -1,6 +1,6 @@
 """Target tables: typed columns that follow their locks, and each row's origin."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,18 @@ def _must_change(stored: StructField, locked: StructField) -> bool:
     return old != new or holds_text(stored) != holds_text(locked)
 
 
+def refuse_lossy_corrections(
+    rows: DataFrame,
+    corrections: Mapping[str, ColumnType],
+    file_key: Sequence[str] = ("file_path",),
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> None:
+    """Raise `LossyChangeError` unless all stored `rows` keep their values under the corrected types."""
+    if unsafe := assess_corrections(rows, corrections, file_key, thresholds).where("NOT is_safe").collect():
+        counts = {column.col_name: column.n_lost + column.n_altered for column in unsafe}
+        raise LossyChangeError(f"the corrected locks would lose or alter stored values: {counts}")
+
+
 def follow_locks(
     table: StoredTable, schema: Mapping[str, ColumnType], thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> list[str]:
@@ -77,10 +89,7 @@ def follow_locks(
     elif changed:
         corrections = {stored_name(name): kind for name, kind in schema.items() if stored_name(name) in changed}
         rows = table.read()
-        unsafe = assess_corrections(rows, corrections, table.key, thresholds).where("NOT is_safe").collect()
-        if unsafe:
-            counts = {column.col_name: column.n_lost + column.n_altered for column in unsafe}
-            raise LossyChangeError(f"the corrected locks would lose or alter stored values: {counts}")
+        refuse_lossy_corrections(rows, corrections, table.key, thresholds)
         corrected = apply_corrections(rows, corrections, table.key, thresholds)
         table.overwrite(corrected.select(*(corrected[c.name].alias(c.name, metadata=c.metadata) for c in columns)))
     return list(changed)
