@@ -1,4 +1,4 @@
-"""TF-IDF vectors of word shingles, with exact document frequencies over the whole corpus.
+"""TF-IDF and TF vectors of word shingles, with exact document frequencies over the whole corpus.
 
 Distinct texts are dealt into equal *blocks*, and the hashes of shingles into as many *ranges*. A block
 sends each range one row with its distinct shingles and their counts, and gets back the totals of those
@@ -24,20 +24,15 @@ _BLOCK_BYTES = 6 << 20
 _LEAST_BYTES_PER_ROW = 100
 _COUNTS = pa.schema({"block": pa.int64(), "range": pa.int64(), "shingles": pa.binary(), "counts": pa.binary()})
 _COUNTS_DDL = "block long, range long, shingles binary, counts binary"
-_VECTORS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "shingles": pa.binary(),
-        "weights": pa.binary(),
-        "shared_weight": pa.float64(),
-        "own_weight": pa.float64(),
-    }
-)
-_VECTORS_DDL = "doc_id long, shingles binary, weights binary, shared_weight double, own_weight double"
+SCHEMES = ("tf_idf", "tf")
+_WEIGHTS = pa.struct({"weights": pa.binary(), "shared_weight": pa.float64(), "own_weight": pa.float64()})
+_WEIGHTS_DDL = "struct<weights: binary, shared_weight: double, own_weight: double>"
+_VECTORS = pa.schema({"doc_id": pa.int64(), "shingles": pa.binary()} | dict.fromkeys(SCHEMES, _WEIGHTS))
+_VECTORS_DDL = ", ".join(["doc_id long", "shingles binary", *(f"{scheme} {_WEIGHTS_DDL}" for scheme in SCHEMES)])
 
 
 class Weighting(NamedTuple):
-    """A shingle weighs ``tf * (1 + ln((1 + n_texts) / (1 + df)))``, where df counts distinct texts."""
+    """A shingle weighs ``tf * (1 + ln((1 + n_texts) / (1 + df)))`` by TF-IDF, where df counts distinct texts."""
 
     shingle_words: int
     n_texts: int
@@ -48,9 +43,10 @@ class Weighting(NamedTuple):
 def shingle_vectors(texts: DataFrame, weighting: Weighting) -> DataFrame:
     """A vector for each distinct `digest` of `texts`, under its smallest `doc_id`.
 
-    `shingles` (uint64) and `weights` (float32) list what other texts have too, adding up to
-    `shared_weight`. The rest can match nothing, so only its sum is kept, as `own_weight`. A text that
-    shares less than `min_shared` of its weight cannot be that similar to any other and gets no row.
+    `shingles` (uint64) lists what other texts have too. Each of the `SCHEMES` has their `weights` (float32),
+    adding up to `shared_weight`. The rest can match nothing, so only its sum is kept, as `own_weight`.
+    A text that shares less than `min_shared` of its weight cannot be that similar to any other: that
+    scheme is null, and if both are, the text gets no row.
     """
     block_bytes = max(_BLOCK_BYTES, math.isqrt(_LEAST_BYTES_PER_ROW * weighting.n_bytes))
     n_blocks = max(task_count(texts.sparkSession), math.ceil(weighting.n_bytes / block_bytes))
@@ -69,6 +65,11 @@ def shingle_vectors(texts: DataFrame, weighting: Weighting) -> DataFrame:
     return answered.applyInArrow(lambda block, answers: _weigh(block, answers, weighting, n_blocks), _VECTORS_DDL)
 
 
+def weighted_by(vectors: DataFrame, scheme: str) -> DataFrame:
+    """The `shingle_vectors` that have weights under one of the `SCHEMES`, with its fields as columns."""
+    return vectors.where(F.isnotnull(scheme)).select("doc_id", "shingles", f"{scheme}.*")
+
+
 def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop a sorted partition's copies before the shuffle, so that a much-copied text travels once per task."""
     previous = None
@@ -131,14 +132,17 @@ def _weigh(texts: pa.Table, answers: pa.Table, weighting: Weighting, n_ranges: i
     shared, places = look_up(asked[np.concatenate(is_shared).view(bool)], shingles)
     df = np.ones(len(shingles))
     df[shared] = _counts(answers)[places]
-    weights = (tf * (1 + np.log((1 + weighting.n_texts) / (1 + df)))).astype(np.float32)
-    own_weight = np.bincount(row, weights * (df == 1))
+    idf = 1 + np.log((1 + weighting.n_texts) / (1 + df))
+    weights = np.array([tf * idf, tf], np.float32)
+    own_weight, shared_weight = (np.array([np.bincount(row, w * kind) for w in weights]) for kind in (df == 1, df > 1))
+    may_match = shared_weight >= weighting.min_shared * (shared_weight + own_weight)
 
-    row, shingles, weights = row[shared], shingles[shared], weights[shared]
+    row, shingles, weights = row[shared], shingles[shared], weights[:, shared]
     doc_ids, vectors = texts["doc_id"].to_numpy(), []
     for part in runs(row):
-        text, shared_weight = row[part.start], weights[part].sum(dtype=np.float64)
-        if shared_weight >= weighting.min_shared * (shared_weight + own_weight[text]):
-            entries = shingles[part].tobytes(), weights[part].tobytes()
-            vectors.append((doc_ids[text], *entries, shared_weight, own_weight[text]))
+        text = row[part.start]
+        if may_match[:, text].any():
+            schemes = zip(map(np.ndarray.tobytes, weights[:, part]), shared_weight[:, text], own_weight[:, text])
+            kept = (scheme if is_kept else None for scheme, is_kept in zip(schemes, may_match[:, text]))
+            vectors.append((doc_ids[text], shingles[part].tobytes(), *kept))
     return _table(vectors, _VECTORS)

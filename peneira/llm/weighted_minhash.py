@@ -41,7 +41,7 @@ def _random_variables(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def band_keys(n_bands: int, band_rows: int) -> Column:
-    """The band hashes of each row of `shingle_vectors`.
+    """The band hashes of each row of `weighted_by`.
 
     A text's own shingles are sampled as one feature of their total weight, which leaves the chance of
     every collision as it is. A band that draws this feature matches no other text and is left out.

@@ -100,7 +100,8 @@ def near_duplicate_classes(rows, threshold=0.8):
     idf = {shingle: 1 + math.log((1 + len(first)) / (1 + len(ids))) for shingle, ids in holders.items()}
     vectors = {doc_id: {shingle: n * idf[shingle] for shingle, n in own.items()} for doc_id, own in counts.items()}
     pairs = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
-    roots = components(pair for pair in pairs if weighted_jaccard(*map(vectors.get, pair)) >= threshold - 1e-9)
+    best = {pair: max(weighted_jaccard(*map(each.get, pair)) for each in (vectors, counts)) for pair in pairs}
+    roots = components(pair for pair in pairs if best[pair] >= threshold - 1e-9)
     nodes = [None if doc_id is None else first[text or ""] for doc_id, text in rows]
     return [(doc_id, roots.get(node, node)) for (doc_id, _), node in zip(rows, nodes)]
 

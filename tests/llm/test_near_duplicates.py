@@ -37,22 +37,45 @@ def test_classes_equal_those_of_comparing_all_pairs(without_broadcast, monkeypat
     prose.shuffle(texts)
     rows = [*enumerate(texts, -50), *odd_rows(), (None, texts[0])]
     expected = brute_force.near_duplicate_classes(rows)
-    assert 30 < sum(doc_id != class_id for doc_id, class_id in expected) < 115
+    assert sum(doc_id != class_id for doc_id, class_id in expected) == 124
     assert_same_rows(near_duplicate_classes(with_clashing_columns(documents(without_broadcast, rows))), expected)
 
 
+def test_a_family_on_both_sides_of_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(weighted_jaccard, "SLICE_SHINGLES", 2000)
+    prose = Prose(7)
+    family = [prose.text(200)]
+    family += (prose.edited(prose.choice(family), prose.randint(3, 12)) for _ in range(90))
+    rows = list(enumerate(family))
+    expected = brute_force.near_duplicate_classes(rows)
+    assert 20 < sum(doc_id != class_id for doc_id, class_id in expected) < 70
+    assert_same_rows(near_duplicate_classes(documents(spark, rows)), expected)
+
+
 def test_one_row_of_each_class_stays(spark):
     prose = Prose(4)
     text, other, footer = prose.text(400), prose.text(400), prose.text(150)
     gone = [(7, text), (8, prose.edited(text, 2)), (9, other), (11, None)]
-    # A footer that many texts have weighs too little to make them copies of each other.
-    kept = [(3, text), (9, other), (10, ""), (None, text), *((n, f"{prose.text(9)} {footer}") for n in range(20, 60))]
+    # Texts that differ in only 9 of their 159 words are copies of each other, however many they are.
+    first, *others = ((n, f"{prose.text(9)} {footer}") for n in range(20, 60))
+    gone += others
+    kept = [(3, text), (9, other), (10, ""), (None, text), first]
     docs = with_clashing_columns(documents(spark, gone + kept))
     result = drop_near_duplicates(docs)
     assert result.columns == docs.columns
     assert_same_rows(result.select("doc_id", "text"), kept)
 
 
+def test_near_copies_are_found_in_a_family_of_any_size(spark):
+    prose = Prose(6)
+    rare, common, footer = prose.text(300), prose.text(300), prose.text(100)
+    small = [(0, rare), (1, prose.edited(rare, 6))]
+    large = [(100, common), *((n, prose.edited(common, 6)) for n in range(101, 500))]
+    unrelated = [(n, f"{prose.text(60)} {footer}") for n in range(500, 520)]
+    expected = [(n, 0) for n, _ in small] + [(n, 100) for n, _ in large] + [(n, n) for n, _ in unrelated]
+    assert_same_rows(near_duplicate_classes(documents(spark, small + large + unrelated)), expected)
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
