@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peneira.functions.numbers import Shape
 from peneira.functions.types import ddl_type
+from peneira.operators.cells import with_values
+from peneira.operators.conversion import convert_cells
 from peneira.operators.corrections import widened_locks
 from peneira.operators.locking import LOCK_KEY, lock_types
-from peneira.operators.quality import is_recoverable
+from peneira.operators.quality import ANOMALY_COLUMNS, FIRST_DATA_LINE, LOGGED_VALUE_LENGTH, is_recoverable
 from peneira.operators.scaling import attach
+from peneira.operators.schemas import with_target_table
 from peneira.operators.versions import VERSION_KEY, is_loaded, newest_versions
 from peneira.plans.folder_load import WarehouseLoader
 from peneira.plans.sheet_typing import SheetTyping
+from peneira.sinks.warehouse import Warehouse
 from peneira.sources.files import parse_files
 from peneira.workspace import materialize
 
@@ -18,7 +23,7 @@ from peneira.workspace import materialize
 def repair_narrow_locks(loader: WarehouseLoader) -> DataFrame:
     """Widen the locks that well-formed values have outgrown, and load just the files with such values again.
 
-    The anomaly log only tells which files to look at: it is capped, so their cells are checked anew.
+    The anomaly log tells which cells failed. It is capped, so a file that it does not fully explain is checked anew.
     Tables follow their new locks and keep all stored values. A second repair changes nothing.
 
     Returns every cell that had failed: its table, file, row and column, the `old_type` and `new_type` of
@@ -28,9 +33,7 @@ def repair_narrow_locks(loader: WarehouseLoader) -> DataFrame:
     locks, logged = warehouse.locks.read(), warehouse.anomalies.read().select("file_path").distinct()
     loaded = warehouse.control.read().where(is_loaded()).join(logged, "file_path").select(*VERSION_KEY)
     versions = materialize(newest_versions(loader.source.look_up(loaded)), "versions")
-    parsed = parse_files(versions, loader.source.records(versions))
-    typing = SheetTyping(parsed.sheets, parsed.rows, locks, thresholds=loader.thresholds)
-    failed = materialize(typing.failures_under_locks(), "failures")
+    failed = _failed_cells(loader, versions, locks)
 
     wider = materialize(widened_locks(failed, locks), "locks")
     if not wider.isEmpty():
@@ -47,3 +50,55 @@ def repair_narrow_locks(loader: WarehouseLoader) -> DataFrame:
     return attach(failed, types, LOCK_KEY, "row_no").select(
         "target_table", "file_path", "row_no", "col_name", "old_type", "new_type", is_recovered
     )
+
+
+def _failed_cells(loader: WarehouseLoader, versions: DataFrame, locks: DataFrame) -> DataFrame:
+    """Every cell of `versions` that fails under `locks`. Only the files that the log leaves in doubt are read."""
+    logged = materialize(_logged_cells(loader.warehouse, versions, locks), "logged")
+    explained = _explained_files(loader.warehouse, logged, locks)
+    doubtful = materialize(versions.join(explained, VERSION_KEY, "left_anti"), "versions")
+    parsed = parse_files(doubtful, loader.source.records(doubtful))
+    typing = SheetTyping(parsed.sheets, parsed.rows, locks, thresholds=loader.thresholds)
+    checked = typing.failures_under_locks()
+    known = logged.where(F.isnotnull("failure")).join(doubtful, "file_path", "left_anti")
+    return materialize(checked.unionByName(known.select(checked.columns)), "failures")
+
+
+def _logged_cells(warehouse: Warehouse, versions: DataFrame, locks: DataFrame) -> DataFrame:
+    """The logged values of `versions`, converted under `locks`.
+
+    The outcome `is_certain` unless the value was cut short, was loaded as another type, or is a number like
+    ``4.250``, whose meaning depends on the rest of its column.
+    """
+    files = with_target_table(versions.select("file_path"))
+    entries = attach(warehouse.anomalies.read().select(*ANOMALY_COLUMNS), files, ["file_path"], "line_no")
+    cells = attach(entries, lock_types(locks), LOCK_KEY, "line_no").select(
+        "file_path",
+        (F.col("line_no") - FIRST_DATA_LINE).alias("row_no"),
+        *LOCK_KEY,
+        "expected_type",
+        F.col("bad_value").alias("raw"),
+        "lock.*",
+        F.lit(None).cast("string").alias("convention"),
+        F.lit(None).cast("int").alias("date_format"),
+    )
+    is_certain = (
+        (F.length("raw") < LOGGED_VALUE_LENGTH)
+        & (F.col("expected_type") == F.col("type_name"))
+        & ~F.col("shape").eqNullSafe(Shape.SINGLE_DOT_3DIGITS)
+    )
+    return convert_cells(with_values(cells)).select(
+        "file_path", "row_no", *LOCK_KEY, "failure", "value", "magnitude", "integer", is_certain.alias("is_certain")
+    )
+
+
+def _explained_files(warehouse: Warehouse, logged: DataFrame, locks: DataFrame) -> DataFrame:
+    """The versions with a certain log entry for each failure that their load counted.
+
+    A lock that has been corrected since may refuse any other cell, so it leaves all files of its table in doubt.
+    """
+    given = lock_types(locks).join(warehouse.catalog.read(), LOCK_KEY)
+    corrected = given.where(ddl_type(F.col("lock")) != F.col("stored_type")).select("target_table").distinct()
+    counts = logged.where("is_certain").groupBy("file_path").agg(F.count("*").alias("n_invalid"))
+    complete = warehouse.quality.read().join(counts, ["file_path", "n_invalid"])
+    return complete.join(corrected, "target_table", "left_anti").select(*VERSION_KEY)

@@ -161,3 +161,32 @@ def test_a_repair_wins_back_values_and_keeps_the_audit_tables_current(spark, tmp
     assert_same_rows(graded, zip(contents, [0, 1, 1], [0, 1, 0], ["STRICT_OK", "BLOCK", "BLOCK"]))
     changes = warehouse.schema_log.read().where("col_name = 'n'").select("file_path", "change_kind", "new_type")
     assert_same_rows(changes, [("T/a.csv", "add", "SMALLINT"), ("T/b.csv", "retype", "INTEGER")] * 2)
+
+
+def test_a_repair_reads_only_files_that_it_reloads_or_that_the_log_does_not_explain(spark, tmp_path, monkeypatch):
+    contents = {
+        "T/words.csv": "n;nome\nmuitos;a",
+        "T/large.csv": "n;nome\n70000;a",
+        "T/capped.csv": "n;nome\n" + "x;a\n" * 500 + "80000;a",
+        "T/dotted.csv": "n;nome\n90.000;a",
+        "T/long.csv": "n;nome\n1;" + "a" * 2500,
+    }
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.locks.upsert(frame(spark, LOCK_SCHEMA, [("t_t", "n", "SMALLINT"), ("t_t", "nome", "VARCHAR", 0, 0, 5)]))
+    loader = WarehouseLoader(FileTable(file_table(spark, *((path, 1, contents[path]) for path in contents))), warehouse)
+    loader.scan()
+    reads, records = [], FileTable.records
+
+    def noting_paths(source, versions):
+        reads.append({row.file_path for row in versions.collect()})
+        return records(source, versions)
+
+    monkeypatch.setattr(FileTable, "records", noting_paths)
+    cells = repair_narrow_locks(loader)
+    in_doubt = {"T/capped.csv", "T/dotted.csv", "T/long.csv"}
+    assert reads == [in_doubt, in_doubt | {"T/large.csv"}]
+    numbers = [("T/large.csv", 0), ("T/capped.csv", 500), ("T/dotted.csv", 0)]
+    words = [("T/words.csv", 0), *(("T/capped.csv", n) for n in range(500))]
+    expected = [(*cell, "INTEGER", cell in numbers) for cell in numbers + words]
+    expected.append(("T/long.csv", 0, "VARCHAR(2500)", True))
+    assert_same_rows(cells.select("file_path", "row_no", "new_type", "is_recovered"), expected)
