@@ -1,12 +1,17 @@
 """Tokenise documents and cut them into pieces that fit a training sequence."""
 
+import codecs
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +24,16 @@ ID_BYTES = 4
 _BLOCK_BYTES = 6 << 20
 _BYTES_PER_CALL = 4 << 10
 _WORDS_PER_STRING = 100
+# The model's queue of merges grows with a string, and so does the cost of each merge.
+_PARTS_PER_STRING = 48
+_CLOSING_MARKS = punctuation + "\r\n"
+# Latin, Greek, Cyrillic, Hebrew, Arabic, kana, Han and Hangul: letters in whichever Unicode version a tokenizer has.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-ώЀ-ҁ\u05d0-\u05ea\u0621-\u063a\u0641-\u064aぁ-ゖァ-ヺ一-龥가-힣"
+# No UTF-8 text has this byte.
+_SEPARATOR = 0xFF
+# A byte-level vocabulary writes a visible Latin-1 byte as itself, and the others as the characters from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def tokenize_into_pieces(
@@ -53,6 +68,12 @@ def _binary(data, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, data))])
 
 
+def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, max_tokens: int) -> pa.RecordBatch:
     n_pieces = -(-doc_tokens // max_tokens)
     row, start = np.repeat(np.arange(len(n_pieces)), n_pieces), ranges(0, n_pieces) * max_tokens
@@ -66,14 +87,22 @@ class Encoder:
     """Gives the tokenizer's own ids, but calls a plain byte-level BPE only once per distinct word of a block.
 
     Such a tokenizer never merges across the place where a space follows something other than white
-    space, so texts can be cut there. Any other kind of tokenizer gets whole texts.
+    space, or a punctuation mark follows a letter, so texts can be cut there. Most words are then only
+    letters, which it would not split further; they skip its splitter, which costs more than its merges.
+    Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.token_bytes = self._token_bytes() if self._splits_at_spaces() else None
+        vocabulary = self.tokenizer.get_vocab() if self._splits_at_spaces() else {}
+        self.token_bytes = _token_bytes(vocabulary) if vocabulary else None
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.closing_marks = "".join(set(_CLOSING_MARKS).difference(*added)).encode()
+        self.can_skip_splitter = bool(vocabulary) and self._can_skip_splitter(vocabulary, added)
+        if self.can_skip_splitter:
+            self.pair_is_token, self.triple_in_token = _short_runs(vocabulary)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset of each text's ids followed by the total."""
@@ -83,25 +112,52 @@ class Encoder:
         parts = utf8_of(texts)
         data, text_offsets = b"".join(parts), offsets_of(list(map(len, parts)))
         is_cut = _safe_cuts(np.frombuffer(data, np.uint8))
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _binary(data, cuts).dictionary_encode()
-        _, offsets, ids = self._encode_words(words.dictionary).take(words.indices).buffers()
-        offsets = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_offsets)] // ID_BYTES
-        return np.frombuffer(ids, "<u4", offsets[-1]), offsets
+        is_cut[_marks_after_letters(data, self.closing_marks)] = True
+        return _encode_distinct(data, text_offsets, is_cut, self._encode_words)
 
     def _ids(self, parts: list[str]) -> np.ndarray:
         encoding = self.tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
         return np.array(encoding[0].ids, "<u4")
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The ids of each word. Words are tokenised in one string wherever it could be cut between them.
+        """The ids of each word."""
+        if not self.can_skip_splitter:
+            return self._split_and_merge(words)
+        is_letters = pc.match_substring_regex(words.cast(pa.large_string()), f"^ ?[{_LETTERS}]+$")
+        is_mixed = pc.invert(is_letters)
+        ids = [self._merge_by_parts(words.filter(is_letters)), self._split_and_merge(words.filter(is_mixed))]
+        return pa.concat_arrays(ids).take(pc.sort_indices(pc.sort_indices(is_mixed)))
+
+    def _merge_by_parts(self, words: pa.Array) -> pa.Array:
+        """The ids of words that need no splitting. Cut where no token could lie across, their parts repeat more."""
+        data, offsets = _bytes_of(words)
+        pairs = data[:-1].astype(np.int32) << 8 | data[1:]
+        in_token = self.triple_in_token[pairs[:-1] << 8 | data[2:]]
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self.pair_is_token[pairs]
+        is_cut[1:-2] &= ~in_token
+        is_cut[2:-1] &= ~in_token
+        ids, id_offsets = _encode_distinct(data, offsets, is_cut, self._merge)
+        return _binary(ids, id_offsets * ID_BYTES)
+
+    def _merge(self, parts: pa.Array) -> pa.Array:
+        """The model's ids for each part. It gets several in one string, each ended by `_SEPARATOR`."""
+        data, offsets = _bytes_of(parts)
+        symbols, _ = codecs.charmap_decode(np.insert(data, offsets[1:], _SEPARATOR), "strict", _BYTE_SYMBOLS)
+        starts = (offsets[:-1] + np.arange(len(parts)))[::_PARTS_PER_STRING]
+        strings = (symbols[start:end] for start, end in pairwise([*starts.tolist(), len(symbols)]))
+        tokens = chain.from_iterable(map(self.tokenizer.model.tokenize, strings))
+        ids = np.fromiter(map(attrgetter("id"), tokens), "<u4")
+        ends = np.flatnonzero(ids == self.tokenizer.token_to_id(_BYTE_SYMBOLS[_SEPARATOR]))
+        return _binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))) * ID_BYTES)
+
+    def _split_and_merge(self, words: pa.Array) -> pa.Array:
+        """The ids of any words. They are tokenised in one string wherever it could be cut between them.
 
         Tokens cover their text byte for byte, so their lengths tell where each word's ids end.
         """
-        _, offsets, data = words.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(words) + 1)
-        stay_joined = _safe_cuts(np.frombuffer(data, np.uint8, offsets[-1]))[offsets]
+        data, offsets = _bytes_of(words)
+        stay_joined = _safe_cuts(data)[offsets]
         stay_joined[::_WORDS_PER_STRING] = False
         strings = _binary(data, offsets[~stay_joined]).cast(pa.large_string())
         calls = [self._ids(strings[part].to_pylist()) for part in text_blocks(strings, _BYTES_PER_CALL)]
@@ -122,11 +178,44 @@ class Encoder:
             and all(map(_is_plain, tokenizer.get_added_tokens_decoder().values()))
         )
 
-    def _token_bytes(self) -> np.ndarray:
-        vocabulary = self.tokenizer.get_vocab()
-        sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-        return sizes
+    def _can_skip_splitter(self, vocabulary: dict[str, int], added_tokens: list[str]) -> bool:
+        """Whether merges alone decide the ids of a word of letters, and none of them takes in the separator."""
+        separator = _BYTE_SYMBOLS[_SEPARATOR]
+        return (
+            not self.tokenizer.model.ignore_merges
+            and not any(map(str.isalpha, added_tokens))
+            and [token for token in vocabulary if separator in token] == [separator]
+        )
+
+
+def _encode_distinct(
+    data, offsets: np.ndarray, is_cut: np.ndarray, encode: Callable[[pa.Array], pa.Array]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and id offsets of the strings at `offsets`, from those of their distinct parts between the cuts."""
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    parts = _binary(data, cuts).dictionary_encode()
+    ids, id_offsets = _bytes_of(encode(parts.dictionary).take(parts.indices))
+    return ids.view("<u4"), id_offsets[np.searchsorted(cuts, offsets)] // ID_BYTES
+
+
+def _short_runs(vocabulary: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """By big-endian value, whether two bytes are a token, and whether three bytes occur in one."""
+    separator = _BYTE_SYMBOLS[_SEPARATOR]
+    tokens = separator.join(["", *vocabulary, ""])
+    data, _ = codecs.charmap_encode(tokens, "replace", codecs.charmap_build(_BYTE_SYMBOLS))
+    data = np.frombuffer(data, np.uint8).astype(np.int32)
+    pairs, gaps = data[:-1] << 8 | data[1:], np.flatnonzero(data == _SEPARATOR)
+    pair_is_token, triple_in_token = np.zeros(1 << 16, bool), np.zeros(1 << 24, bool)
+    pair_is_token[pairs[gaps[:-1][np.diff(gaps) == 3] + 1]] = True
+    triple_in_token[pairs[:-1] << 8 | data[2:]] = True
+    return pair_is_token, triple_in_token
+
+
+def _token_bytes(vocabulary: dict[str, int]) -> np.ndarray:
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
 
 
 def _is_plain(added_token) -> bool:
@@ -141,3 +230,13 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     after_visible = (data[1:-1] - np.uint8(0x21) < 0x5E) | (data[:-2] - np.uint8(0xC3) < 0x1D)
     is_cut[2 : len(data)] = (data[2:] == 0x20) & after_visible
     return is_cut
+
+
+def _marks_after_letters(data: bytes, marks: bytes) -> np.ndarray:
+    """The offsets at which one of the `marks` follows a letter of ASCII or of U+00C0 to U+027F."""
+    is_mark = np.frombuffer(data.translate(bytes(byte in marks for byte in range(256))), bool)
+    places, codes = np.flatnonzero(is_mark[2:]) + 2, np.frombuffer(data, np.uint8)
+    lead, last = codes[places - 2], codes[places - 1]
+    is_times_or_division = (lead == 0xC3) & (last | 0x20 == 0xB7)
+    is_accented = (lead - np.uint8(0xC3) < 7) & ~is_times_or_division
+    return places[((last | 0x20) - np.uint8(ord("a")) < 26) | is_accented]

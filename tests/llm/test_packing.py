@@ -1,14 +1,17 @@
 import heapq
+import json
 import os
 import struct
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from peneira.llm.packing import assemble_sequences, pack_pieces, plan_patterns
 from peneira.llm.tokens import Encoder, tokenize_into_pieces
@@ -32,6 +35,50 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
         assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
 
 
+def byte_level_definition():
+    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8")
+
+
+def assert_encodes_like(encoder, tokenizer, texts):
+    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
+
+
+def test_a_word_is_tokenised_once_whatever_mark_follows_it():
+    words = [f" {start}{end}" for start in ("read", "café", "слово") for end in ("", "ing", "ers", "ability")]
+    encoder = Encoder(byte_level_definition())
+    tokenizer = encoder.tokenizer
+    spy = encoder.tokenizer = Mock(wraps=tokenizer)
+    assert_encodes_like(encoder, tokenizer, ["".join(word + mark for word in words for mark in ".,;:!?)*")])
+    split = "".join(part for call in spy.encode_batch_fast.call_args_list for part in call.args[0][0])
+    merged = "".join(call.args[0] for call in spy.model.tokenize.call_args_list)
+    assert "read" not in split
+    assert 1 <= merged.count("read") <= 4
+
+
+def test_words_of_any_script_get_the_ids_of_the_tokenizer():
+    # Made-up texts: every character of the basic plane between letters and marks, and random runs of tokens.
+    encoder, prose = Encoder(byte_level_definition()), Prose(8)
+    tokenizer = Tokenizer.from_str(byte_level_definition())
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x10000)])
+    tokens = [tokenizer.decode([token], skip_special_tokens=False) for token in range(tokenizer.get_vocab_size())]
+    assert_encodes_like(encoder, tokenizer, [f"a{each}s {each}.){each}\n\n" for each in characters])
+    assert_encodes_like(encoder, tokenizer, [token + "".join(prose.choices(tokens, k=2)) for token in tokens])
+    for text in ("a", "ab", "abc", "é", "."):
+        assert_encodes_like(encoder, tokenizer, [text])
+
+
+@pytest.mark.parametrize(("added", "ignore_merges"), [(["ead"], False), (["d.r", "[X]"], False), ([], True)])
+def test_added_tokens_and_whole_word_entries_stay_whole(added, ignore_merges):
+    definition = json.loads(byte_level_definition())
+    definition["model"]["ignore_merges"] = ignore_merges
+    definition["model"]["vocab"]["qzxj"] = len(definition["model"]["vocab"])
+    tokenizer = Tokenizer.from_str(json.dumps(definition))
+    tokenizer.add_tokens(added)
+    assert_encodes_like(Encoder(tokenizer.to_str()), tokenizer, ["qzxj", "we read.read a[X]b, reading<|endoftext|>"])
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.dictionaries(st.integers(1, 32), st.integers(1, 40)))
 def test_patterns_equal_placing_piece_by_piece_into_the_shortest_pack(histogram):
