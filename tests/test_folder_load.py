@@ -5,6 +5,7 @@ import time
 from datetime import UTC, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from peneira import FileTable, Folder, Warehouse, WarehouseLoader, cli, repair_narrow_locks
@@ -25,6 +26,20 @@ def save(root, files, at):
         os.utime(path, (at, at))
 
 
+def test_cells_between_the_passes_of_a_load_are_stored_without_dictionary_or_statistics(spark, tmp_path):
+    def extras(stored, name):
+        groups = [pq.read_metadata(path.removeprefix("file://")).row_group(0) for path in stored.inputFiles()]
+        chunks = [group.column(index) for group in groups for index in range(group.num_columns)]
+        return {(each.has_dictionary_page, each.is_stats_set) for each in chunks if name in each.path_in_schema}
+
+    source = FileTable(file_table(spark, ("Vendas/a.csv", 1, "valor;produto\n" + "1,50;arroz\n" * 50)))
+    listing = source.listing()
+    load = WarehouseLoader(source, Warehouse(spark, str(tmp_path))).prepare(listing)
+    assert extras(parse_files(listing, source.records(listing)).rows, "cells") == {(False, False)}
+    assert extras(load.converted, "typed_values") == {(False, False)}
+    assert_same_rows(load.rows("t_vendas").select("valor", "produto"), [(Decimal("1.5"), "arroz")] * 50)
+
+
 def test_a_folder_is_listed_and_read(spark, tmp_path):
     root = tmp_path / "exports 100%"
     many = [["n", "text"], *([str(n), "two\nlines"] for n in range(400))]

@@ -1,7 +1,9 @@
 """CSV files, whole and in blocks, and workbooks. All damaged content is made up for the tests."""
 
 import random
-from collections import defaultdict
+import zipfile
+from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,6 +169,15 @@ def test_worksheets_are_picked_by_tab_order_or_exact_name():
     assert [read_worksheet(data, name) for name in (None, "Dados", "dados")] == [[{0: "cover"}], [{0: "data"}], []]
 
 
+@pytest.mark.parametrize("n_rows", [2, 400])
+def test_each_part_of_a_small_or_large_workbook_is_unpacked_once(n_rows):
+    rows = [[f"{row}.{column}" for column in range(30)] for row in range(n_rows)]
+    data = workbook_bytes({"Dados": rows})
+    with patch.object(zipfile.ZipFile, "open", autospec=True, side_effect=zipfile.ZipFile.open) as unpack:
+        assert read_worksheet(data) == [dict(enumerate(row)) for row in rows]
+    assert set(Counter(call.args[1] for call in unpack.call_args_list).values()) == {1}
+
+
 def test_no_damage_to_a_workbook_stops_the_others(spark):
     data = workbook_bytes({"Dados": [["a"], [None, "2"]]})
     damaged = [data[:n] + bytes([data[n] ^ 0xFF]) + data[n + 1 :] for n in range(len(data))]
