@@ -38,6 +38,13 @@ class BatchId(NamedTuple):
     number: int
 
 
+class StagedKeys(NamedTuple):
+    """A folder of keys that voids no row until an upsert commits it, together with rows of the same `stamp`."""
+
+    folder: str
+    stamp: int
+
+
 @dataclass(frozen=True)
 class _Commit:
     """`rows` are the folders that hold rows; the keys in a `replacing` folder void all rows with older stamps."""
@@ -52,6 +59,9 @@ class _Commit:
     def successor(self) -> "_Commit":
         return replace(self, number=self.number + 1, stamp=max(self.stamp, self.number) + 1)
 
+    def with_keys(self, keys: StagedKeys) -> "_Commit":
+        return replace(self, stamp=keys.stamp, replacing=[*self.replacing, keys.folder] if self.rows else [])
+
     @property
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
@@ -123,49 +133,47 @@ class StoredTable:
         if not (batch and self.has_taken(batch)):
             self._publish(self._with_rows(self._begin(batch), rows))
 
-    def upsert(self, rows: DataFrame, unlisted: Sequence[str] = ()) -> DataFrame:
+    def upsert(self, rows: DataFrame, unlisted: Sequence[str] = (), keys: StagedKeys | None = None) -> DataFrame:
         """Add rows in place of all stored rows with the same keys, and return them as written.
 
-        The `unlisted` columns are in that result, but do not become columns of the table.
+        The `unlisted` columns are in that result, but do not become columns of the table. If the rows'
+        `keys` come from `stage_keys`, the rows are not read back to find them.
         """
-        commit = self._with_rows(self._begin(), rows, unlisted)
+        commit = self._begin().with_keys(keys) if keys else self._begin()
+        commit = self._with_rows(commit, rows, unlisted)
         *older, folder = commit.rows
         written = self._scan([folder], [*commit.columns, *(rows.schema[name] for name in unlisted)]).drop(_WRITTEN_IN)
         if older and self._is_unique:
             commit = replace(commit, replacing=[*commit.replacing, folder])
-        elif older:
+        elif older and not keys:
             commit = self._without_keys(commit, written.select(*self.key).distinct())
         self._publish(commit)
         return written
 
     @staticmethod
-    def upsert_each(tables: Mapping[str, "StoredTable"], rows: DataFrame) -> None:
+    def stage_keys(tables: Mapping[str, "StoredTable"], keys: DataFrame) -> StagedKeys:
+        """Store in one write the keys of the next upsert into each of many tables of one key and store.
+
+        The column `TABLE_LABEL` names each key's entry of `tables`, and every table must get some keys.
+        If no table has rows to replace, `keys` are not computed.
+        """
+        commits = {label: table._begin() for label, table in tables.items()}
+        staged = StagedKeys(_new_folder("keys"), max((commit.stamp for commit in commits.values()), default=0))
+        if filled := {label: tables[label] for label, commit in commits.items() if commit.rows}:
+            _write_each(filled, staged.folder, keys.withColumn(_WRITTEN_IN, F.lit(staged.stamp)))
+        return staged
+
+    @staticmethod
+    def upsert_each(tables: Mapping[str, "StoredTable"], rows: DataFrame, keys: StagedKeys) -> None:
         """`upsert` into many tables of one schema, key and store, with the Spark jobs of one.
 
         The column `TABLE_LABEL` names each row's entry of `tables`, and every table must get some rows.
         """
-        first = next(iter(tables.values()))
         commits = {label: _with_columns(table._begin(), rows, [TABLE_LABEL]) for label, table in tables.items()}
-        latest = max(commits.values(), key=lambda commit: commit.stamp)
-        label, stamp = f"`{TABLE_LABEL}`", f"`{_WRITTEN_IN}`"
-        stamped = conform(rows, latest.columns, label, f"{latest.stamp} AS {stamp}")
-        staged = filesystem.OwnedFolder(first.spark, first.path, "staged")
-        stamped.write.parquet(f"{staged.path}/rows", partitionBy=TABLE_LABEL)
-        if any(commit.rows for commit in commits.values()):
-            written = first.spark.read.schema(stamped.schema).parquet(f"{staged.path}/rows")
-            keys = written.select(*first.key, label, stamp).distinct()
-            keys.write.parquet(f"{staged.path}/keys", partitionBy=TABLE_LABEL)
-
-        def take(kind: str, name: str) -> str:
-            folder = _new_folder(kind)
-            staged.hand_over(f"{kind}/{TABLE_LABEL}={name}", f"{tables[name].path}/{folder}")
-            return folder
-
-        for name, commit in commits.items():
-            replacing = [*commit.replacing, take("keys", name)] if commit.rows else []
-            folders = {"rows": [*commit.rows, take("rows", name)], "replacing": replacing}
-            tables[name]._publish(replace(commit, stamp=latest.stamp, **folders))
-        staged.remove()
+        columns, folder = next(iter(commits.values())).columns, _new_folder("rows")
+        _write_each(tables, folder, conform(rows, columns, f"`{TABLE_LABEL}`", f"{keys.stamp} AS `{_WRITTEN_IN}`"))
+        for label, commit in commits.items():
+            tables[label]._publish(replace(commit.with_keys(keys), rows=[*commit.rows, folder]))
 
     def delete(self, keys: DataFrame) -> None:
         """Remove all rows with these keys."""
@@ -264,6 +272,16 @@ def _new_folder(kind: str) -> str:
     return f"{kind}-{uuid.uuid4().hex}"
 
 
+def _write_each(tables: Mapping[str, StoredTable], folder: str, labelled: DataFrame) -> None:
+    """Give each table a `folder` of the rows that have its label."""
+    first = next(iter(tables.values()))
+    staged = filesystem.OwnedFolder(first.spark, first.path, "staged")
+    labelled.write.parquet(staged.path, partitionBy=TABLE_LABEL)
+    for label, table in tables.items():
+        staged.hand_over(f"{TABLE_LABEL}={label}", f"{table.path}/{folder}")
+    staged.remove()
+
+
 def _with_columns(commit: _Commit, rows: DataFrame, unlisted: Sequence[str]) -> _Commit:
     schema = commit.columns
     for column in rows.schema:

@@ -57,7 +57,11 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(
-    frame: DataFrame, label: str, partition_by: str | None = None, uncompressed: bool = False, cells: str | None = None
+    frame: DataFrame,
+    label: str,
+    partition_by: str | list[str] | None = None,
+    uncompressed: bool = False,
+    cells: str | None = None,
 ) -> DataFrame:
     """Write `frame` as Parquet and read it back: it is computed once, and its size becomes known.
 
