@@ -30,14 +30,18 @@ def repair_narrow_locks(loader: WarehouseLoader) -> DataFrame:
     its lock, and whether it `is_recovered`.
     """
     warehouse = loader.warehouse
-    locks, logged = warehouse.locks.read(), warehouse.anomalies.read().select("file_path").distinct()
+    logged = warehouse.anomalies.read().select("file_path").distinct()
     loaded = warehouse.control.read().where(is_loaded()).join(logged, "file_path").select(*VERSION_KEY)
     versions = materialize(newest_versions(loader.source.look_up(loaded)), "versions")
+    # Each step below needs these locks, and each read of their table would have to drop its replaced rows again.
+    tables = with_target_table(versions).select("target_table").distinct()
+    locks = materialize(warehouse.locks.read().join(tables, "target_table", "left_semi"), "locks")
     failed = _failed_cells(loader, versions, locks)
 
     wider = materialize(widened_locks(failed, locks), "locks")
     if not wider.isEmpty():
-        affected = versions.join(failed.where(is_recoverable()).select("file_path").distinct(), "file_path")
+        paths = failed.where(is_recoverable()).select("file_path").distinct()
+        affected = materialize(versions.join(paths, "file_path"), "versions")
         # Without their control rows the files are pending, so any later load completes a repair that stops here.
         warehouse.control.delete(affected)
         warehouse.locks.upsert(wider.select(*LOCK_KEY, "lock.*"))
